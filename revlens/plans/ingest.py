@@ -24,14 +24,17 @@ STAGES = ("load", "analyze", "charts", "report", "save")
 class Uploads:
     """The uploads of one table folder and the CSV steps derived from them."""
 
-    def __init__(self, spark: SparkSession, folder: str, block_lines: int = csv_text.BLOCK_LINES):
+    def __init__(self, spark: SparkSession, folder: str, block_lines: int = csv_text.BLOCK_LINES,
+                 files: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         self.block_lines = block_lines
+        self._files = files
 
     @cached_property
     def files(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "source_files")
+        """The uploads to read: all of ``source_files``, or the subset given."""
+        return self._files if self._files is not None else read_table(self.spark, self.folder, "source_files")
 
     @cached_property
     def csv_files(self) -> DataFrame:
