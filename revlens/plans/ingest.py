@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_name
+from revlens.operators.median import ensure_checkpoint_dir
 from revlens.sources import csv_tables, csv_text, dispatch, workbooks
 from revlens.sources.staging import scratch_folder
 from revlens.tables import read_table
@@ -55,20 +56,20 @@ class Uploads:
         return cells.join(self.workbook_files.select("file_id"), "file_id", "left_semi")
 
     @cached_property
-    def _parsed(self) -> tuple[DataFrame, DataFrame]:
-        return csv_text.parsed_records(self.csv_lines, self.block_lines)
-
-    @property
     def records(self) -> DataFrame:
-        return self._parsed[0]
+        """The parsed records, written once to the shared checkpoint folder.
 
-    @property
-    def line_states(self) -> DataFrame:
-        return self._parsed[1]
+        Every later step reads this table, so the ordered passes over the raw
+        lines run once per load, and a lost executor recomputes from it rather
+        than from the raw lines.
+        """
+        recs = csv_text.parsed_records(self.csv_lines, self.block_lines)
+        return ensure_checkpoint_dir(recs).checkpoint(eager=True)
 
     @cached_property
     def structure(self) -> DataFrame:
-        return csv_text.file_structure(self.records, self.line_states, self.csv_files)
+        """One row per CSV file (small), checkpointed because every later step joins it."""
+        return csv_text.file_structure(self.records, self.csv_files).checkpoint(eager=True)
 
     @cached_property
     def names(self) -> DataFrame:

@@ -203,6 +203,23 @@ def late_rows_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.late_rows_by_month(transactions(spark, folder), ROLES, "loaded_at", LATE_GRACE_DAYS)
 
 
+def incremental_monthly_upsert(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge the sale rows by load day into a stored monthly table and return it.
+
+    A new stored table is made below the shared checkpoint folder unless one is
+    named; naming an existing one merges only the days it does not hold yet.
+    """
+    from revlens.operators.upsert import MONTHLY_COLUMNS, MonthlyUpsert
+    from revlens.sources.staging import scratch_folder
+    job = MonthlyUpsert(table_path or scratch_folder(spark, "monthly_upsert"), ROLES)
+    job.merge(transactions(spark, folder))
+    cur = job.current(spark)
+    if cur is None:
+        return spark.createDataFrame([], "month date, total_revenue double, num_orders bigint, "
+                                         "last_loaded_at timestamp_ntz")
+    return cur.select(*MONTHLY_COLUMNS)
+
+
 def duplicate_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated line ids with their copies, distinct versions and revenue spread."""
     return metrics.duplicate_rows_audit(transactions(spark, folder), ROLES, "txn_id")

@@ -62,7 +62,7 @@ def unique_names(headers: DataFrame, keys: list[str]) -> DataFrame:
 
 def header_names(recs: DataFrame) -> DataFrame:
     """Per file and header position: the raw header text and its unique clean name."""
-    header = recs.where(F.col("record_index") == 0) \
+    header = recs.where(~F.col("blank") & (F.col("record_index") == 0)) \
         .select("file_id", F.posexplode("fields").alias("position", "raw_header"))
     return unique_names(header.withColumn("position", F.col("position").cast("int")), ["file_id"]) \
         .select("file_id", "position", "raw_header", "column_name")
@@ -71,7 +71,7 @@ def header_names(recs: DataFrame) -> DataFrame:
 def data_records(recs: DataFrame, structure: DataFrame) -> DataFrame:
     """Data records of files that passed the structure check, with the header width."""
     ok = structure.where(F.col("status") == "ok").select("file_id", "header_fields")
-    return recs.where(F.col("record_index") >= 1).join(ok, "file_id")
+    return recs.where(~F.col("blank") & (F.col("record_index") >= 1)).join(ok, "file_id")
 
 
 def scan_long(data: DataFrame) -> DataFrame:

@@ -103,19 +103,24 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 
 def records(states: DataFrame) -> DataFrame:
-    """Non-blank records: ``file_id``, ``record_index``, ``record_start``, ``text``.
+    """Records: ``file_id``, ``record_index``, ``record_start``, ``text`` and ``blank``.
 
+    Blank lines outside quotes come back as ``blank`` rows (``record_index``
+    null) so that one table carries both the records and the skipped lines.
     The terminating carriage return of a record is removed; carriage returns
     inside quoted values are kept.
     """
-    single = states.where(F.col("is_start") & ~F.col("continues") & ~F.col("blank")).select(
-        "file_id", "record_index", "record_start", F.regexp_replace("line", "\r$", "").alias("text"))
+    starts = states.where(F.col("is_start") & ~F.col("continues"))
+    single = starts.select(
+        "file_id", F.when(~F.col("blank"), F.col("record_index")).alias("record_index"), "record_start",
+        F.regexp_replace("line", "\r$", "").alias("text"), "blank")
     multi_lines = states.where((F.col("is_start") & F.col("continues")) | ~F.col("is_start"))
     multi = multi_lines.groupBy("file_id", "record_index", "record_start").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
     multi = multi.select(
         "file_id", "record_index", "record_start",
-        F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), "\r$", "").alias("text"))
+        F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), "\r$", "").alias("text"),
+        F.lit(False).alias("blank"))
     return single.unionByName(multi)
 
 
@@ -130,29 +135,28 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
-    """Records with their field arrays, and the per-line states they came from."""
-    states = line_states(lines, block_lines)
-    recs = records(states).withColumn("fields", split_fields(F.col("text")))
-    return recs, states
+def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Records (and blank-line markers) with their field arrays."""
+    recs = records(line_states(lines, block_lines))
+    return recs.withColumn("fields", F.when(~F.col("blank"), split_fields(F.col("text"))))
 
 
-def file_structure(recs: DataFrame, states: DataFrame, files: DataFrame) -> DataFrame:
+def file_structure(recs: DataFrame, files: DataFrame) -> DataFrame:
     """Per CSV file: header width, record counts, blank lines, short and long records.
 
     ``status`` is ``rejected`` when any record has more fields than the header
     (such a file would silently shift values), else ``ok``. Every row of
     ``files`` appears, also a file without lines.
     """
-    header = recs.where(F.col("record_index") == 0).select("file_id", F.size("fields").alias("header_fields"))
-    data = recs.where(F.col("record_index") >= 1).join(header, "file_id")
+    real = recs.where(~F.col("blank"))
+    header = real.where(F.col("record_index") == 0).select("file_id", F.size("fields").alias("header_fields"))
+    data = real.where(F.col("record_index") >= 1).join(header, "file_id")
     counts = data.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.size("fields") < F.col("header_fields"), 1)).alias("short_records"),
         F.count(F.when(F.size("fields") > F.col("header_fields"), 1)).alias("long_records"),
     )
-    blanks = states.where(F.col("is_start") & F.col("blank")).groupBy("file_id") \
-        .agg(F.count(F.lit(1)).alias("blank_lines"))
+    blanks = recs.where(F.col("blank")).groupBy("file_id").agg(F.count(F.lit(1)).alias("blank_lines"))
     zero = F.lit(0).cast("bigint")
     out = files.select("file_id").join(header, "file_id", "left").join(counts, "file_id", "left") \
         .join(blanks, "file_id", "left")
