@@ -11,7 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
-DOUBLE_NULL = F.lit(None).cast("double")
+
+def double_null() -> Column:
+    """A typed null double."""
+    return F.lit(None).cast("double")
 
 
 def valid(col: Column | str, dtype: DataType | None = None) -> Column:
@@ -19,7 +22,7 @@ def valid(col: Column | str, dtype: DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if dtype is not None and not isinstance(dtype, (DoubleType, FloatType)):
         return c
-    return F.nanvl(c, DOUBLE_NULL)
+    return F.nanvl(c, double_null())
 
 
 def ieee_divide(num: Column, den: Column) -> Column:
@@ -31,11 +34,11 @@ def ieee_divide(num: Column, den: Column) -> Column:
     num_d = num.cast("double")
     den_d = den.cast("double")
     return (
-        F.when(num_d.isNull() | den_d.isNull(), DOUBLE_NULL)
+        F.when(num_d.isNull() | den_d.isNull(), double_null())
         .when(den_d == 0,
               F.when(num_d > 0, F.lit(float("inf")))
               .when(num_d < 0, F.lit(float("-inf")))
-              .otherwise(DOUBLE_NULL))
+              .otherwise(double_null()))
         .otherwise(F.try_divide(num_d, den_d))
     )
 

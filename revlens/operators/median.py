@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.measures import DOUBLE_NULL
+from revlens.functions.measures import double_null
 
 GRID = 200
 ACCURACY = 20000
@@ -83,7 +83,7 @@ def exact_median(df: DataFrame, value: str | Column, keys: list[str] | tuple[str
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
-    values = df.select(*keys, F.nanvl(v.cast("double"), DOUBLE_NULL).alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(*keys, F.nanvl(v.cast("double"), double_null()).alias("_v")).where(F.col("_v").isNotNull())
     if not keys:
         return _global_median(values, out)
 
@@ -138,7 +138,7 @@ def _global_median(values: DataFrame, out: str) -> DataFrame:
     first = values.agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
     n = first["n"]
     if n == 0:
-        return spark.range(1).select(DOUBLE_NULL.alias(out))
+        return spark.range(1).select(double_null().alias(out))
     k1, k2 = (n + 1) // 2, n // 2 + 1
     lo, hi, below = first["lo"], first["hi"], 0
     verified = (lo, hi, below)
@@ -175,7 +175,7 @@ def approx_median(df: DataFrame, value: str | Column, accuracy: int = 10000) ->
     One pass of mergeable quantile sketches; suitable for tables of any size.
     """
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(F.nanvl(v.cast("double"), DOUBLE_NULL).alias("_v"))
+    vals = df.select(F.nanvl(v.cast("double"), double_null()).alias("_v"))
     return vals.agg(
         F.percentile_approx("_v", 0.5, accuracy).cast("double").alias("approx_median"),
         F.count("_v").alias("num_values"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.measures import DOUBLE_NULL, ieee_divide, revenue_measures
+from revlens.functions.measures import double_null, ieee_divide, revenue_measures
 from revlens.operators.roles import SalesRoles, sales_view
 
 TREND_COLUMNS = ["month", "total_revenue", "num_orders", "avg_revenue"]
@@ -79,7 +79,7 @@ def with_growth(trend: DataFrame, keys: list[str] | tuple[str, ...] = (),
         return trend.limit(0)
     order = Window.partitionBy(*keys).orderBy("month") if keys else Window.orderBy("month")
     prev = F.lag(revenue_col).over(order)
-    growth = F.when(prev.isNull(), DOUBLE_NULL).otherwise((ieee_divide(F.col(revenue_col), prev) - 1) * 100)
+    growth = F.when(prev.isNull(), double_null()).otherwise((ieee_divide(F.col(revenue_col), prev) - 1) * 100)
     running = F.sum(revenue_col).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return trend.withColumn("mom_growth_pct", growth).withColumn("cumulative_revenue", running.cast("double"))
 

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 BLOCK_LINES = 1 << 16
 
 # One CSV field after its leading comma (the record is matched with a comma put
-# in front): a quoted field with doubled quotes inside, or an unquoted run
-# without commas or quotes. Every match consumes its comma, so empty fields at
-# the start, middle and end of a record all count.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# in front): a quoted field with doubled quotes inside (a quote still open at
+# the end of the file runs to the end), or an unquoted run without commas or
+# quotes. Every match consumes its comma, so empty fields at the start, middle
+# and end of a record all count.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,"]*+)'
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -47,7 +48,8 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     from line 1), ``blank`` (empty apart from a carriage return), ``is_start``,
     ``continues`` (the record goes on past this line), ``record_start`` (first
     line of the record) and ``record_index`` (0 for the header record, counting
-    only non-blank records).
+    only non-blank records). An empty last line outside quotes is dropped: it
+    only marks that the file ends with a newline.
     """
     line = F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "")) \
         .otherwise(F.col("line"))
@@ -72,6 +74,7 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     blocks = within.groupBy("file_id", "_blk").agg(
         F.sum("_q").alias("_bq"),
+        F.max("line_no").alias("_bmax"),
         F.max(F.when(even, F.col("line_no"))).alias("_blast0"),
         F.max(F.when(odd, F.col("line_no"))).alias("_blast1"),
         F.count(F.when(even & ~F.col("blank"), 1)).alias("_bcnt0"),
@@ -83,7 +86,7 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     blocks = blocks.withColumn("_blast", F.when(F.col("_off") == 0, F.col("_blast0")).otherwise(F.col("_blast1"))) \
         .withColumn("_bcnt", F.when(F.col("_off") == 0, F.col("_bcnt0")).otherwise(F.col("_bcnt1")))
     blocks = blocks.select(
-        "file_id", "_blk", "_off",
+        "file_id", "_blk", "_off", F.max("_bmax").over(Window.partitionBy("file_id")).alias("_file_last"),
         F.max("_blast").over(before).alias("_prev_start"),
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_prev_cnt"),
     )
@@ -91,7 +94,9 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     j = within.join(blocks, ["file_id", "_blk"])
     from_zero = F.col("_off") == 0
     parity = (F.col("_off") + F.col("_rp")) % 2
-    return j.select(
+    # An empty last line is what follows the file's final newline, not a blank line.
+    end_mark = (F.col("line_no") == F.col("_file_last")) & (F.col("line") == "")
+    return j.where(~(end_mark & (parity == 0))).select(
         "file_id", "line_no", "line", "blank",
         (parity == 0).alias("is_start"),
         ((parity + F.col("_q")) % 2 == 1).alias("continues"),
@@ -129,9 +134,9 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        return F.when(f.startswith('"'),
-                      F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))) \
-            .otherwise(f)
+        closed = _quote_count(f) % 2 == 0
+        inner = F.when(closed, F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(F.substring(f, F.lit(2), F.length(f)))
+        return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
     return F.transform(raw, unquote)
 
 

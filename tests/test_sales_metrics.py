@@ -1,0 +1,164 @@
+"""Headline figures, products, trends, growth and segments on hand-made tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import pytest
+
+from revlens import SalesRoles
+from revlens.operators import metrics, segments, trends
+
+ROLES = SalesRoles()
+
+
+def one(df):
+    rows = df.collect()
+    assert len(rows) == 1
+    return rows[0]
+
+
+def test_totals(four_rows):
+    h = one(metrics.headline(four_rows, ROLES))
+    assert h.total_revenue == 350.0
+    assert h.total_units == 35
+    assert h.num_transactions == 4
+
+
+def test_averages_and_exact_median(four_rows):
+    h = one(metrics.headline(four_rows, ROLES))
+    assert h.avg_order_value == 87.5
+    assert one(metrics.median_order_value(four_rows, ROLES)).median_order_value == 90.0
+    assert round(h.revenue_std, 2) == 29.86
+
+
+def test_summary_record(four_rows):
+    s = one(metrics.summary(four_rows, ROLES))
+    assert s.asDict() == {"total_revenue": 350.0, "total_units": 35, "avg_order_value": 87.5,
+                          "median_order_value": 90.0, "num_transactions": 4, "revenue_std": 29.86,
+                          "period": "2025-01-01 to 2025-02-15"}
+
+
+def test_top_products(four_rows):
+    top = metrics.top_products(four_rows, ROLES, 10).collect()
+    assert [(r["rank"], r.product, r.total_revenue, r.num_orders, r.avg_revenue) for r in top] == [
+        (1, "A", 180.0, 2, 90.0), (2, "B", 170.0, 2, 85.0)]
+
+
+def test_monthly_trend(four_rows):
+    rows = trends.monthly_trend(four_rows, ROLES).orderBy("month").collect()
+    assert [(r.month, r.total_revenue) for r in rows] == [(dt.date(2025, 1, 31), 150.0), (dt.date(2025, 2, 28), 200.0)]
+
+
+def test_growth(four_rows):
+    rows = trends.mom_growth(four_rows, ROLES).orderBy("month").collect()
+    assert rows[0].mom_growth_pct is None
+    assert rows[1].mom_growth_pct == pytest.approx(33.3333, abs=1e-4)
+    assert [r.cumulative_revenue for r in rows] == [150.0, 350.0]
+
+
+def test_segment_analysis(four_rows):
+    rows = {r.region: r for r in segments.segment_analysis(four_rows, "region", ROLES).collect()}
+    assert rows["North"].total_revenue == 180.0 and rows["North"]["rank"] == 1
+    assert rows["North"].revenue_std == pytest.approx(14.1421, abs=1e-4)
+    assert rows["South"].revenue_std == pytest.approx(49.4975, abs=1e-4)
+    assert sum(r.revenue_share_pct for r in rows.values()) == pytest.approx(100.0, abs=0.01)
+
+
+def test_missing_segment_column(four_rows):
+    with pytest.raises(ValueError, match="Segment column"):
+        segments.segment_analysis(four_rows, "nonexistent", ROLES)
+
+
+def test_missing_revenue_column(spark):
+    df = spark.createDataFrame([(1,)], "price long")
+    with pytest.raises(ValueError, match="Missing required columns"):
+        metrics.headline(df, ROLES)
+
+
+def test_role_names_bind_in_cleaned_form(four_rows):
+    df = four_rows.withColumnRenamed("revenue", "total_revenue")
+    h = one(metrics.headline(df, SalesRoles(revenue="Total Revenue ($)")))
+    assert h.total_revenue == 350.0
+
+
+def test_text_revenue_is_rejected(spark):
+    df = spark.createDataFrame([("1",)], "revenue string")
+    with pytest.raises(ValueError, match="not numeric"):
+        metrics.headline(df, ROLES)
+
+
+def test_edge_summary(edge_rows):
+    h = one(metrics.headline(edge_rows, ROLES))
+    assert (h.total_revenue, h.total_units, h.avg_order_value, h.num_transactions) == (350.0, 8, 70.0, 5)
+    assert round(h.revenue_std, 2) == 32.60
+    assert (h.period_start, h.period_end) == (dt.date(2025, 1, 10), dt.date(2025, 6, 15))
+    assert one(metrics.median_order_value(edge_rows, ROLES)).median_order_value == 75.0
+
+
+def test_edge_products_keep_revenue_less_product(edge_rows):
+    rows = [(r.product, r.total_revenue, r.num_orders, r.avg_revenue)
+            for r in metrics.top_products(edge_rows, ROLES, 10).collect()]
+    assert rows == [("A", 100.0, 1, 100.0), ("B", 100.0, 1, 100.0), ("C", 75.0, 1, 75.0),
+                    ("D", 25.0, 1, 25.0), ("E", 0.0, 0, None)]
+
+
+def test_edge_trend_fills_gaps_and_growth_follows_ieee(edge_rows):
+    rows = trends.mom_growth(edge_rows, ROLES).orderBy("month").collect()
+    assert [r.total_revenue for r in rows] == [200.0, 0.0, 0.0, 50.0, 75.0, 0.0]
+    assert [r.num_orders for r in rows] == [2, 0, 0, 1, 1, 0]
+    g = [r.mom_growth_pct for r in rows]
+    assert g[0] is None and g[1] == -100.0 and g[2] is None and g[3] == math.inf
+    assert g[4] == pytest.approx(50.0) and g[5] == -100.0
+    assert [r.cumulative_revenue for r in rows] == [200.0, 200.0, 200.0, 250.0, 325.0, 325.0]
+
+
+def test_edge_segment_share_denominator_leaves_out_null_keys(edge_rows):
+    rows = {r.region: r for r in segments.segment_analysis(edge_rows, "region", ROLES).collect()}
+    assert set(rows) == {"North", "South", "West"}
+    assert rows["North"].revenue_share_pct == pytest.approx(54.5455, abs=1e-4)
+    assert rows["West"].revenue_share_pct == 0.0 and rows["West"].avg_order_value is None
+
+
+def test_multi_segment_keeps_rows_with_other_null_keys(spark, edge_rows):
+    df = edge_rows.withColumn("channel", edge_rows.product)
+    rows = {(r.segment, r.value): r for r in segments.multi_segment(df, ["region", "channel", "missing"], ROLES).collect()}
+    assert ("region", "North") in rows and ("channel", "C") in rows
+    assert rows[("channel", "C")].total_revenue == 75.0
+    assert sum(r.revenue_share_pct for k, r in rows.items() if k[0] == "channel") == pytest.approx(100.0)
+
+
+def test_zero_denominator_share(spark):
+    df = spark.createDataFrame([("a", 10.0), ("b", -10.0), ("c", 0.0)], "region string, revenue double")
+    rows = {r.region: r.revenue_share_pct for r in segments.segment_analysis(df, "region", ROLES).collect()}
+    assert rows == {"a": math.inf, "b": -math.inf, "c": None}
+
+
+def test_empty_and_all_null_dates(spark):
+    empty = spark.createDataFrame([], "date timestamp_ntz, product string, quantity double, revenue double")
+    h = one(metrics.headline(empty, ROLES))
+    assert (h.total_revenue, h.total_units, h.num_transactions, h.avg_order_value) == (0.0, 0, 0, None)
+    assert one(metrics.median_order_value(empty, ROLES)).median_order_value is None
+    assert trends.monthly_trend(empty, ROLES).count() == 0
+    nodates = spark.createDataFrame([(None, 5.0)], "date timestamp_ntz, revenue double")
+    assert trends.monthly_trend(nodates, ROLES).count() == 0
+    assert one(metrics.summary(nodates, ROLES)).period == "N/A to N/A"
+
+
+def test_refunds_that_cancel_and_truncated_units(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 1), -3.5, 40.0), (dt.datetime(2025, 3, 2), None, -40.0)],
+                               "date timestamp_ntz, quantity double, revenue double")
+    h = one(metrics.headline(df, ROLES))
+    assert h.total_revenue == 0.0 and h.total_units == -3
+
+
+def test_negative_top_n_is_rejected(four_rows):
+    with pytest.raises(ValueError):
+        metrics.top_products(four_rows, ROLES, -1)
+
+
+def test_decimal_revenue(spark):
+    from decimal import Decimal
+    df = spark.createDataFrame([(Decimal("10.25"),), (Decimal("0.75"),)], "revenue decimal(18,2)")
+    assert one(metrics.headline(df, ROLES)).total_revenue == 11.0
