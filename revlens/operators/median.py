@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.measures import double_null
+from revlens.sources.staging import materialize
 
 GRID = 200
 ACCURACY = 20000
@@ -116,39 +117,30 @@ def exact_median(df: DataFrame, value: str | Column, keys: list[str] | tuple[str
     bounds = finished[0]
     for part in finished[1:]:
         bounds = bounds.unionByName(part)
-    bounds = ensure_checkpoint_dir(bounds).select(*keys, "_lo", "_hi", "_below", "_k1", "_k2").checkpoint(eager=True)
+    bounds = materialize(bounds.select(*keys, "_lo", "_hi", "_below", "_k1", "_k2"), "median_bounds")
     for c in cached:
         c.unpersist()
     return _pick_middle(values, keys, bounds).withColumnRenamed("median", out)
 
 
-def ensure_checkpoint_dir(df: DataFrame) -> DataFrame:
-    """Point checkpoints at the cluster's ``spark.checkpoint.dir`` when not yet set."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-        sc.setCheckpointDir(conf_dir)
-    return df
-
-
 def _global_median(values: DataFrame, out: str) -> DataFrame:
     spark = values.sparkSession
-    first = values.agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
-    n = first["n"]
-    if n == 0:
-        return spark.range(1).select(double_null().alias(out))
-    k1, k2 = (n + 1) // 2, n // 2 + 1
-    lo, hi, below = first["lo"], first["hi"], 0
-    verified = (lo, hi, below)
+    lo = hi = None
+    below, k1, k2, verified = 0, None, None, None
     for _ in range(MAX_PASSES):
-        row = _bracket_stats(values, [], F.lit(lo), F.lit(hi)).first()
+        lo_c = F.lit(lo).cast("double") if lo is not None else F.lit(float("-inf"))
+        hi_c = F.lit(hi).cast("double") if hi is not None else F.lit(float("inf"))
+        row = _bracket_stats(values, [], lo_c, hi_c).first()
+        n = row["_n"]
+        if n == 0:
+            return spark.range(1).select(double_null().alias(out))
+        if k1 is None:
+            k1, k2 = (n + 1) // 2, n // 2 + 1
         if not (row["_below"] < k1 and row["_below"] + row["_in"] >= k2):
             break
         below = row["_below"]
         verified = (lo, hi, below)
-        if row["_distinct"] <= MAX_DISTINCT_IN_BRACKET or lo >= hi:
+        if row["_distinct"] <= MAX_DISTINCT_IN_BRACKET or (lo is not None and lo >= hi):
             break
         q, m = row["_q"], row["_in"]
         i_lo = math.floor((k1 - below - 1) / m * GRID) - 1
@@ -159,7 +151,11 @@ def _global_median(values: DataFrame, out: str) -> DataFrame:
             break
         lo, hi = new_lo, new_hi
     lo, hi, below = verified
-    inside = values.where((F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi)))
+    inside = values
+    if lo is not None:
+        inside = inside.where(F.col("_v") >= F.lit(lo))
+    if hi is not None:
+        inside = inside.where(F.col("_v") <= F.lit(hi))
     per_value = inside.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = per_value.withColumn("_cum", F.sum("_c").over(w))

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_name
-from revlens.operators.median import ensure_checkpoint_dir
 from revlens.sources import csv_tables, csv_text, dispatch, workbooks
-from revlens.sources.staging import scratch_folder
+from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
 
 STAGES = ("load", "analyze", "charts", "report", "save")
@@ -57,19 +56,18 @@ class Uploads:
 
     @cached_property
     def records(self) -> DataFrame:
-        """The parsed records, written once to the shared checkpoint folder.
+        """The parsed records, written once as a table in the shared folder.
 
         Every later step reads this table, so the ordered passes over the raw
         lines run once per load, and a lost executor recomputes from it rather
         than from the raw lines.
         """
-        recs = csv_text.parsed_records(self.csv_lines, self.block_lines)
-        return ensure_checkpoint_dir(recs).checkpoint(eager=True)
+        return materialize(csv_text.parsed_records(self.csv_lines, self.block_lines), "csv_records")
 
     @cached_property
     def structure(self) -> DataFrame:
-        """One row per CSV file (small), checkpointed because every later step joins it."""
-        return csv_text.file_structure(self.records, self.csv_files).checkpoint(eager=True)
+        """One row per CSV file (small), stored because every later step joins it."""
+        return materialize(csv_text.file_structure(self.records, self.csv_files), "csv_structure")
 
     @cached_property
     def names(self) -> DataFrame:

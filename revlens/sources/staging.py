@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,3 +23,16 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one job run."""
     return f"{shared_folder(spark)}/revlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, in a single job (an RDD checkpoint
+    computes its input a second time to write it), and the stored table is
+    columnar, so later steps read only the columns they use.
+    """
+    spark = df.sparkSession
+    target = scratch_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
