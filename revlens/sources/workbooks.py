@@ -63,12 +63,8 @@ def missing_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
         .alias("reason"))
 
 
-def sheet_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Every data row and header column of each workbook's requested sheet.
-
-    Output: ``file_id``, ``row_no`` (row number minus one), ``column_name`` and
-    ``value`` as text (null for error and absent cells).
-    """
+def _sheet_layout(cells: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cells of each requested sheet, the sheet's extent, and its unique column names."""
     chosen = chosen_sheets(cells, files).where(F.col("sheet_index").isNotNull()).select("file_id", "sheet_index")
     sheet_cells = cells.join(chosen, ["file_id", "sheet_index"], "left_semi")
     extent = sheet_cells.groupBy("file_id", "sheet_index").agg(
@@ -81,7 +77,21 @@ def sheet_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
     columns = columns.join(header_cells, ["file_id", "sheet_index", "col_num"], "left") \
         .select("file_id", "sheet_index", "col_num", (F.col("col_num") - 1).alias("position"),
                 F.col("_text").alias("raw_header"))
-    named = unique_names(columns, ["file_id", "sheet_index"])
+    return sheet_cells, extent, unique_names(columns, ["file_id", "sheet_index"])
+
+
+def sheet_columns(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Per workbook file: the column names of its requested sheet (from row 1)."""
+    return _sheet_layout(cells, files)[2].select("file_id", "position", "column_name")
+
+
+def sheet_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Every data row and header column of each workbook's requested sheet.
+
+    Output: ``file_id``, ``row_no`` (row number minus one), ``column_name`` and
+    ``value`` as text (null for error and absent cells).
+    """
+    sheet_cells, extent, named = _sheet_layout(cells, files)
     header_arrays = named.groupBy("file_id", "sheet_index").agg(
         F.collect_list(F.struct("col_num", "column_name")).alias("_cols"))
 
