@@ -95,3 +95,19 @@ def test_load_workbook_sheet(spark, scratch):
     assert load_table(spark, path).columns == ["hello"]
     with pytest.raises(ValueError, match="not found"):
         load_table(spark, path, sheet_name="data")
+
+
+def test_pipeline_from_a_csv_file(spark, scratch):
+    from revlens import SalesRoles
+    from revlens.plans.pipeline import run_pipeline
+    text = ("Date,Product,Region,Quantity,Revenue\n2025-01-01,A,North,10,100.0\n2025-01-15,B,South,5,50.0\n"
+            "2025-02-01,A,North,8,80.0\n2025-02-15,B,South,12,120.0\n")
+    doc, path = run_pipeline(spark, _write(scratch, "s.csv", text), scratch + "/out", SalesRoles(),
+                             ["region", "missing"])
+    row = doc.first()
+    assert row.summary.total_revenue == 350.0 and row.summary.median_order_value == 90.0
+    assert row.charts == ["revenue_trend", "growth_rates", "top_products", "segment_region"]
+    assert [r.region for r in row.segment_region] == ["North", "South"]
+    assert path.endswith("sales_report.json")
+    with pytest.raises(ValueError, match="Missing required columns"):
+        run_pipeline(spark, _write(scratch, "p.csv", "price\n1\n"), scratch + "/out2")
