@@ -9,10 +9,11 @@ row with a null region still counts under its channel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.measures import ieee_divide, revenue_measures
+from revlens.functions.measures import revenue_measures
+from revlens.operators.ranking import ranked, share_of_total
 from revlens.operators.roles import SalesRoles, sales_view
 
 SEGMENT_MEASURES = ["total_revenue", "num_orders", "avg_order_value", "revenue_std", "revenue_share_pct"]
@@ -23,10 +24,9 @@ def _measures():
 
 
 def _share_and_rank(per: DataFrame, value_col: str, within: list[str]) -> DataFrame:
-    part = Window.partitionBy(*within) if within else Window.partitionBy()
-    order = part.orderBy(F.desc("total_revenue"), F.asc(value_col))
-    share = ieee_divide(F.col("total_revenue"), F.sum("total_revenue").over(part)) * 100
-    return per.withColumn("revenue_share_pct", share).withColumn("rank", F.row_number().over(order).cast("int"))
+    """Share of the breakdown total and rank by revenue (ties by value), per ``within`` group."""
+    shared = share_of_total(per, "total_revenue", within)
+    return ranked(shared, [F.desc("total_revenue"), F.asc(value_col)], within)
 
 
 def segment_analysis(df: DataFrame, segment: str, roles: SalesRoles) -> DataFrame:
@@ -36,8 +36,7 @@ def segment_analysis(df: DataFrame, segment: str, roles: SalesRoles) -> DataFram
         raise ValueError(f"Segment column '{segment}' not found in data.")
     view = sales_view(df, roles, segment).where(F.col(segment).isNotNull())
     per = view.groupBy(segment).agg(*_measures())
-    ranked = _share_and_rank(per, segment, [])
-    return ranked.select("rank", segment, *SEGMENT_MEASURES)
+    return _share_and_rank(per, segment, []).select("rank", segment, *SEGMENT_MEASURES)
 
 
 def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
@@ -64,8 +63,7 @@ def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> Data
     per = grouped.select(seg_name.alias("segment"), seg_value.alias("value"),
                          "total_revenue", "num_orders", "avg_order_value", "revenue_std") \
         .where(F.col("value").isNotNull())
-    ranked = _share_and_rank(per, "value", ["segment"])
-    return ranked.select("segment", "value", "rank", *SEGMENT_MEASURES)
+    return _share_and_rank(per, "value", ["segment"]).select("segment", "value", "rank", *SEGMENT_MEASURES)
 
 
 def revenue_share(df: DataFrame, segment: str, roles: SalesRoles) -> DataFrame:
@@ -85,5 +83,4 @@ def combination_breakdown(df: DataFrame, segments: list[str], roles: SalesRoles)
     for s in segments:
         view = view.where(F.col(s).isNotNull())
     per = view.groupBy(*segments).agg(*_measures())
-    share = ieee_divide(F.col("total_revenue"), F.sum("total_revenue").over(Window.partitionBy())) * 100
-    return per.withColumn("revenue_share_pct", share).select(*segments, *SEGMENT_MEASURES)
+    return share_of_total(per, "total_revenue").select(*segments, *SEGMENT_MEASURES)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.measures import double_null, ieee_divide, revenue_measures
+from revlens.operators.ranking import share_of_total
 from revlens.operators.roles import SalesRoles, sales_view
 
 TREND_COLUMNS = ["month", "total_revenue", "num_orders", "avg_revenue"]
@@ -95,5 +96,4 @@ def segment_share_by_month(df: DataFrame, roles: SalesRoles, segment: str) -> Da
     view = sales_view(df, roles, segment).where(F.col("_m").isNotNull() & F.col(segment).isNotNull())
     per = view.groupBy(F.last_day("_m").alias("month"), segment).agg(
         F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"))
-    month_total = F.sum("total_revenue").over(Window.partitionBy("month"))
-    return per.withColumn("revenue_share_pct", ieee_divide(F.col("total_revenue"), month_total) * 100)
+    return share_of_total(per, "total_revenue", ["month"])

@@ -162,3 +162,19 @@ def test_decimal_revenue(spark):
     from decimal import Decimal
     df = spark.createDataFrame([(Decimal("10.25"),), (Decimal("0.75"),)], "revenue decimal(18,2)")
     assert one(metrics.headline(df, ROLES)).total_revenue == 11.0
+
+
+def test_distributed_rank_matches_window(spark, monkeypatch):
+    from revlens.operators import ranking
+    rows = [(f"k{i % 37}", float((i * 7919) % 101)) for i in range(600)] + [("k1", 50.0), ("tie", 0.0)]
+    df = spark.createDataFrame(rows, "region string, revenue double")
+    local = {r.region: (r["rank"], r.revenue_share_pct) for r in segments.segment_analysis(df, "region", ROLES).collect()}
+    monkeypatch.setattr(ranking, "LOCAL_RANK_LIMIT", 0)
+    spread = {r.region: (r["rank"], r.revenue_share_pct) for r in segments.segment_analysis(df, "region", ROLES).collect()}
+    assert spread == local
+    assert sorted(r for r, _ in spread.values()) == list(range(1, len(spread) + 1))
+    multi = segments.multi_segment(df.withColumn("channel", df.region.substr(1, 2)), ["region", "channel"], ROLES)
+    got = {}
+    for r in multi.collect():
+        got.setdefault(r.segment, []).append(r["rank"])
+    assert {k: sorted(v) for k, v in got.items()} == {k: list(range(1, len(v) + 1)) for k, v in got.items()}
