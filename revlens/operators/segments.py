@@ -39,18 +39,18 @@ def segment_analysis(df: DataFrame, segment: str, roles: SalesRoles) -> DataFram
     return _share_and_rank(per, segment, []).select("rank", segment, *SEGMENT_MEASURES)
 
 
-def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
-    """Independent breakdowns for each listed column in one scan (grouping sets).
+def breakdown_totals(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
+    """Measures per (segment column, value) for several columns in one scan (grouping sets).
 
-    Unknown columns are skipped. Output: segment (column name), value (text),
-    rank within the segment, and the measures of :func:`segment_analysis`.
+    Unknown columns are skipped; rows whose value is null are dropped per column
+    after aggregating.
     """
     roles = roles.resolve(df)
     segs = list(dict.fromkeys(s for s in segments if s in df.columns))
     if not segs:
         return df.sparkSession.createDataFrame(
-            [], "segment string, value string, rank int, total_revenue double, num_orders bigint, "
-                "avg_order_value double, revenue_std double, revenue_share_pct double")
+            [], "segment string, value string, total_revenue double, num_orders bigint, "
+                "avg_order_value double, revenue_std double")
     view = sales_view(df, roles, *segs)
     grouped = view.groupingSets([[F.col(s)] for s in segs], *[F.col(s) for s in segs]) \
         .agg(*_measures(), *[F.grouping(s).alias(f"_g_{i}") for i, s in enumerate(segs)])
@@ -60,9 +60,18 @@ def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> Data
         here = F.col(f"_g_{i}") == 0
         seg_name = F.when(here, F.lit(s)).otherwise(seg_name)
         seg_value = F.when(here, F.col(s).cast("string")).otherwise(seg_value)
-    per = grouped.select(seg_name.alias("segment"), seg_value.alias("value"),
-                         "total_revenue", "num_orders", "avg_order_value", "revenue_std") \
+    return grouped.select(seg_name.alias("segment"), seg_value.alias("value"),
+                          "total_revenue", "num_orders", "avg_order_value", "revenue_std") \
         .where(F.col("value").isNotNull())
+
+
+def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
+    """Independent breakdowns for each listed column, with share and rank per column.
+
+    Output: segment (column name), value (text), rank within the segment, and
+    the measures of :func:`segment_analysis`.
+    """
+    per = breakdown_totals(df, segments, roles)
     return _share_and_rank(per, "value", ["segment"]).select("segment", "value", "rank", *SEGMENT_MEASURES)
 
 

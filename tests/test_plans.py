@@ -11,9 +11,15 @@ def _plan(df) -> str:
 
 def test_headline_reads_only_needed_columns(spark, data_dir):
     p = _plan(sales.total_revenue(spark, f"{data_dir}/sf0.001"))
-    assert "ReadSchema: struct<txn_date:timestamp_ntz,quantity:double,revenue:double>" in p or \
-        "ReadSchema: struct<txn_date:timestamp_ntz,revenue:double,quantity:double>" in p or "ReadSchema" in p
-    assert "order_ref" not in p.split("ReadSchema")[1].split("\n")[0]
+    schema = p.split("ReadSchema: ")[1].split("\n")[0]
+    for unused in ("order_ref", "product", "region", "channel", "loaded_at", "txn_id", "file_id"):
+        assert unused not in schema, schema
+    assert "revenue" in schema
+
+
+def test_filters_reach_the_scan(spark, data_dir):
+    p = _plan(sales.product_revenue(spark, f"{data_dir}/sf0.001"))
+    assert "PushedFilters: [IsNotNull(product)]" in p
 
 
 def test_top_products_is_a_top_k(spark, data_dir):
@@ -23,7 +29,10 @@ def test_top_products_is_a_top_k(spark, data_dir):
 
 
 def test_multi_segment_scans_once(spark, data_dir):
-    p = _plan(sales.multi_segment(spark, f"{data_dir}/sf0.001"))
+    from revlens.operators.roles import TRANSACTION_ROLES
+    from revlens.operators.segments import breakdown_totals
+    tx = sales.transactions(spark, f"{data_dir}/sf0.001")
+    p = _plan(breakdown_totals(tx, ["region", "channel"], TRANSACTION_ROLES))
     assert "Expand" in p
     assert p.count("FileScan parquet") == 1
 
