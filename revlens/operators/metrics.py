@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens.functions.labels import period_label, round_money
 from revlens.functions.measures import mean_or_null, revenue_measures, truncated_units
 from revlens.operators.median import approx_median, exact_median
+from revlens.operators.ranking import ranked
 from revlens.operators.roles import SalesRoles, sales_view
 
 
@@ -137,9 +138,8 @@ def top_products_by_segment(df: DataFrame, roles: SalesRoles, segment: str, top_
     view = sales_view(df, roles, segment, roles.product) \
         .where(F.col(segment).isNotNull() & F.col(roles.product).isNotNull())
     per = view.groupBy(segment, roles.product).agg(*revenue_measures(F.col("_rev")))
-    w = Window.partitionBy(segment).orderBy(F.desc("total_revenue"), F.asc(roles.product))
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
-    return ranked.select(segment, "rank", roles.product, "total_revenue", "num_orders", "avg_revenue")
+    out = ranked(per, [F.desc("total_revenue"), F.asc(roles.product)], [segment]).where(F.col("rank") <= top_n)
+    return out.select(segment, "rank", roles.product, "total_revenue", "num_orders", "avg_revenue")
 
 
 def null_key_losses(df: DataFrame, roles: SalesRoles, segments: list[str]) -> DataFrame:

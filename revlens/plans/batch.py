@@ -13,15 +13,16 @@ strict JSON document to ``<base>/output_dir=<dir>/run_id=<id>/``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from revlens.functions.labels import period_label, round_money
-from revlens.functions.measures import ieee_divide, mean_or_null, revenue_measures, truncated_units
+from revlens.functions.measures import mean_or_null, revenue_measures, truncated_units
 from revlens.functions.text import clean_name, parse_sales_date
 from revlens.operators import runs as run_ops
 from revlens.operators.median import exact_median
+from revlens.operators.ranking import ranked, share_of_total
 from revlens.operators.report import finite
 from revlens.operators.trends import gap_free
 from revlens.sources import csv_tables, dispatch, workbooks
@@ -128,11 +129,10 @@ def run_reports(typed: DataFrame, segs: DataFrame, todo: DataFrame) -> DataFrame
          "period": period_label(F.col("_start"), F.col("_end"))}).alias("summary"))
 
     prod = typed.where(F.col("product").isNotNull()).groupBy("run_id", "product").agg(*revenue_measures(F.col("_rev")))
-    ranked = prod.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("run_id").orderBy(F.desc("total_revenue"), F.asc("product")))) \
+    ranked_prod = ranked(prod, [F.desc("total_revenue"), F.asc("product")], k, out="_rank") \
         .join(todo.select("run_id", "_top_n"), k).where(F.col("_rank") <= F.col("_top_n"))
-    top = _sorted_section(ranked, k, "_rank",
-                          _struct_of(ranked, ["product", "total_revenue", "num_orders", "avg_revenue"]), "top_products")
+    top = _sorted_section(ranked_prod, k, "_rank",
+                          _struct_of(ranked_prod, ["product", "total_revenue", "num_orders", "avg_revenue"]), "top_products")
 
     monthly = typed.where(F.col("_m").isNotNull()).groupBy("run_id", "_m").agg(*revenue_measures(F.col("_rev")))
     trend = gap_free(monthly, k)
@@ -142,10 +142,8 @@ def run_reports(typed: DataFrame, segs: DataFrame, todo: DataFrame) -> DataFrame
 
     per_seg = segs.groupBy("run_id", "segment", "ord", "value").agg(
         *revenue_measures(F.col("_rev"), mean_name="avg_order_value", with_std=True))
-    part = Window.partitionBy("run_id", "segment")
-    per_seg = per_seg.withColumn("revenue_share_pct", ieee_divide(F.col("total_revenue"),
-                                                                  F.sum("total_revenue").over(part)) * 100) \
-        .withColumn("_rank", F.row_number().over(part.orderBy(F.desc("total_revenue"), F.asc("value"))))
+    per_seg = share_of_total(per_seg, "total_revenue", ["run_id", "segment"])
+    per_seg = ranked(per_seg, [F.desc("total_revenue"), F.asc("value")], ["run_id", "segment"], out="_rank")
     seg_item = _struct_of(per_seg, ["value", "total_revenue", "num_orders", "avg_order_value", "revenue_std",
                                     "revenue_share_pct"])
     seg_arrays = _sorted_section(per_seg, ["run_id", "segment", "ord"], "_rank", seg_item, "_rows")
