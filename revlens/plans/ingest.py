@@ -181,11 +181,17 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
 
     The table is partitioned by upload and written under ``output`` (by default
     a new folder below the cluster's shared checkpoint folder); the result is
-    read back from storage, so later reports do not redo the parsing.
+    read back from storage, so later reports do not redo the parsing. Uploads
+    that fail the structure check are quarantined apart from it: their raw
+    lines and the reason go to ``<output>_quarantine``.
     """
-    target = output or scratch_folder(spark, "csv_sales")
-    csv_sales_rows(spark, folder).write.mode("overwrite").partitionBy("file_id").parquet(target)
-    return spark.read.parquet(target)
+    target = (output or scratch_folder(spark, "csv_sales")).rstrip("/")
+    u = Uploads(spark, folder)
+    rows = csv_tables.sales_table(u.data, u.loaded_names)
+    rows.write.mode("overwrite").partitionBy("file_id").parquet(target)
+    rejected = rejected_csv_files(spark, folder)
+    u.csv_lines.join(rejected, "file_id").write.mode("overwrite").parquet(f"{target}_quarantine")
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def workbook_date_serials(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +236,9 @@ def workbook_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Decode every workbook's requested sheet into the typed sales table, written as Parquet."""
     target = output or scratch_folder(spark, "workbook_sales")
-    workbook_sales_rows(spark, folder).write.mode("overwrite").partitionBy("file_id").parquet(target)
-    return spark.read.parquet(target)
+    rows = workbook_sales_rows(spark, folder)
+    rows.write.mode("overwrite").partitionBy("file_id").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def bind_roles(spark: SparkSession, folder: str) -> DataFrame:

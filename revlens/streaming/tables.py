@@ -51,7 +51,22 @@ class VersionedTable:
         found = parts.select(F.regexp_extract("path", r"/v=(\d+)/[^/]+$", 1).alias("v")).distinct().collect()
         return sorted(int(r["v"]) for r in found if r["v"])
 
+    def _has_version(self, spark: SparkSession, version: int) -> bool:
+        try:
+            parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
+                .load(f"{self.path}/v={version}").select("path").limit(1)
+            return parts.count() > 0
+        except AnalysisException:
+            return False
+
     def latest(self, spark: SparkSession, below: int | None = None) -> int | None:
+        """The largest committed version (below ``below`` when given).
+
+        A stream's previous batch is usually the version just below, which is
+        checked on its own before listing every version.
+        """
+        if below is not None and below > 0 and self._has_version(spark, below - 1):
+            return below - 1
         vs = [v for v in self.versions(spark) if below is None or v < below]
         return vs[-1] if vs else None
 

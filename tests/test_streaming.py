@@ -75,3 +75,21 @@ def test_monthly_upsert_in_day_batches_equals_one_pass(spark, scratch):
     got = sorted((r.month, round(r.total_revenue, 6), r.num_orders) for r in job.current(spark).collect())
     want = sorted((r.month, round(r.total_revenue, 6), r.num_orders) for r in trends.monthly_revenue(rows, ROLES).collect())
     assert got == want
+
+
+def test_csv_ingest_job_quarantines_rejected_uploads(spark, scratch):
+    import datetime as _dt
+    from revlens.plans.ingest import csv_ingest_job
+    ts = _dt.datetime(2025, 1, 1)
+    spark.createDataFrame([(1, "/landing/t/a.csv", ts, True, None, None), (2, "/landing/t/b.csv", ts, True, None, None)],
+                          "file_id long, path string, uploaded_at timestamp_ntz, present boolean, sheet_name string, "
+                          "date_system int").write.parquet(f"{scratch}/source_files.parquet")
+    # Made-up uploads for the test: file 2 has a record longer than its header.
+    lines = [(1, 1, "Date,Product,Revenue"), (1, 2, "2025-01-05,Lamp,10"),
+             (2, 1, "product,revenue"), (2, 2, "x,1,extra")]
+    spark.createDataFrame(lines, "file_id long, line_no int, line string").write.parquet(f"{scratch}/csv_lines.parquet")
+    out = csv_ingest_job(spark, scratch, scratch + "/typed")
+    rows = out.collect()
+    assert [(r.file_id, r.product, r.revenue, r.txn_date) for r in rows] == [(1, "Lamp", 10.0, dt.datetime(2025, 1, 5))]
+    quarantined = spark.read.parquet(scratch + "/typed_quarantine").collect()
+    assert {r.file_id for r in quarantined} == {2} and len(quarantined) == 2
