@@ -13,7 +13,7 @@ from revlens.sources import csv_text
 # blank lines, CRLF endings, a byte-order mark, short, long and leading-empty records.
 FILES = {
     1: "a,b,c\n1,2,3\n\n4,\"x, y\",6\n\"multi\nline\n\nvalue\",\"q\"\"uote\",9\n,7,\n",
-    2: "﻿h1,h2\r\nv1,v2\r\n\r\n\"p\nq\",r\r\nonly\r\n",
+    2: "\ufeffh1,h2\r\nv1,v2\r\n\r\n\"p\nq\",r\r\nonly\r\n",
     3: "x,y\n1,2,3\n4,5\n",
     4: "k\n\"open\nstill\nopen",
     5: "a,b\n" + "\n".join(f"\"{i}\n{i}\",{i}" for i in range(40)),
@@ -29,7 +29,7 @@ def _lines(spark):
 
 
 def _expected(text: str):
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     rows = list(csv.reader(io.StringIO(text, newline="")))
     blanks = sum(1 for r in rows if r == [])
