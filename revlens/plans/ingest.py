@@ -18,7 +18,6 @@ from revlens.sources import csv_tables, csv_text, dispatch, workbooks
 from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
 
-STAGES = ("load", "analyze", "charts", "report", "save")
 
 
 class Uploads:

@@ -97,3 +97,48 @@ def test_header_names_and_types(spark, uploads):
             continue
         for p in range(len(header)):
             assert types[(f, p)] == _type([d[p] if p < len(d) else None for d in data]), (f, p)
+
+
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def _python_date(v):
+    import datetime as dt
+    if v is None or v in TOKENS:
+        return None
+    forms = [(r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+             (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"), (r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}", "%m/%d/%Y %H:%M"),
+             (r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}", "%m/%d/%Y %H:%M:%S"), (r"\d{4}/\d{1,2}/\d{1,2}", "%Y/%m/%d"),
+             (r"\d{8}", "%Y%m%d")]
+    for pattern, fmt in forms:
+        if re.fullmatch(pattern, v):
+            try:
+                return dt.datetime.strptime(v, fmt)
+            except ValueError:
+                return None
+    m = re.fullmatch(r"([A-Za-z]{3}) (\d{1,2}) (\d{4})", v)
+    if m and m.group(1).lower() in MONTHS:
+        try:
+            return dt.datetime(int(m.group(3)), MONTHS.index(m.group(1).lower()) + 1, int(m.group(2)))
+        except ValueError:
+            return None
+    return None
+
+
+def test_coerced_dates(spark, uploads):
+    folder, files = uploads
+    got = {(r.file_id, r.record_no, r.column_name): (r.raw_value, r.parsed)
+           for r in ingest.coerce_dates(spark, folder).collect()}
+    want = {}
+    for f, (header, data, _) in files.items():
+        if any(len(d) > len(header) for d in data):
+            continue
+        for p, name in enumerate(_names(header)):
+            values = [d[p] if p < len(d) else None for d in data]
+            if _type(values)[0] != "string" or not any(k in name for k in ("date", "time", "created", "updated")):
+                continue
+            parsed = [_python_date(v) for v in values]
+            if any(x is not None for x in parsed):
+                for i, (v, x) in enumerate(zip(values, parsed), 1):
+                    want[(f, i, name)] = (v, x)
+    assert want and got == want
