@@ -165,17 +165,20 @@ def duplicate_rows_audit(df: DataFrame, roles: SalesRoles, id_col: str) -> DataF
     """Per id that occurs more than once: copies, distinct row versions, revenue spread.
 
     Versions compare every column with null equal to null and NaN equal to NaN
-    (Spark's grouping semantics). Exact copies collapse in the first, map-side
-    combined aggregation, so a key with many copies stays cheap.
+    (Spark's grouping semantics). Repeated ids are found first from the id
+    column alone (map-side combined, so a key with many copies stays cheap);
+    only the rows of those ids are shuffled with all their columns.
     """
     roles = roles.resolve(df)
     rev = F.nanvl(F.col(roles.revenue).cast("double"), F.lit(None).cast("double"))
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(id_col)
+    rows = df.join(repeated, id_col, "left_semi")
+    versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return versions.groupBy(id_col).agg(
         F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("distinct_versions"),
         (F.max(rev) - F.min(rev)).alias("revenue_spread"),
-    ).where(F.col("copies") > 1)
+    )
 
 
 def late_rows_by_month(df: DataFrame, roles: SalesRoles, loaded_col: str, grace_days: int = 30) -> DataFrame:
