@@ -88,11 +88,13 @@ def exact_median(df: DataFrame, value: str | Column, keys: list[str] | tuple[str
     if not keys:
         return _global_median(values, out)
 
-    first = values.groupBy(*keys).agg(F.count("_v").alias("_n"), F.min("_v").alias("_lo"),
-                                      F.max("_v").alias("_hi"))
-    first = first.withColumn("_k1", F.floor((F.col("_n") + 1) / 2)).withColumn("_k2", F.floor(F.col("_n") / 2) + 1)
-    stats = _bracket_stats(values.join(first.select(*keys, "_lo", "_hi"), keys), keys, F.col("_lo"), F.col("_hi"))
-    b = first.join(stats.drop("_n"), keys).cache()
+    # The first bracket is the whole group, so one pass gives its bounds, counts and quantile grid.
+    b = values.groupBy(*keys).agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+        F.lit(0).cast("bigint").alias("_below"), F.count("_v").alias("_in"),
+        F.approx_count_distinct("_v").alias("_distinct"),
+        F.percentile_approx("_v", _grid_points(), ACCURACY).alias("_q"),
+    ).withColumn("_k1", F.floor((F.col("_n") + 1) / 2)).withColumn("_k2", F.floor(F.col("_n") / 2) + 1).cache()
     cached = [b]
     finished = []
     for _ in range(MAX_PASSES):
