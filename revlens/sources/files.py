@@ -48,7 +48,7 @@ def csv_file_lines(spark: SparkSession, path: str) -> DataFrame:
 def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[str]) -> DataFrame:
     """Pivot ``(key, column_name, value)`` cells into one typed column per name.
 
-    The header list and inferred types are small and read on the driver to fix
+    The header list and inferred types are small and read on the Spark driver to fix
     the output schema; values stay distributed. Date-like text columns are
     parsed when at least one value parses; numbers and booleans are cast.
     """

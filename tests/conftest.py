@@ -52,7 +52,7 @@ NAN = float("nan")
 
 @pytest.fixture()
 def four_rows(spark):
-    """The four-line sales table of the original unit tests."""
+    """A four-line sales table: two products, two regions, two months."""
     rows = [(ts("2025-01-01"), "A", "North", 10.0, 100.0), (ts("2025-01-15"), "B", "South", 5.0, 50.0),
             (ts("2025-02-01"), "A", "North", 8.0, 80.0), (ts("2025-02-15"), "B", "South", 12.0, 120.0)]
     return spark.createDataFrame(rows, SALES_SCHEMA)

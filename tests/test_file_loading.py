@@ -1,4 +1,4 @@
-"""Loading CSV and workbook files from disk, as the original loader's users do."""
+"""Loading CSV and workbook files from disk by extension, with typed, cleaned columns."""
 
 from __future__ import annotations
 
