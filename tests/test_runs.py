@@ -14,6 +14,7 @@ def _t(m: int) -> dt.datetime:
 
 
 def _log(spark):
+    # Made-up stage events for the test.
     rows = [
         # run 1: failed attempt 1, attempt 2 saved (with one exact repeat)
         (1, 1, "load", "started", _t(1), None), (1, 1, "load", "failed", _t(2), "disk"),

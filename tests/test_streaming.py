@@ -16,6 +16,7 @@ SCHEMA = "txn_date timestamp_ntz, product string, region string, quantity double
 
 
 def _rows(day: int, n: int):
+    # Made-up sale rows for the test, loaded on 2025-04-<day>.
     return [(dt.datetime(2025, 1 + (i % 3), 1 + i % 27), f"p{i % 4}", ["North", None, "South"][i % 3], 1.0,
              float(i * day) if i % 5 else float("nan"), dt.datetime(2025, 4, day)) for i in range(n)]
 

@@ -12,6 +12,7 @@ FILES = "file_id long, path string, present boolean, sheet_name string, date_sys
 
 
 def _cells(spark):
+    # Made-up workbook cells for the test.
     rows = [
         # workbook 1: requested sheet 'Data' is the second sheet
         (1, 0, "Notes", 1, 1, "s", "free text", False),
