@@ -142,3 +142,28 @@ def test_coerced_dates(spark, uploads):
                 for i, (v, x) in enumerate(zip(values, parsed), 1):
                     want[(f, i, name)] = (v, x)
     assert want and got == want
+
+
+def test_bind_roles(spark, uploads):
+    folder, files = uploads
+    runs = duckdb.connect().execute(
+        f"SELECT run_id, file_id, revenue_col, quantity_col, date_col, product_col, segment_cols "
+        f"FROM read_parquet('{folder}/analysis_runs.parquet')").fetchall()
+    got = {r.run_id: r for r in ingest.bind_roles(spark, folder).collect()}
+    want_ids = set()
+    for run_id, f, rev, qty, date, prod, segs in runs:
+        if f not in files:
+            continue
+        want_ids.add(run_id)
+        cols = set(_names(files[f][0]))
+
+        def bind(name):
+            return name if name in cols else (_clean(name) if _clean(name) in cols else None)
+        row = got[run_id]
+        assert (row.revenue_bound, row.quantity_bound, row.date_bound, row.product_bound) == \
+            (bind(rev), bind(qty), bind(date), bind(prod))
+        assert row.missing_required == (bind(rev) is None)
+        known = list(dict.fromkeys(bind(s) for s in segs if bind(s) is not None))
+        unknown = list(dict.fromkeys(s for s in segs if bind(s) is None))
+        assert (list(row.known_segments), list(row.unknown_segments)) == (known, unknown)
+    assert set(got) == want_ids
