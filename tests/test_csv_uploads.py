@@ -167,3 +167,23 @@ def test_bind_roles(spark, uploads):
         unknown = list(dict.fromkeys(s for s in segs if bind(s) is None))
         assert (list(row.known_segments), list(row.unknown_segments)) == (known, unknown)
     assert set(got) == want_ids
+
+
+def test_load_profile_and_tenant_columns(spark, uploads):
+    folder, files = uploads
+    loadable = {f: v for f, v in files.items() if not any(len(d) > len(v[0]) for d in v[1])}
+    profile = {r.file_id: (r.num_rows, r.num_columns) for r in ingest.load_profile(spark, folder).collect()}
+    assert profile == {f: (len(data), len(header)) for f, (header, data, _) in loadable.items()}
+    paths = dict(duckdb.connect().execute(
+        f"SELECT file_id, path FROM read_parquet('{folder}/source_files.parquet')").fetchall())
+    tenants = collections.defaultdict(list)
+    for f in loadable:
+        tenants[re.match(r"^/landing/([^/]+)/", paths[f]).group(1)].append(set(_names(files[f][0])))
+    want = {}
+    for tenant, col_sets in tenants.items():
+        for name in set().union(*col_sets):
+            n = sum(name in s for s in col_sets)
+            want[(tenant, name)] = (n, len(col_sets), n == len(col_sets))
+    got = {(r.tenant, r.column_name): (r.files_with_column, r.files, r.consistent)
+           for r in ingest.multi_file_csv_union(spark, folder).collect()}
+    assert got == want
