@@ -94,3 +94,25 @@ def test_csv_ingest_job_quarantines_rejected_uploads(spark, scratch):
     assert [(r.file_id, r.product, r.revenue, r.txn_date) for r in rows] == [(1, "Lamp", 10.0, dt.datetime(2025, 1, 5))]
     quarantined = spark.read.parquet(scratch + "/typed_quarantine").collect()
     assert {r.file_id for r in quarantined} == {2} and len(quarantined) == 2
+
+
+def test_run_status_stream_ignores_repeats_across_restarts(spark, scratch):
+    from revlens.operators import runs
+    land = scratch + "/landing"
+    t0 = dt.datetime(2025, 5, 1)
+    schema = "run_id long, attempt int, stage string, status string, logged_at timestamp_ntz, message string"
+    # Made-up stage events for the test; the second batch repeats one event exactly.
+    first = [(1, 1, "load", "started", t0, None), (1, 1, "load", "failed", t0, "disk"),
+             (2, 1, "load", "started", t0, None)]
+    second = [(1, 1, "load", "failed", t0, "disk"), (1, 2, "load", "started", t0, None),
+              (2, 1, "save", "ok", t0, None)]
+    spark.createDataFrame(first, schema).write.parquet(f"{land}/run_log.parquet/part=1")
+    run_table = spark.createDataFrame([(1,), (2,), (3,)], "run_id long")
+    target = StreamTarget.under(scratch + "/status")
+    sales.run_run_status(stream_table(spark, land, "run_log"), target).awaitTermination()
+    spark.createDataFrame(second, schema).write.parquet(f"{land}/run_log.parquet/part=2")
+    sales.run_run_status(stream_table(spark, land, "run_log"), target).awaitTermination()
+    got = {r.run_id: (r.attempts, r.state) for r in sales.read_run_status(spark, target, run_table).collect()}
+    log = spark.createDataFrame(first + second, schema)
+    want = {r.run_id: (r.attempts, r.state) for r in runs.run_status(run_table, log).collect()}
+    assert got == want == {1: (2, "stopped"), 2: (1, "done"), 3: (0, "never_started")}
