@@ -116,3 +116,23 @@ def test_run_status_stream_ignores_repeats_across_restarts(spark, scratch):
     log = spark.createDataFrame(first + second, schema)
     want = {r.run_id: (r.attempts, r.state) for r in runs.run_status(run_table, log).collect()}
     assert got == want == {1: (2, "stopped"), 2: (1, "done"), 3: (0, "never_started")}
+
+
+def test_csv_stream_ingest_loads_each_upload_once(spark, scratch):
+    from revlens.streaming.ingest import read_csv_ingest, run_csv_ingest
+    ts = dt.datetime(2025, 2, 1)
+    schema = "file_id long, path string, uploaded_at timestamp_ntz, present boolean, sheet_name string, date_system int"
+    # Made-up uploads for the test: two small CSV files listed in two landings.
+    lines = [(1, 1, "date,product,revenue"), (1, 2, "2025-01-05,lamp,10"),
+             (2, 1, "Revenue,Product"), (2, 2, "7,mug"), (2, 3, "3,vase")]
+    spark.createDataFrame(lines, "file_id long, line_no int, line string").write.parquet(f"{scratch}/csv_lines.parquet")
+    spark.createDataFrame([(1, "/landing/t/a.csv", ts, True, None, None)], schema) \
+        .write.parquet(f"{scratch}/source_files.parquet/part=1")
+    target = StreamTarget.under(scratch + "/ingest")
+    run_csv_ingest(spark, scratch, stream_table(spark, scratch, "source_files"), target).awaitTermination()
+    spark.createDataFrame([(2, "/landing/t/b.csv", ts, True, None, None)], schema) \
+        .write.parquet(f"{scratch}/source_files.parquet/part=2")
+    run_csv_ingest(spark, scratch, stream_table(spark, scratch, "source_files"), target).awaitTermination()
+    run_csv_ingest(spark, scratch, stream_table(spark, scratch, "source_files"), target).awaitTermination()
+    got = sorted((r.file_id, r.record_no, r.product, r.revenue) for r in read_csv_ingest(spark, target).collect())
+    assert got == [(1, 1, "lamp", 10.0), (2, 1, "mug", 7.0), (2, 2, "vase", 3.0)]
