@@ -178,3 +178,16 @@ def test_distributed_rank_matches_window(spark, monkeypatch):
     for r in multi.collect():
         got.setdefault(r.segment, []).append(r["rank"])
     assert {k: sorted(v) for k, v in got.items()} == {k: list(range(1, len(v) + 1)) for k, v in got.items()}
+
+
+def test_late_rows_boundary_is_month_end_plus_grace(spark):
+    schema = "date timestamp_ntz, revenue double, loaded_at timestamp_ntz"
+    end = dt.datetime(2025, 1, 31, 23, 59, 59, 999999) + dt.timedelta(days=30)
+    rows = [(dt.datetime(2025, 1, 31, 23, 59, 59), 10.0, end),
+            (dt.datetime(2025, 1, 1), 30.0, end + dt.timedelta(microseconds=1)),
+            (dt.datetime(2025, 1, 15), float("nan"), end + dt.timedelta(days=5)),
+            (dt.datetime(2025, 2, 1), 0.0, dt.datetime(2025, 2, 2))]
+    df = spark.createDataFrame(rows, schema)
+    got = {r.month: (r.late_rows, r.late_revenue, r.total_revenue, r.late_share_pct)
+           for r in metrics.late_rows_by_month(df, ROLES, "loaded_at", 30).collect()}
+    assert got == {dt.date(2025, 1, 31): (2, 30.0, 40.0, 75.0), dt.date(2025, 2, 28): (0, 0.0, 0.0, None)}
