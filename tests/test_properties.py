@@ -57,3 +57,24 @@ def test_shares_sum_to_100_and_repartitioning_changes_nothing(spark, rows):
     total = sum(v[0] for v in a.values())
     if shares and abs(total) > 1e-6 and all(s is not None and math.isfinite(s) for s in shares):
         assert math.isclose(sum(shares), 100.0, rel_tol=1e-6, abs_tol=1e-6)
+
+
+field = st.text(alphabet=st.sampled_from(list('ab ,"\n\r1é')), max_size=6)
+csv_files = st.lists(st.lists(field, min_size=1, max_size=4), min_size=1, max_size=6)
+
+
+@PROPS
+@given(csv_files, st.sampled_from(["\n", "\r\n"]))
+def test_records_round_trip_through_csv_writer(spark, records, terminator):
+    import csv
+    import io
+
+    from revlens.sources import csv_text
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator=terminator).writerows(records)
+    text = buf.getvalue()
+    lines = [(1, i + 1, line) for i, line in enumerate(text.split("\n"))]
+    df = spark.createDataFrame(lines, "file_id long, line_no int, line string")
+    got = {r.record_index: list(r.fields) for r in csv_text.parsed_records(df, 3).where("not blank").collect()}
+    want = [r for r in csv.reader(io.StringIO(text, newline="")) if r != []]
+    assert [got[i] for i in sorted(got)] == want
