@@ -78,3 +78,23 @@ def test_records_round_trip_through_csv_writer(spark, records, terminator):
     got = {r.record_index: list(r.fields) for r in csv_text.parsed_records(df, 3).where("not blank").collect()}
     want = [r for r in csv.reader(io.StringIO(text, newline="")) if r != []]
     assert [got[i] for i in sorted(got)] == want
+
+
+@PROPS
+@given(st.lists(st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2035, 12, 31)),
+                min_size=1, max_size=10))
+def test_dates_round_trip_through_every_format(spark, stamps):
+    from pyspark.sql import functions as F
+
+    from revlens.functions.text import parse_sales_date
+    stamps = [s.replace(microsecond=0) for s in stamps]
+    rows = []
+    for s in stamps:
+        day = s.replace(hour=0, minute=0, second=0)
+        rows += [(s.strftime("%Y-%m-%d %H:%M:%S"), s), (f"{s.month}/{s.day}/{s.year} {s.hour}:{s.minute:02d}:{s.second:02d}", s),
+                 (f"{s.month}/{s.day}/{s.year} {s.hour}:{s.minute:02d}", s.replace(second=0)),
+                 (s.strftime("%Y-%m-%d"), day), (f"{s.month}/{s.day}/{s.year}", day), (f"{s.year}/{s.month}/{s.day}", day),
+                 (s.strftime("%Y%m%d"), day), (s.strftime("%b") + f" {s.day} {s.year}", day)]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "s string")
+    got = [r.p for r in df.select(parse_sales_date(F.col("s")).alias("p")).collect()]
+    assert got == [want for _, want in rows]
