@@ -8,6 +8,8 @@ its own new sub-folder there, so runs never overwrite one another.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/revlens/{purpose}/{uuid.uuid4().hex}"
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside delete their shuffle files as they end, not when memory is next collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
@@ -34,5 +50,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     target = scratch_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(target)
+    with shuffle_files_dropped(spark):
+        df.write.parquet(target)
     return spark.read.parquet(target)
