@@ -34,6 +34,8 @@ from revlens.sources.staging import materialize
 GRAM = 20
 #: A bucket with more different runs than this is dealt out window by window.
 WIDE_BUCKET = 50_000
+#: Strings of one partition are refined in so many rounds, each over its own buckets.
+ROUNDS = 16
 _RUNS = {"bucket": "u8", "run": "u8", "doc": "i8", "at": "i8", "size": "i4"}
 _SPANS = {"doc": "i8", "at": "i8", "size": "i4", "run": "u8"}
 _ASKS = {"ask_doc": "i8", "ask_at": "i8", "ask_size": "i4", "ask_run": "u8", "ask_bucket": "u8", "ask_wide": "u1"}
@@ -250,15 +252,9 @@ def _refine(length: int, blocks: int):
     """Find the covered windows among the strings of one part's buckets."""
     schema = _arrow("block", *_SPANS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: dict[str, list[bytes]] = {"doc": [], "at": [], "bytes_in": [], "data": []}
-        for batch in batches:
-            for name, have in columns.items():
-                have += batch.column(name).to_pylist()
-        if not columns["doc"]:
-            return
-        doc, at, sizes = (np.frombuffer(b"".join(columns[n]), "i8") for n in ("doc", "at", "bytes_in"))
-        data = np.frombuffer(b"".join(columns["data"]), np.uint8)
+    def one_round(rows: list[tuple[bytes, ...]]) -> Iterator[pa.RecordBatch]:
+        doc, at, sizes = (np.frombuffer(b"".join(r[k] for r in rows), "i8") for k in range(3))
+        data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
         offsets = np.r_[0, np.cumsum(sizes)]
         start, covered = refined_matches(data, offsets, doc, length)
         start = start[covered]
@@ -272,6 +268,14 @@ def _refine(length: int, blocks: int):
                  "run": RollingHash(data).of(start, start + size + length - 1)}
         yield from _rows([{"block": x.pop("part")} | x for x in deal(np.mod(spans["doc"], blocks), spans)], schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rounds: dict[int, list[tuple[bytes, ...]]] = {}
+        for batch in batches:
+            for part, *row in zip(*(batch.column(n).to_pylist() for n in ("part", "doc", "at", "bytes_in", "data"))):
+                rounds.setdefault(part, []).append(tuple(row))
+        while rounds:
+            yield from one_round(rounds.popitem()[1])
+
     return run
 
 
@@ -293,7 +297,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                             f"part int, {_packed(_RUNS)}, {_packed(f'span_{n}' for n in _SPANS)}")
     notes = materialize(found.repartition(parts, "part").mapInArrow(
         _settle_runs(blocks), f"block int, {_packed(_SPANS)}, {_packed(_ASKS)}"), "repeated-bytes-runs")
-    strings = texts_beside_notes(docs, notes.where("ask_doc is not null"), _ASKS, _fetch_strings(length, parts),
+    strings = texts_beside_notes(docs, notes.where("ask_doc is not null"), _ASKS, _fetch_strings(length, parts * ROUNDS),
                                  "part int, doc binary, at binary, bytes_in binary, data binary", carry=False)
     refined = materialize(strings.repartition(parts, "part").mapInArrow(
         _refine(length, blocks), f"block int, {_packed(_SPANS)}"), "repeated-bytes-refined")
