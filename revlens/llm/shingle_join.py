@@ -12,7 +12,9 @@ all tokens (the prefix filter). The order used here is rare tokens first:
    to all frequent tokens of the text, and three in a row are indexed together: sets
    this similar cannot differ between every three. Sets of up to eight tokens are
    indexed whole and with each token left out. Texts that meet form families.
-4. *Verification* counts the common tokens of every pair, and of families in blocks.
+4. *Verification* first compares parity sketches, about one bit for each token: sets that
+   differ in d tokens differ in d bits at most, so no similar pair is lost. It then counts
+   the common tokens of the pairs that are left, and of families in blocks.
 
 Shingles are 64-bit hashes. Equal sets within a batch are linked at once and go on
 as one, so copies in their thousands send a few records.
@@ -96,6 +98,27 @@ def _first_of_equal(ids: np.ndarray, known: np.ndarray, n: np.ndarray, doc: np.n
     return head
 
 
+def _sketches(ids: np.ndarray, n: np.ndarray, doc: np.ndarray, token: np.ndarray) -> list[bytes]:
+    """For each set: id, size, and for every bit whether an odd number of tokens fall on it."""
+    bits = np.where(n > 0, 1 << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64), 0)
+    first = np.cumsum(bits) - bits
+    odd = np.bincount(first[doc] + (mix(token) & (bits[doc] - 1).astype(U)).astype(np.int64), minlength=int(bits.sum())) & 1
+    packed = np.packbits(odd.astype(np.uint8)).tobytes()
+    head = np.stack([ids, n], 1).astype("<i8")
+    return [head[i].tobytes() + packed[first[i] // 8:(first[i] + bits[i]) // 8] for i in np.flatnonzero(n > 0)]
+
+
+def may_be_similar(a: bytes, b: bytes) -> bool:
+    """Whether two sketches allow the similarity: the sets differ in a ninth of their sizes' sum at most."""
+    n = int(np.frombuffer(a, "<i8", 1, 8)[0] + np.frombuffer(b, "<i8", 1, 8)[0])
+    x, y = np.frombuffer(a, np.uint8, offset=16), np.frombuffer(b, np.uint8, offset=16)
+    while len(x) != len(y):  # a sketch folds to half its length
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return 9 * int(np.bitwise_count(x ^ y).sum()) <= n
+
+
 def _entries(ids, n, doc, token, frequent: np.ndarray) -> dict[str, np.ndarray]:
     """Index entries of the sets: prefixes of rare tokens, and combinations where a prefix reaches frequent ones."""
     if not len(doc):
@@ -252,7 +275,7 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = materialize(counts.mapInArrow(most, "token bigint, times bigint"), "frequent-shingles")
     frequent = np.array([r["token"] for r in counts.orderBy(F.desc("times"), "token").limit(MOST_FREQUENT).collect()], np.int64).view(U)
     frequent = spark.sparkContext.broadcast(np.sort(frequent))
-    names = [*_ENTRIES, *_SIZES, *_LINKS]
+    names = [*_ENTRIES, *_SIZES, *_LINKS, "sketch"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(batches):
@@ -261,7 +284,9 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             own = head == np.arange(len(ids))
             copy = (head >= 0) & ~own
             kept = np.where(own, n, 0)
-            entries = _entries(ids, kept, doc[own[doc]], token[own[doc]], frequent.value)
+            doc, token = doc[own[doc]], token[own[doc]]
+            entries = _entries(ids, kept, doc, token, frequent.value)
+            yield from _rows([{"part": (k + i) % parts, "sketch": x} for i, x in enumerate(_sketches(ids, kept, doc, token))], names)
             yield from _rows(deal((entries["token"] % U(parts)).astype(np.int64), entries), names)
             spread = np.arange(len(ids)) // 64 % parts
             yield from _rows(deal(spread, {"size_doc": ids, "size_n": n.astype("i8"), "size_known": known.astype("i1")}), names)
@@ -271,7 +296,8 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
-        columns = [*_SIZES, *_LINKS, *kinds]
+        columns = [*_SIZES, *_LINKS, *kinds, "sketch"]
+        yield from _rows([{"part": 0, "sketch": x} for b in batches for x in b.column("sketch").to_pylist() if x], columns)
         for dtypes in (_SIZES, _LINKS):
             found = gather(iter(batches), dtypes)
             yield from _rows(deal(np.zeros(len(found[next(iter(dtypes))]), np.int64), found), columns)
@@ -280,13 +306,28 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             yield from _rows(deal(np.arange(len(found["a"])) // 4096, {f"{kind}_{k}": v for k, v in found.items()}), columns)
 
     found = materialize(docs.mapInArrow(index, f"part int, {_packed(names)}").repartition(parts, "part").mapInArrow(
-        meet, f"part int, {_packed([*_SIZES, *_LINKS, *kinds])}"), "shingle-candidates")
+        meet, f"part int, {_packed([*_SIZES, *_LINKS, *kinds, 'sketch'])}"), "shingle-candidates")
     sizes = _unpacked(found, _SIZES, "size_doc bigint, size_n bigint, size_known tinyint").select(
         F.when(F.col("size_known") == 1, F.col("size_doc")).alias("doc_id"), F.col("size_n").alias("n_shingles"))
     copies = _unpacked(found, _LINKS, "a bigint, b bigint")
     pairs = _unpacked(found, {"pair_a": "i8", "pair_b": "i8"}, "a bigint, b bigint").distinct()
     ties = _unpacked(found, {"tie_a": "i8", "tie_b": "i8"}, "a bigint, b bigint").distinct()
 
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = [int.from_bytes(x[:8], "little", signed=True) for x in batch.column("sketch").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), batch.column("sketch")], ["doc", "sketch"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(x, y) for x, y in both], pa.bool_()))
+
+    sketches = materialize(found.where("sketch is not null").select("sketch").mapInArrow(name, "doc bigint, sketch binary"), "shingle-sketches")
+    pairs = materialize(pairs, "shingle-pairs").join(sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("sketch_a")), "a").join(
+        sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+    pairs = materialize(pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint").distinct(), "shingle-pairs")
+
     # Who has to be compared in which group, and in what role.
     key = F.xxhash64(F.lit("hub"), "a", F.pmod(F.xxhash64("b"), F.lit(64)))  # a hub's partners are dealt over 64 groups
     pairs = pairs.withColumn("group", key)

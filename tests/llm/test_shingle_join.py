@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from revlens.llm import shingle_join
 from revlens.llm.components import connected_components
-from revlens.llm.shingle_join import similar_documents
+from revlens.llm.shingle_join import _sketches, may_be_similar, similar, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,6 +66,18 @@ def test_matches_a_comparison_of_all_pairs(spark, monkeypatch, seed, frequent, b
     assert sorted(map(tuple, similar_documents(docs.repartition(3)).collect()), key=repr) == expected(rows)
 
 
+def test_sketches_lose_no_similar_pair():
+    r = np.random.default_rng(5)
+    for n in (1, 5, 63, 64, 70, 129, 500):
+        a = r.integers(1, 1 << 63, n).astype(np.uint64)
+        for cut in range(0, n // 5 + 1):
+            b = a[cut:]
+            tokens, doc, size = np.concatenate([a, b]), np.repeat([0, 1], [n, len(b)]), np.array([n, len(b)])
+            assert may_be_similar(*_sketches(np.array([4, 7]), size, doc, tokens)) or not similar(len(b), n, len(b))
+    a, b = r.integers(1, 1 << 63, (2, 500)).astype(np.uint64)
+    assert not may_be_similar(*_sketches(np.array([4, 7]), np.array([500, 500]), np.repeat([0, 1], 500), np.concatenate([a, b])))
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, 3), (100, 4), (4, 7), (9, 9), (3, 100)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
