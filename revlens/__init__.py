@@ -1,11 +1,11 @@
 """revlens: revenue analytics on Spark.
 
-Loads sales exports (CSV text, spreadsheet workbooks or any Spark table), cleans
+Loads revenue exports (CSV text, spreadsheet workbooks or any Spark table), cleans
 headers and dates, and computes summaries, top products, gap-free monthly trends,
 growth, segment breakdowns, chart datasets and a JSON report as lazy DataFrame
 operations.
 """
 
-from revlens.operators.roles import SalesRoles, TRANSACTION_ROLES
+from revlens.operators.roles import RevenueRoles, TRANSACTION_ROLES
 
-__all__ = ["SalesRoles", "TRANSACTION_ROLES"]
+__all__ = ["RevenueRoles", "TRANSACTION_ROLES"]

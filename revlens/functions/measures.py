@@ -1,6 +1,6 @@
 """Null, NaN and division rules shared by every revenue statistic.
 
-Sales exports mark missing numbers with NaN as often as with null. Spark treats
+Revenue exports mark missing numbers with NaN as often as with null. Spark treats
 NaN as an ordinary value (it poisons ``sum`` and is counted by ``count``), so
 every measure is passed through :func:`valid` before it is aggregated.
 """

@@ -50,22 +50,22 @@ def _ts(s: Column, pattern: str, y: int, m: int, d: int,
         return F.coalesce(F.nullif(F.regexp_extract(s, pattern, i), F.lit("")).try_cast("int"),
                           F.lit(0))
     return F.when(
-        s.rlike(pattern),
+        s.rlike(pattern) & (part(ss) < 60),
         F.try_make_timestamp_ntz(_int(s, pattern, y), _int(s, pattern, m), _int(s, pattern, d),
                                  part(hh), part(mi), part(ss)),
     )
 
 
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
-COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
-MONTH_NAME = r"^(?i)([a-z]{3}) (\d{1,2}) (\d{4})$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
+YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
+COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"
+MONTH_NAME = r"^(?i)([a-z]{3}) (\d{1,2}) (\d{4})\z"
 
 
-def parse_sales_date(s: Column) -> Column:
-    """Parse text in any accepted sales-date format to ``timestamp_ntz``.
+def parse_revenue_date(s: Column) -> Column:
+    """Parse text in any accepted revenue-date format to ``timestamp_ntz``.
 
     Accepted: ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` with an
     optional `` H:mm`` or `` H:mm:ss``, ``yyyy/M/d``, ``yyyyMMdd`` and

@@ -1 +1 @@
-"""DataFrame-to-DataFrame sales operators: metrics, trends, segments, medians, runs."""
+"""DataFrame-to-DataFrame revenue operators: metrics, trends, segments, medians, runs."""

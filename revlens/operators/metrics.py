@@ -1,6 +1,6 @@
-"""Headline figures, product breakdowns and audits over a sales table.
+"""Headline figures, product breakdowns and audits over a revenue table.
 
-Every function takes a sales ``DataFrame`` plus :class:`SalesRoles` and returns
+Every function takes a revenue ``DataFrame`` plus :class:`RevenueRoles` and returns
 a lazy ``DataFrame``; only the exact median runs Spark jobs while planning.
 Aggregations are single ``groupBy``/``agg`` calls, so Spark combines partial
 results on the map side before shuffling and a hot key costs one row per task.
@@ -15,7 +15,7 @@ from revlens.functions.labels import period_label, round_money
 from revlens.functions.measures import mean_or_null, revenue_measures, truncated_units
 from revlens.operators.median import approx_median, exact_median
 from revlens.operators.ranking import ranked
-from revlens.operators.roles import SalesRoles, sales_view
+from revlens.operators.roles import RevenueRoles, revenue_view
 
 
 def _headline_aggs() -> list:
@@ -31,35 +31,35 @@ def _headline_aggs() -> list:
     ]
 
 
-def headline(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def headline(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """One row: total revenue, units, mean, count, deviation and period bounds.
 
     Revenue statistics skip null and NaN revenue; units and the period use every
     row, so a row without revenue still counts its units and dates.
     """
     roles = roles.resolve(df)
-    return sales_view(df, roles).agg(*_headline_aggs())
+    return revenue_view(df, roles).agg(*_headline_aggs())
 
 
-def headline_by(df: DataFrame, roles: SalesRoles, key: str) -> DataFrame:
+def headline_by(df: DataFrame, roles: RevenueRoles, key: str) -> DataFrame:
     """The headline figures per value of the column ``key``."""
     roles = roles.resolve(df)
-    return sales_view(df, roles, key).groupBy(key).agg(*_headline_aggs())
+    return revenue_view(df, roles, key).groupBy(key).agg(*_headline_aggs())
 
 
-def median_order_value(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def median_order_value(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """One row: the exact median revenue per line, null without valid revenue."""
     roles = roles.resolve(df)
-    return exact_median(sales_view(df, roles), "_rev", out="median_order_value")
+    return exact_median(revenue_view(df, roles), "_rev", out="median_order_value")
 
 
-def approx_median_order_value(df: DataFrame, roles: SalesRoles, accuracy: int = 10000) -> DataFrame:
+def approx_median_order_value(df: DataFrame, roles: RevenueRoles, accuracy: int = 10000) -> DataFrame:
     """One row: a revenue value ranked within ``n / accuracy`` of the middle, and ``n``."""
     roles = roles.resolve(df)
-    return approx_median(sales_view(df, roles), "_rev", accuracy)
+    return approx_median(revenue_view(df, roles), "_rev", accuracy)
 
 
-def summary(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def summary(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """The report's seven-field summary: money rounded to cents, period as text."""
     h = headline(df, roles)
     med = median_order_value(df, roles).scalar()
@@ -74,11 +74,11 @@ def summary(df: DataFrame, roles: SalesRoles) -> DataFrame:
     )
 
 
-def summary_by_year(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def summary_by_year(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Headline statistics with the exact median per calendar year of dated rows."""
     roles = roles.resolve(df)
     dated = df.where(F.col(roles.date).isNotNull()).withColumn("year", F.year(roles.date))
-    view = sales_view(dated, roles, "year")
+    view = revenue_view(dated, roles, "year")
     figures = view.groupBy("year").agg(*_headline_aggs()[:5])
     medians = exact_median(view, "_rev", ["year"], out="median_order_value")
     return figures.join(medians, "year", "left").select(
@@ -92,24 +92,24 @@ def table_shape(df: DataFrame) -> DataFrame:
         .withColumn("num_columns", F.lit(len(df.columns)).cast("int"))
 
 
-def valid_revenue(df: DataFrame, roles: SalesRoles, id_col: str) -> DataFrame:
+def valid_revenue(df: DataFrame, roles: RevenueRoles, id_col: str) -> DataFrame:
     """The rows that enter revenue statistics: ``id_col`` and revenue, NaN and null left out."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, id_col)
+    view = revenue_view(df, roles, id_col)
     return view.where(F.col("_rev").isNotNull()).select(id_col, F.col("_rev").cast("double").alias("revenue"))
 
 
-def product_revenue(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def product_revenue(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Revenue, order count and mean per product text as stored; null products left out."""
     roles = roles.resolve(df)
     if roles.product is None:
         return df.sparkSession.createDataFrame(
             [], "product string, total_revenue double, num_orders bigint, avg_revenue double")
-    view = sales_view(df, roles, roles.product).where(F.col(roles.product).isNotNull())
+    view = revenue_view(df, roles, roles.product).where(F.col(roles.product).isNotNull())
     return view.groupBy(roles.product).agg(*revenue_measures(F.col("_rev")))
 
 
-def top_products(df: DataFrame, roles: SalesRoles, top_n: int = 10) -> DataFrame:
+def top_products(df: DataFrame, roles: RevenueRoles, top_n: int = 10) -> DataFrame:
     """The ``top_n`` products by revenue, ties by product ascending, with a 1-based rank.
 
     The limit runs as a distributed top-k (each task keeps ``top_n`` rows), and
@@ -125,24 +125,24 @@ def top_products(df: DataFrame, roles: SalesRoles, top_n: int = 10) -> DataFrame
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *prod.columns)
 
 
-def product_monthly_revenue(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def product_monthly_revenue(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Revenue and orders per product and calendar month (last day); empty months absent."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, roles.product).where(F.col(roles.product).isNotNull() & F.col("_m").isNotNull())
+    view = revenue_view(df, roles, roles.product).where(F.col(roles.product).isNotNull() & F.col("_m").isNotNull())
     return view.groupBy(roles.product, F.last_day("_m").alias("month")).agg(*revenue_measures(F.col("_rev")))
 
 
-def top_products_by_segment(df: DataFrame, roles: SalesRoles, segment: str, top_n: int = 10) -> DataFrame:
+def top_products_by_segment(df: DataFrame, roles: RevenueRoles, segment: str, top_n: int = 10) -> DataFrame:
     """The ``top_n`` products within each segment value, ranked by revenue then product."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, segment, roles.product) \
+    view = revenue_view(df, roles, segment, roles.product) \
         .where(F.col(segment).isNotNull() & F.col(roles.product).isNotNull())
     per = view.groupBy(segment, roles.product).agg(*revenue_measures(F.col("_rev")))
     out = ranked(per, [F.desc("total_revenue"), F.asc(roles.product)], [segment]).where(F.col("rank") <= top_n)
     return out.select(segment, "rank", roles.product, "total_revenue", "num_orders", "avg_revenue")
 
 
-def null_key_losses(df: DataFrame, roles: SalesRoles, segments: list[str]) -> DataFrame:
+def null_key_losses(df: DataFrame, roles: RevenueRoles, segments: list[str]) -> DataFrame:
     """Rows and valid revenue each breakdown leaves out because its key is null.
 
     One scan computes every breakdown; ``month`` stands for the date role.
@@ -150,7 +150,7 @@ def null_key_losses(df: DataFrame, roles: SalesRoles, segments: list[str]) -> Da
     roles = roles.resolve(df)
     keys = ([("product", roles.product)] if roles.product else []) + [(s, s) for s in segments] + \
         [("month", roles.date)]
-    view = sales_view(df, roles, *[c for _, c in keys if c not in ("_d",)])
+    view = revenue_view(df, roles, *[c for _, c in keys if c not in ("_d",)])
     aggs = []
     for name, c in keys:
         miss = F.col(c).isNull()
@@ -161,7 +161,7 @@ def null_key_losses(df: DataFrame, roles: SalesRoles, segments: list[str]) -> Da
     return wide.selectExpr(f"stack({len(keys)}, {stack}) as (breakdown, rows_left_out, revenue_left_out)")
 
 
-def duplicate_rows_audit(df: DataFrame, roles: SalesRoles, id_col: str) -> DataFrame:
+def duplicate_rows_audit(df: DataFrame, roles: RevenueRoles, id_col: str) -> DataFrame:
     """Per id that occurs more than once: copies, distinct row versions, revenue spread.
 
     Versions compare every column with null equal to null and NaN equal to NaN
@@ -181,10 +181,10 @@ def duplicate_rows_audit(df: DataFrame, roles: SalesRoles, id_col: str) -> DataF
     )
 
 
-def late_rows_by_month(df: DataFrame, roles: SalesRoles, loaded_col: str, grace_days: int = 30) -> DataFrame:
+def late_rows_by_month(df: DataFrame, roles: RevenueRoles, loaded_col: str, grace_days: int = 30) -> DataFrame:
     """Per month of dated rows: rows loaded after month end plus grace, and their revenue share."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, loaded_col).where(F.col("_m").isNotNull())
+    view = revenue_view(df, roles, loaded_col).where(F.col("_m").isNotNull())
     closes = F.timestamp_add("DAY", F.lit(1 + grace_days), F.last_day("_m").cast("timestamp_ntz"))
     late = F.col(loaded_col).cast("timestamp_ntz") >= closes
     per = view.groupBy(F.last_day("_m").alias("month")).agg(

@@ -1,13 +1,8 @@
 """Positions of rows in a global order, without gathering the rows in one task.
 
-Breakdowns are ranked after aggregation, so their size is the number of
-distinct keys, which is usually small but is not bounded by anything: a
-breakdown by customer has as many rows as customers. :func:`ranked` writes the
-aggregated rows once, counts them, and only when the count is within
-``LOCAL_RANK_LIMIT`` ranks them with an ordered window (one task per group of
-``within``). Larger inputs are ranked by range partitioning: rows are sorted
-inside range partitions, numbered there, and a small table of per-partition
-counts gives each partition its offset.
+A breakdown has as many rows as its key has values, which nothing bounds. Rows are
+sorted inside range partitions and numbered there; a small table with the number of
+rows of each partition then gives every partition its offset.
 """
 
 from __future__ import annotations
@@ -17,8 +12,6 @@ from pyspark.sql import functions as F
 
 from revlens.sources.staging import materialize
 
-LOCAL_RANK_LIMIT = 1_000_000
-
 
 def ranked(rows: DataFrame, order: list[Column], within: list[str] | tuple[str, ...] = (),
            out: str = "rank") -> DataFrame:
@@ -27,15 +20,7 @@ def ranked(rows: DataFrame, order: list[Column], within: list[str] | tuple[str,
     ``order`` must make positions unique (end it with the group key).
     """
     within = list(within)
-    stored = materialize(rows, "ranked_rows")
-    if stored.count() <= LOCAL_RANK_LIMIT:
-        part = Window.partitionBy(*within) if within else Window.partitionBy()
-        return stored.withColumn(out, F.row_number().over(part.orderBy(*order)).cast("int"))
-    return distributed_rank(stored, order, within, out)
-
-
-def distributed_rank(rows: DataFrame, order: list[Column], within: list[str], out: str) -> DataFrame:
-    """Positions by range partitioning; no task holds more than one range partition."""
+    rows = materialize(rows, "ranked_rows")  # finding the range borders reads the rows twice
     spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     keys = [F.col(c) for c in within] + list(order)

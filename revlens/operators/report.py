@@ -1,4 +1,4 @@
-"""Chart-ready datasets and the nested analysis report of one sales table.
+"""Chart-ready datasets and the nested analysis report of one revenue table.
 
 Every chart is the table its plot needs, not a picture: plotting stays with
 whatever front end draws it. The report gathers bounded sections (summary,
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from revlens.functions.labels import chart_title, money_label, month_short, month_text, percent_label
 from revlens.operators import metrics, segments, trends
-from revlens.operators.roles import SalesRoles
+from revlens.operators.roles import RevenueRoles
 
 GROWTH_CHART = "growth_rates"
 TREND_CHART = "revenue_trend"
@@ -25,14 +25,14 @@ def _position(order: list[Column]) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
-def revenue_trend_chart(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def revenue_trend_chart(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Revenue per month of the gap-free series with a whole-dollar axis label."""
     trend = trends.monthly_trend(df, roles)
     return trend.select(_position([F.col("month")]).alias("position"), "month", "total_revenue",
                         money_label(F.col("total_revenue"), 0).alias("axis_label"))
 
 
-def top_products_chart(df: DataFrame, roles: SalesRoles, top_n: int = 10) -> DataFrame:
+def top_products_chart(df: DataFrame, roles: RevenueRoles, top_n: int = 10) -> DataFrame:
     """The top products as bars, smallest revenue first (ties by product descending)."""
     top = metrics.top_products(df, roles, top_n)
     product = roles.resolve(df).product or "product"
@@ -40,7 +40,7 @@ def top_products_chart(df: DataFrame, roles: SalesRoles, top_n: int = 10) -> Dat
                       product, "total_revenue", money_label(F.col("total_revenue"), 0).alias("axis_label"))
 
 
-def segment_share_chart(df: DataFrame, segment: str, roles: SalesRoles) -> DataFrame:
+def segment_share_chart(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     """Pie slices per segment value with a one-decimal percentage label and a title."""
     seg = segments.segment_analysis(df, segment, roles)
     return seg.select(segment, "total_revenue", "revenue_share_pct",
@@ -48,14 +48,14 @@ def segment_share_chart(df: DataFrame, segment: str, roles: SalesRoles) -> DataF
                       F.lit(chart_title(segment)).alias("title"))
 
 
-def growth_chart(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def growth_chart(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Monthly growth bars where growth is defined, classed ``up`` (>= 0) or ``down``."""
     grown = trends.mom_growth(df, roles).where(F.col("mom_growth_pct").isNotNull())
     return grown.select(month_short(F.col("month")).alias("month_short"), "mom_growth_pct",
                         F.when(F.col("mom_growth_pct") >= 0, "up").otherwise("down").alias("direction"))
 
 
-def chart_selection(df: DataFrame, roles: SalesRoles, segment_cols: list[str]) -> DataFrame:
+def chart_selection(df: DataFrame, roles: RevenueRoles, segment_cols: list[str]) -> DataFrame:
     """The charts that apply, in order: trend and growth when there are months,
     products when there are any, then one per listed segment that is a column."""
     roles = roles.resolve(df)
@@ -104,7 +104,7 @@ def _section(df: DataFrame, order_col: str, drop: tuple[str, ...] = (),
     return out.scalar()
 
 
-def analysis_report(df: DataFrame, roles: SalesRoles, segment_cols: list[str], top_n: int = 10) -> DataFrame:
+def analysis_report(df: DataFrame, roles: RevenueRoles, segment_cols: list[str], top_n: int = 10) -> DataFrame:
     """One row: summary struct, top products, monthly trend and one array per segment.
 
     Sections keep the report's order (rank or month); empty sections are empty

@@ -1,4 +1,4 @@
-"""Binding the sales roles (revenue, quantity, date, product) to a table's columns."""
+"""Binding the revenue roles (revenue, quantity, date, product) to a table's columns."""
 
 from __future__ import annotations
 
@@ -21,15 +21,15 @@ def clean_header_text(name: str) -> str:
 
 
 @dataclass(frozen=True)
-class SalesRoles:
-    """Column names that play each sales role; ``None`` marks an absent role."""
+class RevenueRoles:
+    """Column names that play each revenue role; ``None`` marks an absent role."""
 
     revenue: str = "revenue"
     quantity: str | None = "quantity"
     date: str | None = "date"
     product: str | None = "product"
 
-    def resolve(self, df: DataFrame) -> SalesRoles:
+    def resolve(self, df: DataFrame) -> RevenueRoles:
         """Bind each role to a column of ``df``: the exact name, else its cleaned form.
 
         Optional roles that match nothing become ``None``. A missing revenue column,
@@ -58,31 +58,31 @@ class SalesRoles:
                        product=find(self.product))
 
 
-TRANSACTION_ROLES = SalesRoles(revenue="revenue", quantity="quantity", date="txn_date", product="product")
+TRANSACTION_ROLES = RevenueRoles(revenue="revenue", quantity="quantity", date="txn_date", product="product")
 
 
-def revenue_value(df: DataFrame, roles: SalesRoles) -> Column:
+def revenue_value(df: DataFrame, roles: RevenueRoles) -> Column:
     """The revenue column with NaN as null; decimals are kept exact."""
     dtype = df.schema[roles.revenue].dataType
     c = valid(F.col(roles.revenue), dtype)
     return c if isinstance(dtype, DecimalType) else c.cast("double")
 
 
-def quantity_value(df: DataFrame, roles: SalesRoles) -> Column:
+def quantity_value(df: DataFrame, roles: RevenueRoles) -> Column:
     """The quantity column with NaN as null, or null when there is no quantity role."""
     if roles.quantity is None:
         return F.lit(None).cast("double")
     return valid(F.col(roles.quantity), df.schema[roles.quantity].dataType).cast("double")
 
 
-def month_start(df: DataFrame, roles: SalesRoles) -> Column:
+def month_start(df: DataFrame, roles: RevenueRoles) -> Column:
     """First day of the row's calendar month, or null without a date."""
     if roles.date is None:
         return F.lit(None).cast("date")
     return F.trunc(F.col(roles.date), "month")
 
 
-def sales_view(df: DataFrame, roles: SalesRoles, *keep: str) -> DataFrame:
+def revenue_view(df: DataFrame, roles: RevenueRoles, *keep: str) -> DataFrame:
     """Project the roles to ``_rev``, ``_qty``, ``_m`` (month start) and ``_d`` (date).
 
     Only the columns a statistic needs are selected, so a Parquet scan reads

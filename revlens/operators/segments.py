@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.measures import revenue_measures
 from revlens.operators.ranking import ranked, share_of_total
-from revlens.operators.roles import SalesRoles, sales_view
+from revlens.operators.roles import RevenueRoles, revenue_view
 
 SEGMENT_MEASURES = ["total_revenue", "num_orders", "avg_order_value", "revenue_std", "revenue_share_pct"]
 
@@ -29,17 +29,17 @@ def _share_and_rank(per: DataFrame, value_col: str, within: list[str]) -> DataFr
     return ranked(shared, [F.desc("total_revenue"), F.asc(value_col)], within)
 
 
-def segment_analysis(df: DataFrame, segment: str, roles: SalesRoles) -> DataFrame:
+def segment_analysis(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     """Sum, count, mean, sample deviation, share and rank per value of ``segment``."""
     roles = roles.resolve(df)
     if segment not in df.columns:
         raise ValueError(f"Segment column '{segment}' not found in data.")
-    view = sales_view(df, roles, segment).where(F.col(segment).isNotNull())
+    view = revenue_view(df, roles, segment).where(F.col(segment).isNotNull())
     per = view.groupBy(segment).agg(*_measures())
     return _share_and_rank(per, segment, []).select("rank", segment, *SEGMENT_MEASURES)
 
 
-def breakdown_totals(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
+def breakdown_totals(df: DataFrame, segments: list[str], roles: RevenueRoles) -> DataFrame:
     """Measures per (segment column, value) for several columns in one scan (grouping sets).
 
     Unknown columns are skipped; rows whose value is null are dropped per column
@@ -51,7 +51,7 @@ def breakdown_totals(df: DataFrame, segments: list[str], roles: SalesRoles) -> D
         return df.sparkSession.createDataFrame(
             [], "segment string, value string, total_revenue double, num_orders bigint, "
                 "avg_order_value double, revenue_std double")
-    view = sales_view(df, roles, *segs)
+    view = revenue_view(df, roles, *segs)
     grouped = view.groupingSets([[F.col(s)] for s in segs], *[F.col(s) for s in segs]) \
         .agg(*_measures(), *[F.grouping(s).alias(f"_g_{i}") for i, s in enumerate(segs)])
     seg_name = F.lit(None).cast("string")
@@ -65,7 +65,7 @@ def breakdown_totals(df: DataFrame, segments: list[str], roles: SalesRoles) -> D
         .where(F.col("value").isNotNull())
 
 
-def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
+def multi_segment(df: DataFrame, segments: list[str], roles: RevenueRoles) -> DataFrame:
     """Independent breakdowns for each listed column, with share and rank per column.
 
     Output: segment (column name), value (text), rank within the segment, and
@@ -75,20 +75,20 @@ def multi_segment(df: DataFrame, segments: list[str], roles: SalesRoles) -> Data
     return _share_and_rank(per, "value", ["segment"]).select("segment", "value", "rank", *SEGMENT_MEASURES)
 
 
-def revenue_share(df: DataFrame, segment: str, roles: SalesRoles) -> DataFrame:
+def revenue_share(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     """Each value's revenue and its percentage of the breakdown's total."""
     return segment_analysis(df, segment, roles).select(segment, "total_revenue", "revenue_share_pct")
 
 
-def segment_order(df: DataFrame, segment: str, roles: SalesRoles) -> DataFrame:
+def segment_order(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     """Every value of ``segment`` ranked by revenue, ties by value, with no limit."""
     return segment_analysis(df, segment, roles).select("rank", segment, "total_revenue")
 
 
-def combination_breakdown(df: DataFrame, segments: list[str], roles: SalesRoles) -> DataFrame:
+def combination_breakdown(df: DataFrame, segments: list[str], roles: RevenueRoles) -> DataFrame:
     """Measures and share for each present combination of the segment columns."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, *segments)
+    view = revenue_view(df, roles, *segments)
     for s in segments:
         view = view.where(F.col(s).isNotNull())
     per = view.groupBy(*segments).agg(*_measures())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.measures import double_null, ieee_divide, revenue_measures
 from revlens.operators.ranking import share_of_total
-from revlens.operators.roles import SalesRoles, sales_view
+from revlens.operators.roles import RevenueRoles, revenue_view
 
 TREND_COLUMNS = ["month", "total_revenue", "num_orders", "avg_revenue"]
 
@@ -24,12 +24,12 @@ def _monthly(view: DataFrame, keys: list[str]) -> DataFrame:
     return view.where(F.col("_m").isNotNull()).groupBy(*keys, "_m").agg(*revenue_measures(F.col("_rev")))
 
 
-def monthly_revenue(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def monthly_revenue(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Revenue, valid-revenue count and mean per calendar month that has dated rows."""
     roles = roles.resolve(df)
     if roles.date is None:
         return _empty_trend(df)
-    return _monthly(sales_view(df, roles), []).select(F.last_day("_m").alias("month"), *TREND_COLUMNS[1:])
+    return _monthly(revenue_view(df, roles), []).select(F.last_day("_m").alias("month"), *TREND_COLUMNS[1:])
 
 
 def _empty_trend(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -52,18 +52,18 @@ def gap_free(monthly: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def monthly_trend(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def monthly_trend(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Every calendar month from the first to the last dated row, gaps at 0.0 revenue."""
     roles = roles.resolve(df)
     if roles.date is None:
         return _empty_trend(df)
-    return gap_free(_monthly(sales_view(df, roles), []), [])
+    return gap_free(_monthly(revenue_view(df, roles), []), [])
 
 
-def monthly_trend_by(df: DataFrame, roles: SalesRoles, segment: str) -> DataFrame:
+def monthly_trend_by(df: DataFrame, roles: RevenueRoles, segment: str) -> DataFrame:
     """The gap-free monthly series of each non-null segment value, over its own range."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, segment).where(F.col(segment).isNotNull())
+    view = revenue_view(df, roles, segment).where(F.col(segment).isNotNull())
     return gap_free(_monthly(view, [segment]), [segment])
 
 
@@ -85,15 +85,15 @@ def with_growth(trend: DataFrame, keys: list[str] | tuple[str, ...] = (),
     return trend.withColumn("mom_growth_pct", growth).withColumn("cumulative_revenue", running.cast("double"))
 
 
-def mom_growth(df: DataFrame, roles: SalesRoles) -> DataFrame:
+def mom_growth(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     """The gap-free monthly series with growth and running revenue."""
     return with_growth(monthly_trend(df, roles))
 
 
-def segment_share_by_month(df: DataFrame, roles: SalesRoles, segment: str) -> DataFrame:
+def segment_share_by_month(df: DataFrame, roles: RevenueRoles, segment: str) -> DataFrame:
     """Each segment value's share of revenue within each calendar month."""
     roles = roles.resolve(df)
-    view = sales_view(df, roles, segment).where(F.col("_m").isNotNull() & F.col(segment).isNotNull())
+    view = revenue_view(df, roles, segment).where(F.col("_m").isNotNull() & F.col(segment).isNotNull())
     per = view.groupBy(F.last_day("_m").alias("month"), segment).agg(
         F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"))
     return share_of_total(per, "total_revenue", ["month"])

@@ -1,11 +1,11 @@
-"""Keeping a stored monthly revenue table current as sale rows arrive.
-
-Rows arrive in batches by calendar day of their load time. Monthly totals are
-additive, so merging a batch means adding its per-month sums and counts to the
-stored months it touches and keeping the other months as they are; the result
-equals re-aggregating every row loaded so far. Each stored version also records
-the last load day it includes, written in the same commit as the totals, so a
-rerun after a stop merges only later days and never counts a day twice.
+"""Keeping a stored monthly revenue table current as rows arrive.
+
+Rows arrive in batches by calendar day of their load time. The stored table holds
+the totals of each month and load day, with the number of rows they cover. A merge
+counts the rows of every load day, which reads one column, and computes again only
+the days whose count has changed: new days, and merged days that got more rows.
+Months are sums over their days, so the result equals a total over all rows loaded
+so far, and a rerun after a stop counts nothing twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.roles import SalesRoles, sales_view
+from revlens.operators.roles import RevenueRoles, revenue_view
+from revlens.sources.staging import materialize
 from revlens.streaming.tables import VersionedTable
 
 MONTHLY_COLUMNS = ["month", "total_revenue", "num_orders", "last_loaded_at"]
@@ -26,68 +27,63 @@ def batch_day(loaded_col: str) -> F.Column:
     return F.to_date(F.col(loaded_col))
 
 
-def monthly_delta(rows: DataFrame, roles: SalesRoles, loaded_col: str) -> DataFrame:
-    """Per month of dated rows: valid revenue sum and count, latest load time."""
+def daily_totals(rows: DataFrame, roles: RevenueRoles, loaded_col: str) -> DataFrame:
+    """Per month and load day: valid revenue sum and count, latest load time, rows covered.
+
+    Undated rows have a null month; they are stored only so that their day's count is right.
+    """
     roles = roles.resolve(rows)
-    view = sales_view(rows, roles, loaded_col).where(F.col("_m").isNotNull())
-    return view.groupBy(F.last_day("_m").alias("month")).agg(
+    view = revenue_view(rows, roles, loaded_col)
+    return view.groupBy(F.last_day("_m").alias("month"), batch_day(loaded_col).alias("load_day")).agg(
         F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.count("_rev").alias("num_orders"),
-        F.max(loaded_col).alias("last_loaded_at"))
-
-
-def merge_months(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Add ``delta`` to the months of ``stored`` it touches; keep the other months."""
-    if stored is None:
-        return delta
-    old = stored.select(*[F.col(c).alias(f"_o_{c}") for c in MONTHLY_COLUMNS])
-    j = old.join(delta, old["_o_month"] == delta["month"], "full_outer")
-    return j.select(
-        F.coalesce("month", "_o_month").alias("month"),
-        (F.coalesce("_o_total_revenue", F.lit(0.0)) + F.coalesce("total_revenue", F.lit(0.0))).alias("total_revenue"),
-        (F.coalesce("_o_num_orders", F.lit(0)) + F.coalesce("num_orders", F.lit(0))).cast("bigint").alias("num_orders"),
-        F.greatest("_o_last_loaded_at", "last_loaded_at").alias("last_loaded_at"))
+        F.max(loaded_col).alias("last_loaded_at"),
+        F.count(F.lit(1)).alias("n_rows"))
 
 
 class MonthlyUpsert:
     """The stored monthly table at ``path`` and the batches merged into it."""
 
-    def __init__(self, path: str, roles: SalesRoles, loaded_col: str = "loaded_at"):
+    def __init__(self, path: str, roles: RevenueRoles, loaded_col: str = "loaded_at"):
         self.table = VersionedTable(path)
         self.roles = roles
         self.loaded_col = loaded_col
 
     def current(self, spark) -> DataFrame | None:
-        return self.table.read(spark)
+        """The monthly totals over all rows merged so far, or None before the first merge."""
+        days = self.table.read(spark)
+        if days is None:
+            return None
+        return days.where(F.col("month").isNotNull()).groupBy("month").agg(
+            F.sum("total_revenue").alias("total_revenue"), F.sum("num_orders").alias("num_orders"),
+            F.max("last_loaded_at").alias("last_loaded_at"))
 
     def merged_through(self, spark) -> dt.date | None:
         """The last load day already merged, or None before the first merge."""
-        cur = self.current(spark)
-        if cur is None:
-            return None
-        return cur.agg(F.max("merged_through")).first()[0]
+        days = self.table.read(spark)
+        return None if days is None else days.agg(F.max("load_day")).first()[0]
 
     def merge(self, rows: DataFrame, until: dt.date | None = None) -> dt.date | None:
-        """Merge every pending day (after the last merged one, up to ``until``).
+        """Merge every load day up to ``until`` that is new or has more rows than when it was merged.
 
-        Returns the last day now merged. Days are merged in load order; a day
-        is either wholly in a committed version or not at all.
+        ``rows`` holds all rows loaded so far. Returns the last day now merged. A merge is
+        committed as one version of the stored table, or not at all.
         """
         spark = rows.sparkSession
-        done = self.merged_through(spark)
         day = batch_day(self.loaded_col)
-        pending = rows
-        if done is not None:
-            pending = pending.where(day > F.lit(done))
         if until is not None:
-            pending = pending.where(day <= F.lit(until))
-        last_day = pending.agg(F.max(day)).first()[0]
-        if last_day is None:
-            return done
-        stored = self.current(spark)
-        merged = merge_months(stored.select(*MONTHLY_COLUMNS) if stored is not None else None,
-                              monthly_delta(pending, self.roles, self.loaded_col))
+            rows = rows.where(day <= F.lit(until))
+        stored = self.table.read(spark)
+        changed = rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+        if stored is not None:
+            known = stored.groupBy("load_day").agg(F.sum("n_rows").alias("known"))
+            changed = changed.join(known, F.col("day") == F.col("load_day"), "left").where(~F.col("n").eqNullSafe(F.col("known")))
+        changed = materialize(changed.select("day"), "changed_load_days")
+        if changed.isEmpty():
+            return self.merged_through(spark)
+        new = daily_totals(rows.join(changed, day == F.col("day"), "left_semi"), self.roles, self.loaded_col)
+        if stored is not None:
+            new = stored.join(changed, F.col("load_day") == F.col("day"), "left_anti").unionByName(new)
         versions = self.table.versions(spark)
-        self.table.replace(merged.withColumn("merged_through", F.lit(last_day)),
-                           (versions[-1] + 1) if versions else 0)
-        return last_day
+        self.table.replace(new, (versions[-1] + 1) if versions else 0)
+        return self.merged_through(spark)

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 
 from revlens.functions.labels import period_label, round_money
 from revlens.functions.measures import mean_or_null, revenue_measures, truncated_units
-from revlens.functions.text import clean_name, parse_sales_date
+from revlens.functions.text import clean_name, parse_revenue_date
 from revlens.operators import runs as run_ops
 from revlens.operators.median import exact_median
 from revlens.operators.ranking import ranked, share_of_total
@@ -77,7 +77,7 @@ def _typed_rows(values: DataFrame, bindings: DataFrame) -> DataFrame:
         "run_id", "rec",
         csv_tables.money_value(F.col("revenue")).alias("_rev"),
         csv_tables.money_value(F.col("quantity")).alias("_qty"),
-        parse_sales_date(csv_tables.null_token(F.col("date"))).alias("_ts"),
+        parse_revenue_date(csv_tables.null_token(F.col("date"))).alias("_ts"),
         csv_tables.null_token(F.col("product")).alias("product"),
     ).withColumn("_m", F.trunc("_ts", "month")).withColumn("_d", F.col("_ts").cast("date"))
 
@@ -191,15 +191,16 @@ def batch_report_runs(spark: SparkSession, folder: str, base: str | None = None)
     Result columns: run_id, status (``saved``, ``already_saved`` or
     ``failed``), message and report_path.
     """
-    from revlens.plans.ingest import Uploads
+    from revlens.plans.ingest import Uploads, rejected_files
     base = (base or scratch_folder(spark, "run_reports")).rstrip("/")
     u = Uploads(spark, folder)
     runs_t = read_table(spark, folder, "analysis_runs")
     status = run_ops.run_status(runs_t, read_table(spark, folder, "run_log")).select("run_id", "state")
     outcome = dispatch.dispatch(u.files).select("file_id", "outcome", "message")
     missing_sheet = workbooks.missing_sheets(u.cells, u.workbook_files).select("file_id", F.col("reason").alias("_sheet"))
+    refused = rejected_files(u.structure).select("file_id", F.col("reason").alias("_refused"))
     runs_d = runs_t.join(status, "run_id", "left").join(outcome, "file_id", "left") \
-        .join(missing_sheet, "file_id", "left")
+        .join(missing_sheet, "file_id", "left").join(refused, "file_id", "left")
 
     values = materialize(upload_values(u), "run_values")
     columns = upload_columns(u)
@@ -214,6 +215,7 @@ def batch_report_runs(spark: SparkSession, folder: str, base: str | None = None)
               .when(F.col("outcome").isNull(), F.lit("Data file not found"))
               .when(F.col("outcome").isin("missing", "unsupported"), F.col("message"))
               .when(F.col("_sheet").isNotNull(), F.col("_sheet"))
+              .when(F.col("_refused").isNotNull(), F.col("_refused"))
               .when(F.col("_rev_col").isNull(), F.concat(F.lit("Missing required columns: ['"), F.col("revenue_col"),
                                                          F.lit("']"))))
     plan = runs_d.select(
@@ -227,7 +229,8 @@ def batch_report_runs(spark: SparkSession, folder: str, base: str | None = None)
     typed = materialize(_typed_rows(values, run_bind), "run_rows")
     segs = materialize(_segment_rows(values, run_bind, typed), "run_segment_rows")
     docs = run_reports(typed, segs, todo)
-    docs.select("output_dir", "run_id", "document").write.mode("overwrite") \
+    # Only the folders of the runs written now are replaced; reports saved earlier stay.
+    docs.select("output_dir", "run_id", "document").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("output_dir", "run_id").text(base)
 
     path = F.concat(F.lit(f"{base}/output_dir="), partition_text(F.col("output_dir")), F.lit("/run_id="),

@@ -98,7 +98,7 @@ def load_dispatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file's header fields with their unique snake_case names."""
-    return Uploads(spark, folder).names
+    return csv_tables.header_names(csv_text.header_records(read_table(spark, folder, "csv_lines")))
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +108,12 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """CSV uploads refused by the structure check, with the reason."""
-    s = Uploads(spark, folder).structure.where(F.col("status") == "rejected")
-    return s.select("file_id", F.format_string("%d record(s) have more fields than the %d header fields",
+    return rejected_files(Uploads(spark, folder).structure)
+
+
+def rejected_files(structure: DataFrame) -> DataFrame:
+    """The files that a structure check refuses, with the reason."""
+    return structure.where(F.col("status") == "rejected").select("file_id", F.format_string("%d record(s) have more fields than the %d header fields",
                                                F.col("long_records"), F.col("header_fields")).alias("reason"))
 
 
@@ -169,14 +173,14 @@ def union_by_name(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     return values.select("file_id", "record_no", "column_name", "value"), refused
 
 
-def csv_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loadable CSV record as one typed sales row, bound by header name."""
+def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loadable CSV record as one typed revenue row, bound by header name."""
     u = Uploads(spark, folder)
-    return csv_tables.sales_table(u.data, u.loaded_names)
+    return csv_tables.revenue_table(u.data, u.loaded_names)
 
 
 def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load every CSV upload into one typed sales table written as Parquet.
+    """Load every CSV upload into one typed revenue table written as Parquet.
 
     The table is partitioned by upload and written under ``output`` (by default
     a new folder below the cluster's shared checkpoint folder); the result is
@@ -184,11 +188,11 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
     that fail the structure check are quarantined apart from it: their raw
     lines and the reason go to ``<output>_quarantine``.
     """
-    target = (output or scratch_folder(spark, "csv_sales")).rstrip("/")
+    target = (output or scratch_folder(spark, "csv_revenue")).rstrip("/")
     u = Uploads(spark, folder)
-    rows = csv_tables.sales_table(u.data, u.loaded_names)
+    rows = csv_tables.revenue_table(u.data, u.loaded_names)
     rows.write.mode("overwrite").partitionBy("file_id").parquet(target)
-    rejected = rejected_csv_files(spark, folder)
+    rejected = rejected_files(u.structure)
     u.csv_lines.join(rejected, "file_id").write.mode("overwrite").parquet(f"{target}_quarantine")
     return spark.read.schema(rows.schema).parquet(target)
 
@@ -211,8 +215,8 @@ def workbook_missing_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.missing_sheets(u.cells, u.workbook_files)
 
 
-def workbook_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every workbook data row as one typed sales row, bound by header name."""
+def workbook_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook data row as one typed revenue row, bound by header name."""
     rows = scan_workbooks(spark, folder)
     role = F.lit(None).cast("string")
     for r, options in reversed(list(csv_tables.ROLE_NAMES.items())):
@@ -223,7 +227,7 @@ def workbook_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(
         "file_id", F.col("row_no").alias("record_no"),
         csv_tables.null_token(F.col("order_ref")).alias("order_ref"),
-        csv_tables.parse_sales_date(csv_tables.null_token(F.col("txn_date"))).alias("txn_date"),
+        csv_tables.parse_revenue_date(csv_tables.null_token(F.col("txn_date"))).alias("txn_date"),
         csv_tables.null_token(F.col("product")).alias("product"),
         csv_tables.null_token(F.col("region")).alias("region"),
         csv_tables.null_token(F.col("channel")).alias("channel"),
@@ -233,9 +237,9 @@ def workbook_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Decode every workbook's requested sheet into the typed sales table, written as Parquet."""
-    target = output or scratch_folder(spark, "workbook_sales")
-    rows = workbook_sales_rows(spark, folder)
+    """Decode every workbook's requested sheet into the typed revenue table, written as Parquet."""
+    target = output or scratch_folder(spark, "workbook_revenue")
+    rows = workbook_typed_rows(spark, folder)
     rows.write.mode("overwrite").partitionBy("file_id").parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
 

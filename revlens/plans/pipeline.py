@@ -1,4 +1,4 @@
-"""The whole analysis of one sales source: load, analyze, choose charts, report, save.
+"""The whole analysis of one revenue source: load, analyze, choose charts, report, save.
 
 :func:`run_pipeline` takes a file path (CSV or workbook) or any ``DataFrame``,
 binds the roles, and writes the nested report with its chart list as one strict
@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import report
-from revlens.operators.roles import SalesRoles, TRANSACTION_ROLES
+from revlens.operators.roles import RevenueRoles, TRANSACTION_ROLES
 from revlens.sources.files import load_table
 from revlens.sources.report_sink import write_report
 from revlens.sources.staging import scratch_folder
 from revlens.tables import read_table
 
 
-def run_pipeline(spark: SparkSession, source: str | DataFrame, output_dir: str, roles: SalesRoles = SalesRoles(),
+def run_pipeline(spark: SparkSession, source: str | DataFrame, output_dir: str, roles: RevenueRoles = RevenueRoles(),
                  segment_cols: list[str] | tuple[str, ...] = (), top_n: int = 10, generate_charts: bool = True,
                  sheet_name: str | None = None) -> tuple[DataFrame, str]:
     """Run the analysis and save the report; returns the report row and its path.

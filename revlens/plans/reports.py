@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import report
 from revlens.operators.roles import TRANSACTION_ROLES as ROLES
-from revlens.plans.sales import CHANNEL, REGION, TOP_N, transactions
+from revlens.plans.revenue import CHANNEL, REGION, TOP_N, transactions
 from revlens.sources.report_sink import report_path_frame, write_report
 from revlens.sources.staging import scratch_folder
 

@@ -66,7 +66,7 @@ def approx_median_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_median_order_value(transactions(spark, folder), ROLES)
 
 
-def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The report summary: rounded money figures, units, count and period text."""
     return metrics.summary(transactions(spark, folder), ROLES)
 

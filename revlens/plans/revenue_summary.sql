@@ -1,4 +1,4 @@
--- sales summary: the report's seven headline fields, money rounded to cents (DuckDB dialect)
+-- revenue summary: the report's seven headline fields, money rounded to cents (DuckDB dialect)
 WITH t AS (
   SELECT *, CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS rev,
          CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS qty,

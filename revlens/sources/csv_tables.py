@@ -1,4 +1,4 @@
-"""From CSV records to named, typed columns and one cleaned sales table.
+"""From CSV records to named, typed columns and one cleaned revenue table.
 
 The pieces, in the order a load applies them:
 
@@ -7,7 +7,7 @@ The pieces, in the order a load applies them:
 * :func:`infer_types` decides per file and column between bigint, double,
   boolean and string after missing-value tokens become nulls.
 * :func:`coerce_dates` parses date-like text columns with a fixed format list.
-* :func:`sales_table` binds sales roles by column name and types them, giving
+* :func:`revenue_table` binds revenue roles by column name and types them, giving
   one table for all uploads.
 """
 
@@ -16,26 +16,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import clean_name, is_date_like_name, parse_sales_date
+from revlens.functions.text import clean_name, is_date_like_name, parse_revenue_date
 
 # The text tokens a CSV reader treats as a missing value (case and spaces matter).
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                "nan", "null")
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+GROUPED_TEXT = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\z"
 BOOLEAN_TEXT = ("True", "False", "TRUE", "FALSE", "true", "false")
 
-# Cleaned header names that carry each role of the typed sales table.
+# Words that end the cleaned header name of each role's column, the most telling first.
 ROLE_NAMES = {
-    "order_ref": ("order_id", "orderid"),
-    "txn_date": ("date", "order_date", "sale_date", "transaction_time"),
+    "order_ref": ("order_id", "orderid", "order_ref"),
+    "txn_date": ("date", "time", "timestamp", "created", "updated"),
     "product": ("product", "product_name", "item"),
-    "region": ("region", "sales_region", "zone"),
-    "channel": ("channel", "sales_channel"),
-    "quantity": ("quantity", "qty", "units_sold"),
-    "revenue": ("revenue", "total_revenue", "amount", "año_total"),
+    "region": ("region", "zone"),
+    "channel": ("channel",),
+    "quantity": ("quantity", "qty", "units_sold", "units"),
+    "revenue": ("revenue", "amount", "total"),
 }
 
 
@@ -123,29 +124,35 @@ def coerce_dates(long: DataFrame, types: DataFrame) -> DataFrame:
         .select("file_id", "position", "column_name")
     values = long.join(candidates, ["file_id", "position"]).select(
         "file_id", "record_no", "column_name", F.col("value").alias("raw_value"),
-        parse_sales_date(null_token(F.col("value"))).alias("parsed"))
+        parse_revenue_date(null_token(F.col("value"))).alias("parsed"))
     parsed_any = values.groupBy("file_id", "column_name").agg(F.count("parsed").alias("_ok")) \
         .where(F.col("_ok") > 0).select("file_id", "column_name")
     return values.join(parsed_any, ["file_id", "column_name"], "left_semi")
 
 
 def role_positions(names: DataFrame, roles: dict[str, tuple[str, ...]] = ROLE_NAMES) -> DataFrame:
-    """Per file, the header position of each sales role (first matching column)."""
-    role = F.lit(None).cast("string")
-    for r, options in reversed(list(roles.items())):
-        role = F.when(F.col("column_name").isin(*options), F.lit(r)).otherwise(role)
-    bound = names.withColumn("_role", role).where(F.col("_role").isNotNull())
-    return bound.groupBy("file_id").pivot("_role", list(roles)).agg(F.min("position"))
+    """Per file, the header position of each role: the column with the most telling name, then the first."""
+    choices = []
+    for role, words in roles.items():
+        rank = F.lit(None).cast("int")
+        for i, word in reversed(list(enumerate(words))):
+            rank = F.when((F.col("column_name") == word) | F.col("column_name").endswith(f"_{word}"), F.lit(i)).otherwise(rank)
+        choices.append(F.min(F.when(rank.isNotNull(), F.struct(rank.alias("rank"), "position"))).alias(role))
+    return names.groupBy("file_id").agg(*choices).select("file_id", *(F.col(f"{role}.position").alias(role) for role in roles))
 
 
 def money_value(text: Column) -> Column:
-    """A money amount from text such as ``1,234.50``, ``$5`` or ``-12``; null otherwise."""
-    stripped = F.regexp_replace(null_token(text), r"[\s$€£,]", "")
-    return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
+    """A money amount from text such as ``1,234.50``, ``$5`` or ``-12``; null otherwise.
+
+    Commas count only between groups of three digits; ``12,5`` and ``1.234,50`` are ambiguous and null.
+    """
+    stripped = F.regexp_replace(null_token(text), r"[\s$€£]", "")
+    plain = F.when(stripped.rlike(GROUPED_TEXT), F.replace(stripped, F.lit(","), F.lit(""))).otherwise(stripped)
+    return F.when(plain.rlike(DECIMAL_TEXT), plain.try_cast("double"))
 
 
-def sales_table(data: DataFrame, names: DataFrame, roles: dict[str, tuple[str, ...]] = ROLE_NAMES) -> DataFrame:
-    """All CSV data records as one typed sales table.
+def revenue_table(data: DataFrame, names: DataFrame, roles: dict[str, tuple[str, ...]] = ROLE_NAMES) -> DataFrame:
+    """All CSV data records as one typed revenue table.
 
     Each record keeps its ``file_id`` and ``record_no``; role columns are picked
     by header name, missing-value tokens become nulls, dates are parsed with the
@@ -161,7 +168,7 @@ def sales_table(data: DataFrame, names: DataFrame, roles: dict[str, tuple[str, .
     return joined.select(
         "file_id", F.col("record_index").cast("bigint").alias("record_no"),
         field("order_ref").alias("order_ref"),
-        parse_sales_date(field("txn_date")).alias("txn_date"),
+        parse_revenue_date(field("txn_date")).alias("txn_date"),
         field("product").alias("product"),
         field("region").alias("region"),
         field("channel").alias("channel"),

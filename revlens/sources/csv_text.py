@@ -1,17 +1,20 @@
 """Rebuilding CSV records from the stored text lines of uploaded files.
 
 Uploads are kept as one row per physical line (``file_id``, ``line_no``,
-``line``). A record ends at a newline outside double quotes, so whether a line
-starts a record depends on the parity of all quote characters before it in the
-file. Gathering a file in one task would not survive a file holding a third of
-all lines, so the parity is a blocked prefix sum:
+``line``). A record ends at a newline outside a quoted field. A quote opens a
+field only as its first character, so each line maps the state before it (outside
+or inside a quoted field) to the state after it. Gathering a file in one task would
+not survive a file holding a third of all lines, so these maps are composed by a
+blocked prefix scan. A map either leads to one state from both, or keeps the state,
+or swaps it; the state at a line follows from the last map of the first kind and the
+number of swaps since then.
 
 1. Lines are grouped into blocks of ``block_lines`` consecutive line numbers.
-   One ordered window pass per block computes, for both possible parities at
+   One ordered window pass per block computes, for both possible states at
    the block's start, the last record start and the number of non-blank records
    so far (so no second pass over lines is needed once the start is known).
 2. A per-block table (one row per block) resolves each block's real starting
-   parity and carries record counts and the last record start across blocks.
+   state and carries record counts and the last record start across blocks.
 3. Joining that small table back fixes every line's record and record number.
 
 Single-line records, the common case, never move again; only lines of records
@@ -28,17 +31,29 @@ from pyspark.sql import functions as F
 BLOCK_LINES = 1 << 16
 
 # One CSV field after its leading comma (the record is matched with a comma put
-# in front): a quoted field with doubled quotes inside (a quote still open at
-# the end of the file runs to the end), or an unquoted run without commas or
-# quotes. Every match consumes its comma, so empty fields at the start, middle
-# and end of a record all count.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,"]*+)'
+# in front): a quoted part with doubled quotes inside (one still open at the end of
+# the file runs to the end) and any text up to the next comma, or text that does not
+# start with a quote, in which quotes are ordinary characters. Every match consumes
+# its comma, so empty fields at the start, middle and end of a record all count.
+QUOTED = r'(?:[^"]++|"")*+'
+FIELD_PATTERN = rf',("{QUOTED}(?:"[^,]*+|\z)|(?!")[^,]*+)'
+WHOLE_FIELDS = rf'(?:,(?:"{QUOTED}"[^,]*+|(?!")[^,]*+))*+\z'
 
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+def _with_states(rows: DataFrame, upto_prev, upto_here) -> DataFrame:
+    """The state before each row if the first one starts outside (``_state0``) or inside quotes (``_state1``).
+
+    ``_from0`` and ``_from1`` are a row's map, ``_swap`` whether it exchanges the states.
+    """
+    settles = F.when(F.col("_from0") == F.col("_from1"), (F.col("_from0") + F.sum("_swap").over(upto_here)) % 2)
+    swaps = F.coalesce(F.sum("_swap").over(upto_prev), F.lit(0))
+    rows = rows.withColumn("_settles", settles).withColumn("_swaps", swaps)
+    rows = rows.withColumn("_settled", (F.last("_settles", ignorenulls=True).over(upto_prev) + F.col("_swaps")) % 2)
+    return rows.withColumn("_state0", F.coalesce("_settled", F.col("_swaps") % 2)) \
+        .withColumn("_state1", F.coalesce("_settled", (F.col("_swaps") + 1) % 2)) \
+        .drop("_settles", "_swaps", "_settled")
 
 
 def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -56,14 +71,19 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     base = lines.select(
         "file_id", "line_no", line.alias("line"),
         F.floor(F.col("line_no") / block_lines).alias("_blk"),
-    ).withColumn("_q", _quote_count(F.col("line"))) \
-     .withColumn("blank", F.regexp_replace("line", "\r$", "") == "")
+    ).withColumn("blank", F.regexp_replace("line", "\r$", "") == "")
+    quoted = F.col("line").contains('"')
+    base = base.select(
+        "*",
+        (quoted & ~F.concat(F.lit(","), "line").rlike("^" + WHOLE_FIELDS)).cast("int").alias("_from0"),
+        (~quoted | ~F.col("line").rlike(f'^{QUOTED}"[^,]*+' + WHOLE_FIELDS)).cast("int").alias("_from1"),
+    ).withColumn("_swap", ((F.col("_from0") == 1) & (F.col("_from1") == 0)).cast("int"))
 
     w = Window.partitionBy("file_id", "_blk").orderBy("line_no")
     upto_prev = w.rowsBetween(Window.unboundedPreceding, -1)
     upto_here = w.rowsBetween(Window.unboundedPreceding, 0)
-    within = base.withColumn("_rp", F.coalesce(F.sum("_q").over(upto_prev), F.lit(0)) % 2)
-    even, odd = F.col("_rp") == 0, F.col("_rp") == 1
+    within = _with_states(base, upto_prev, upto_here)
+    even, odd = F.col("_state0") == 0, F.col("_state1") == 0
     within = within.select(
         "*",
         F.max(F.when(even, F.col("line_no"))).over(upto_here).alias("_last0"),
@@ -72,17 +92,21 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         F.count(F.when(odd & ~F.col("blank"), 1)).over(upto_here).alias("_cnt1"),
     )
 
+    def after(state: str) -> Column:
+        return F.max_by(F.when(F.col(state) == 0, F.col("_from0")).otherwise(F.col("_from1")), "line_no")
+
     blocks = within.groupBy("file_id", "_blk").agg(
-        F.sum("_q").alias("_bq"),
+        after("_state0").alias("_from0"),
+        after("_state1").alias("_from1"),
         F.max("line_no").alias("_bmax"),
         F.max(F.when(even, F.col("line_no"))).alias("_blast0"),
         F.max(F.when(odd, F.col("line_no"))).alias("_blast1"),
         F.count(F.when(even & ~F.col("blank"), 1)).alias("_bcnt0"),
         F.count(F.when(odd & ~F.col("blank"), 1)).alias("_bcnt1"),
-    )
+    ).withColumn("_swap", ((F.col("_from0") == 1) & (F.col("_from1") == 0)).cast("int"))
     wb = Window.partitionBy("file_id").orderBy("_blk")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_off", F.coalesce(F.sum("_bq").over(before), F.lit(0)) % 2)
+    blocks = _with_states(blocks, before, wb.rowsBetween(Window.unboundedPreceding, 0)).withColumn("_off", F.col("_state0"))
     blocks = blocks.withColumn("_blast", F.when(F.col("_off") == 0, F.col("_blast0")).otherwise(F.col("_blast1"))) \
         .withColumn("_bcnt", F.when(F.col("_off") == 0, F.col("_bcnt0")).otherwise(F.col("_bcnt1")))
     blocks = blocks.select(
@@ -93,13 +117,13 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     j = within.join(blocks, ["file_id", "_blk"])
     from_zero = F.col("_off") == 0
-    parity = (F.col("_off") + F.col("_rp")) % 2
+    state = F.when(from_zero, F.col("_state0")).otherwise(F.col("_state1"))
     # An empty last line is what follows the file's final newline, not a blank line.
     end_mark = (F.col("line_no") == F.col("_file_last")) & (F.col("line") == "")
-    return j.where(~(end_mark & (parity == 0))).select(
+    return j.where(~(end_mark & (state == 0))).select(
         "file_id", "line_no", "line", "blank",
-        (parity == 0).alias("is_start"),
-        ((parity + F.col("_q")) % 2 == 1).alias("continues"),
+        (state == 0).alias("is_start"),
+        (F.when(state == 0, F.col("_from0")).otherwise(F.col("_from1")) == 1).alias("continues"),
         F.coalesce(F.when(from_zero, F.col("_last0")).otherwise(F.col("_last1")), F.col("_prev_start"))
         .alias("record_start"),
         (F.col("_prev_cnt") + F.when(from_zero, F.col("_cnt0")).otherwise(F.col("_cnt1")) - 1)
@@ -134,12 +158,19 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        closed = _quote_count(f) % 2 == 0
-        inner = F.when(closed, F.substring(f, F.lit(2), F.length(f) - 2)).otherwise(F.substring(f, F.lit(2), F.length(f)))
-        return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        parts = rf'(?s)^"({QUOTED})(?:"(.*))?\z'
+        inside = F.replace(F.regexp_extract(f, parts, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), F.concat(inside, F.regexp_extract(f, parts, 2))).otherwise(f)
     return F.transform(raw, unquote)
 
 
+def header_records(lines: DataFrame) -> DataFrame:
+    """The first line of every file as a record; the filter on ``line_no`` reaches the scan."""
+    first = lines.where(F.col("line_no") == 1)
+    text = F.regexp_replace(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
+    return first.select("file_id", F.lit(0).alias("record_index"), F.lit(False).alias("blank"), split_fields(text).alias("fields"))
+
+
 def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Records (and blank-line markers) with their field arrays."""
     recs = records(line_states(lines, block_lines))

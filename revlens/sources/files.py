@@ -1,4 +1,4 @@
-"""Loading sales exports from files: CSV text and ``.xlsx`` workbooks.
+"""Loading revenue exports from files: CSV text and ``.xlsx`` workbooks.
 
 :func:`load_table` is the file-level entry point: it checks that the path
 exists, picks a reader by extension, and returns a typed ``DataFrame`` with
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from revlens.functions.text import DATE_KEYWORDS, parse_sales_date
+from revlens.functions.text import DATE_KEYWORDS, parse_revenue_date
 from revlens.sources import csv_tables, csv_text, workbooks
 from revlens.sources.dispatch import READERS, SUPPORTED_TEXT
 
@@ -69,10 +69,10 @@ def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[st
     out = wide.select(*key, *[typed(n).alias(n) for n in header])
     date_cols = [n for n in header if kinds.get(n, "string") == "string" and any(k in n for k in DATE_KEYWORDS)]
     if date_cols:
-        parsed_any = out.agg(*[F.count(parse_sales_date(F.col(f"`{n}`"))).alias(n) for n in date_cols]).first()
+        parsed_any = out.agg(*[F.count(parse_revenue_date(F.col(f"`{n}`"))).alias(n) for n in date_cols]).first()
         for n in date_cols:
             if parsed_any[n]:
-                out = out.withColumn(n, parse_sales_date(F.col(f"`{n}`")))
+                out = out.withColumn(n, parse_revenue_date(F.col(f"`{n}`")))
     return out
 
 
@@ -114,7 +114,7 @@ def load_workbook(spark: SparkSession, path: str, sheet_name: str | None = None)
 
 
 def load_table(spark: SparkSession, path: str, sheet_name: str | None = None) -> DataFrame:
-    """Load a sales export by extension: ``.csv`` text or an ``.xlsx`` / ``.xls`` workbook.
+    """Load a revenue export by extension: ``.csv`` text or an ``.xlsx`` / ``.xls`` workbook.
 
     Raises ``FileNotFoundError`` when nothing exists at ``path`` (checked first)
     and ``ValueError`` for any other extension.

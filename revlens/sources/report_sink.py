@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_NAME = "sales_report.json"
+REPORT_NAME = "revenue_report.json"
 
 
 def write_report(report: DataFrame, output_dir: str) -> str:
-    """Write the one-row ``report`` to ``<output_dir>/sales_report.json`` and return that path.
+    """Write the one-row ``report`` to ``<output_dir>/revenue_report.json`` and return that path.
 
     The output folder is created when absent and an earlier report there is
     replaced. Nulls are written as explicit JSON nulls; callers pass reports

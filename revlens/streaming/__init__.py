@@ -1 +1 @@
-"""Structured Streaming versions of the sales figures, run states and CSV ingest."""
+"""Structured Streaming versions of the revenue figures, run states and CSV ingest."""

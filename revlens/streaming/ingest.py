@@ -1,4 +1,4 @@
-"""Loading CSV uploads into the typed sales table as their listings land.
+"""Loading CSV uploads into the typed revenue table as their listings land.
 
 The stream watches ``source_files``; each micro-batch loads the newly listed
 CSV uploads (their stored lines are read as a table) with the same record,
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.sources import csv_tables
-from revlens.streaming.sales import StreamTarget
+from revlens.streaming.revenue import StreamTarget
 
 
 def run_csv_ingest(spark: SparkSession, folder: str, uploads: DataFrame, target: StreamTarget,
@@ -24,7 +24,7 @@ def run_csv_ingest(spark: SparkSession, folder: str, uploads: DataFrame, target:
 
     def load(batch: DataFrame, batch_id: int) -> None:
         u = Uploads(spark, folder, files=batch)
-        rows = csv_tables.sales_table(u.data, u.loaded_names)
+        rows = csv_tables.revenue_table(u.data, u.loaded_names)
         landed = batch.select("file_id", "uploaded_at")
         rows.join(landed, "file_id").write.mode("overwrite").parquet(f"{target.table}/batch={batch_id}")
 

@@ -1,4 +1,4 @@
-"""Sales figures kept current while sale rows and run events stream in.
+"""Revenue figures kept current while sale rows and run events stream in.
 
 Each stream is a Structured Streaming aggregation whose state is bounded by its
 keys (months, products, segment values, run attempts). Late rows carry no
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.functions.measures import mean_or_null, truncated_units
-from revlens.operators.roles import SalesRoles, sales_view
+from revlens.operators.roles import RevenueRoles, revenue_view
 from revlens.operators.trends import gap_free
 from revlens.streaming.tables import VersionedTable
 
@@ -50,18 +50,18 @@ def _replace(batch: DataFrame, batch_id: int, table: VersionedTable) -> None:
     table.replace(batch, batch_id)
 
 
-def _typed(stream: DataFrame, roles: SalesRoles, *keep: str) -> DataFrame:
-    return sales_view(stream, roles.resolve(stream), *keep)
+def _typed(stream: DataFrame, roles: RevenueRoles, *keep: str) -> DataFrame:
+    return revenue_view(stream, roles.resolve(stream), *keep)
 
 
-def monthly_totals(stream: DataFrame, roles: SalesRoles) -> DataFrame:
+def monthly_totals(stream: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Streaming sum and count of valid revenue per calendar month of dated rows."""
     view = _typed(stream, roles).where(F.col("_m").isNotNull())
     return view.groupBy("_m").agg(F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"),
                                   F.count("_rev").alias("num_orders"))
 
 
-def run_monthly_trend(stream: DataFrame, roles: SalesRoles, target: StreamTarget, once: bool = True) -> StreamingQuery:
+def run_monthly_trend(stream: DataFrame, roles: RevenueRoles, target: StreamTarget, once: bool = True) -> StreamingQuery:
     """Keep the monthly totals table current; complete output rewrites the small table."""
     return _start(monthly_totals(stream, roles), target, "complete", _replace, once)
 
@@ -75,7 +75,7 @@ def read_monthly_trend(spark: SparkSession, target: StreamTarget) -> DataFrame:
     return gap_free(monthly, [])
 
 
-def summary_totals(stream: DataFrame, roles: SalesRoles) -> DataFrame:
+def summary_totals(stream: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Streaming headline figures over all rows (deviation kept as aggregation state)."""
     view = _typed(stream, roles)
     return view.agg(
@@ -89,11 +89,11 @@ def summary_totals(stream: DataFrame, roles: SalesRoles) -> DataFrame:
     )
 
 
-def run_summary_totals(stream: DataFrame, roles: SalesRoles, target: StreamTarget, once: bool = True) -> StreamingQuery:
+def run_summary_totals(stream: DataFrame, roles: RevenueRoles, target: StreamTarget, once: bool = True) -> StreamingQuery:
     return _start(summary_totals(stream, roles), target, "complete", _replace, once)
 
 
-def segment_totals(stream: DataFrame, roles: SalesRoles, segments: list[str]) -> DataFrame:
+def segment_totals(stream: DataFrame, roles: RevenueRoles, segments: list[str]) -> DataFrame:
     """Streaming revenue and count per (segment column, value), each column on its own."""
     view = _typed(stream, roles, *segments)
     pairs = view.select("_rev", F.explode(F.array(*[
@@ -104,12 +104,12 @@ def segment_totals(stream: DataFrame, roles: SalesRoles, segments: list[str]) ->
         F.count("_rev").alias("num_orders"))
 
 
-def run_segment_totals(stream: DataFrame, roles: SalesRoles, segments: list[str], target: StreamTarget,
+def run_segment_totals(stream: DataFrame, roles: RevenueRoles, segments: list[str], target: StreamTarget,
                        once: bool = True) -> StreamingQuery:
     return _start(segment_totals(stream, roles, segments), target, "complete", _replace, once)
 
 
-def product_totals(stream: DataFrame, roles: SalesRoles) -> DataFrame:
+def product_totals(stream: DataFrame, roles: RevenueRoles) -> DataFrame:
     """Streaming revenue and count per product as stored."""
     view = _typed(stream, roles, roles.product).where(F.col(roles.product).isNotNull())
     return view.groupBy(roles.product).agg(
@@ -117,7 +117,7 @@ def product_totals(stream: DataFrame, roles: SalesRoles) -> DataFrame:
         F.count("_rev").alias("num_orders"))
 
 
-def run_top_products(stream: DataFrame, roles: SalesRoles, target: StreamTarget, top_n: int = 10,
+def run_top_products(stream: DataFrame, roles: RevenueRoles, target: StreamTarget, top_n: int = 10,
                      once: bool = True) -> StreamingQuery:
     """Keep the top-``top_n`` table current; a product may leave it when refunds arrive.
 
@@ -142,7 +142,7 @@ def read_top_products(spark: SparkSession, target: StreamTarget, product: str =
                       mean_or_null(F.col("total_revenue"), F.col("num_orders")).alias("avg_revenue"))
 
 
-def late_totals(stream: DataFrame, roles: SalesRoles, loaded_col: str, grace_days: int) -> DataFrame:
+def late_totals(stream: DataFrame, roles: RevenueRoles, loaded_col: str, grace_days: int) -> DataFrame:
     """Streaming per-month late-row counts and revenue; lateness is a property of each row."""
     view = _typed(stream, roles, loaded_col).where(F.col("_m").isNotNull())
     closes = F.timestamp_add("DAY", F.lit(1 + grace_days), F.last_day("_m").cast("timestamp_ntz"))
@@ -153,7 +153,7 @@ def late_totals(stream: DataFrame, roles: SalesRoles, loaded_col: str, grace_day
         F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"))
 
 
-def run_late_rows(stream: DataFrame, roles: SalesRoles, loaded_col: str, grace_days: int, target: StreamTarget,
+def run_late_rows(stream: DataFrame, roles: RevenueRoles, loaded_col: str, grace_days: int, target: StreamTarget,
                   once: bool = True) -> StreamingQuery:
     return _start(late_totals(stream, roles, loaded_col, grace_days), target, "complete", _replace, once)
 

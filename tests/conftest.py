@@ -18,13 +18,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-checkpoints-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="revlens-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
@@ -46,16 +43,17 @@ def ts(text: str | None) -> dt.datetime | None:
     return None if text is None else dt.datetime.fromisoformat(text)
 
 
-SALES_SCHEMA = "date timestamp_ntz, product string, region string, quantity double, revenue double"
+REVENUE_SCHEMA = "date timestamp_ntz, product string, region string, quantity double, revenue double"
 NAN = float("nan")
 
 
 @pytest.fixture()
-def four_rows(spark):
-    """A four-line sales table: two products, two regions, two months."""
-    rows = [(ts("2025-01-01"), "A", "North", 10.0, 100.0), (ts("2025-01-15"), "B", "South", 5.0, 50.0),
-            (ts("2025-02-01"), "A", "North", 8.0, 80.0), (ts("2025-02-15"), "B", "South", 12.0, 120.0)]
-    return spark.createDataFrame(rows, SALES_SCHEMA)
+def spring_rows(spark):
+    """Five made-up order lines: three products, two regions, two months."""
+    rows = [(ts("2024-03-03"), "Kettle", "East", 3.0, 60.0), (ts("2024-03-31 23:59:59"), "Stool", "West", 1.0, 45.5),
+            (ts("2024-04-11"), "Kettle", "East", 2.0, 40.0), (ts("2024-04-20"), "Rug", "West", 4.5, 210.0),
+            (ts("2024-04-29"), "Stool", "West", 2.0, 91.0)]
+    return spark.createDataFrame(rows, REVENUE_SCHEMA)
 
 
 @pytest.fixture()
@@ -64,4 +62,4 @@ def edge_rows(spark):
     rows = [(ts("2025-01-10"), "A", "North", 1.5, 100.0), (ts("2025-01-31 23:59:59"), "B", "South", 2.0, 100.0),
             (ts("2025-04-05"), None, "North", 1.0, 50.0), (ts("2025-05-01"), "C", None, None, 75.0),
             (None, "D", "South", 1.0, 25.0), (ts("2025-06-15"), "E", "West", 3.0, NAN)]
-    return spark.createDataFrame(rows, SALES_SCHEMA)
+    return spark.createDataFrame(rows, REVENUE_SCHEMA)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import os
 
 import pytest
 
-from revlens import SalesRoles
+from revlens import RevenueRoles
 from revlens.operators import report
 from revlens.plans.batch import batch_report_runs
 
@@ -78,7 +79,7 @@ def test_batch_statuses_and_reports(spark, folder, scratch):
          (dt.datetime(2025, 3, 2), "Lamp", "North", None, 80.0), (None, "Vase", None, 3.0, 40.0),
          (dt.datetime(2025, 3, 30), "Mug", "South", 1.0, -20.0)],
         "order_date timestamp_ntz, product string, region string, qty double, total_revenue double")
-    roles = SalesRoles(revenue="total_revenue", quantity="qty", date="order_date", product="product")
+    roles = RevenueRoles(revenue="total_revenue", quantity="qty", date="order_date", product="product")
     want = report.analysis_report(same, roles, ["region"], top_n=1).first().asDict(recursive=True)
     assert doc["summary"] == want["summary"]
     assert doc["top_products"] == want["top_products"]
@@ -89,3 +90,14 @@ def test_batch_statuses_and_reports(spark, folder, scratch):
     wb = _doc(out[13].report_path)
     assert wb["summary"]["total_revenue"] == 40.0 and wb["charts"] == []
     assert [m["month"] for m in wb["monthly_trend"]] == ["2025-01-31", "2025-02-28"]
+
+
+def test_a_second_run_keeps_reports_saved_earlier(spark, folder, scratch):
+    earlier = f"{scratch}/reports/output_dir=out/run_id=99"
+    os.makedirs(earlier)
+    with open(f"{earlier}/part-0.txt", "w") as f:
+        f.write("{}")
+    first = {r.run_id: r.report_path for r in batch_report_runs(spark, folder, f"{scratch}/reports").collect()}
+    assert first == {r.run_id: r.report_path for r in batch_report_runs(spark, folder, f"{scratch}/reports").collect()}
+    assert os.listdir(earlier) == ["part-0.txt"]
+    assert all(_doc(path) for path in first.values() if path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import csv
 import io
 
@@ -70,3 +71,17 @@ def test_field_splitting_edge_cases(spark):
     df = spark.createDataFrame([(",a,,\"b,\"\"c\"\"\",",), ("",), ("\"\"",)], "t string")
     got = [list(r.f) for r in df.select(csv_text.split_fields(df.t).alias("f")).collect()]
     assert got == [["", "a", "", 'b,"c"', ""], [""], [""]]
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 1000])
+def test_quotes_open_a_field_only_at_its_start(spark, block_lines):
+    """Made-up records with inch marks, text after a closing quote and quoted line breaks."""
+    r = random.Random(8)
+    cells = ['12" pipe', '"abc"def', 'a "b" c', '"x, ""y"""', '"two\nlines"', '"a\n""b"", c\n\nd"', "", "plain", '"end" "x', '""']
+    files = {f: "\n".join(",".join(r.choice(cells) for _ in range(3)) for _ in range(12)) for f in range(8)}
+    lines = [(f, i, line) for f, text in files.items() for i, line in enumerate(text.split("\n"), 1)]
+    df = spark.createDataFrame(lines, "file_id long, line_no int, line string")
+    got = {}
+    for x in csv_text.parsed_records(df, block_lines).where("not blank").orderBy("file_id", "record_index").collect():
+        got.setdefault(x.file_id, []).append(list(x.fields))
+    assert got == {f: [x for x in csv.reader(io.StringIO(text, newline="")) if x] for f, text in files.items()}

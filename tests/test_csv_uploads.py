@@ -89,6 +89,7 @@ def test_structure_and_scan(spark, uploads):
 def test_header_names_and_types(spark, uploads):
     folder, files = uploads
     names = {(r.file_id, r.position): (r.raw_header, r.column_name) for r in ingest.normalize_headers(spark, folder).collect()}
+    assert {f for f, _ in names} == {r.file_id for r in spark.read.parquet(f"{folder}/csv_lines.parquet").select("file_id").distinct().collect()}
     types = {(r.file_id, r.position): (r.inferred_type, r.null_count) for r in ingest.infer_types(spark, folder).collect()}
     for f, (header, data, _) in files.items():
         for p, (raw, clean) in enumerate(zip(header, _names(header))):

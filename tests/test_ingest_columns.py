@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.functions.text import clean_name, parse_sales_date
+from revlens.functions.text import clean_name, parse_revenue_date
 from revlens.operators.roles import clean_header_text
 from revlens.sources import csv_tables, dispatch
 
@@ -68,9 +68,9 @@ DATES = [("2025-01-05", "2025-01-05 00:00:00"), ("2025-01-05 13:45:10", "2025-01
          ("2025-01-05T10:00:00", None), ("", None), (None, None), ("Foo 5 2025", None)]
 
 
-def test_parse_sales_date(spark):
+def test_parse_revenue_date(spark):
     df = spark.createDataFrame([(d,) for d, _ in DATES], "s string")
-    got = [r.p for r in df.select(parse_sales_date(F.col("s")).alias("p")).collect()]
+    got = [r.p for r in df.select(parse_revenue_date(F.col("s")).alias("p")).collect()]
     want = [None if w is None else dt.datetime.fromisoformat(w) for _, w in DATES]
     assert got == want
 
@@ -80,7 +80,7 @@ def test_parsing_ignores_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        got = df.select(parse_sales_date(F.col("s")).alias("p")).first().p
+        got = df.select(parse_revenue_date(F.col("s")).alias("p")).first().p
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2024, 3, 10, 2, 30)
@@ -104,7 +104,7 @@ def test_coerce_dates_keeps_numbers_and_unparseable_text(spark):
 def test_dispatch(spark):
     files = spark.createDataFrame([
         (1, "/landing/t/2025/01/a.CSV", True), (2, "/landing/t/2025/01/a.csv.txt", True),
-        (3, "/landing/t/2025/01/Sales (copy 1).XLSX", True), (4, "/landing/t/2025/01/b.xls", True),
+        (3, "/landing/t/2025/01/Revenue (copy 1).XLSX", True), (4, "/landing/t/2025/01/b.xls", True),
         (5, "/landing/t/2025/01/gone.csv", False), (6, "/landing/t/2025/01/noext", True),
         (7, "/landing/t/2025/01/.hidden", True)], "file_id long, path string, present boolean")
     got = {r.file_id: (r.ext, r.outcome, r.message) for r in dispatch.dispatch(files).collect()}
@@ -118,19 +118,19 @@ def test_dispatch(spark):
 
 
 def test_money_value(spark):
-    df = spark.createDataFrame([("1,234.50",), ("$5",), ("-12",), ("NA",), ("abc",), (" 7 ",)], "s string")
+    df = spark.createDataFrame([("1,234.50",), ("$5",), ("-12",), ("NA",), ("abc",), (" 7 ",), ("12,5",), ("1.234,50",)], "s string")
     got = [r.v for r in df.select(csv_tables.money_value(F.col("s")).alias("v")).collect()]
-    assert got == [1234.5, 5.0, -12.0, None, None, 7.0]
+    assert got == [1234.5, 5.0, -12.0, None, None, 7.0, None, None]
 
 
 @pytest.mark.parametrize("given,cols,want", [
     ("revenue", ["revenue"], "revenue"), ("Total Revenue ($)", ["total_revenue"], "total_revenue"),
     ("Revenue", ["revenue", "Revenue"], "Revenue"), ("price", ["revenue"], None)])
 def test_role_resolution(spark, given, cols, want):
-    from revlens.operators.roles import SalesRoles
+    from revlens.operators.roles import RevenueRoles
     df = spark.createDataFrame([tuple(1.0 for _ in cols)], ", ".join(f"`{c}` double" for c in cols))
     if want is None:
         with pytest.raises(ValueError):
-            SalesRoles(revenue=given).resolve(df)
+            RevenueRoles(revenue=given).resolve(df)
     else:
-        assert SalesRoles(revenue=given).resolve(df).revenue == want
+        assert RevenueRoles(revenue=given).resolve(df).revenue == want

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from revlens.plans import reports, sales
+from revlens.plans import reports, revenue
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -21,8 +21,8 @@ def _near_tie(x: float, digits: int) -> bool:
 
 
 def test_money_labels_match_python_format(spark, folder):
-    months = {r.month: r.total_revenue for r in sales.monthly_trend(spark, folder).collect()}
-    for r in sales.money_labels(spark, folder).collect():
+    months = {r.month: r.total_revenue for r in revenue.monthly_trend(spark, folder).collect()}
+    for r in revenue.money_labels(spark, folder).collect():
         x = months[r.month]
         if not _near_tie(x, 0):
             assert r.whole_label == f"${x:,.0f}"
@@ -31,8 +31,8 @@ def test_money_labels_match_python_format(spark, folder):
 
 
 def test_percent_labels_match_python_format(spark, folder):
-    shares = {r.region: r.revenue_share_pct for r in sales.segment_analysis(spark, folder).collect()}
-    for r in sales.percent_labels(spark, folder).collect():
+    shares = {r.region: r.revenue_share_pct for r in revenue.segment_analysis(spark, folder).collect()}
+    for r in revenue.percent_labels(spark, folder).collect():
         x = shares[r.region]
         if x is None:
             assert r.share_label is None
@@ -44,7 +44,7 @@ def test_approx_median_rank_is_within_a_thousandth(spark, folder):
     values = sorted(v for (v,) in duckdb.connect().execute(
         f"SELECT revenue FROM read_parquet('{folder}/transactions.parquet') "
         "WHERE revenue IS NOT NULL AND NOT isnan(revenue)").fetchall())
-    row = sales.approx_median_order_value(spark, folder).first()
+    row = revenue.approx_median_order_value(spark, folder).first()
     n = len(values)
     assert row.num_values == n
     lo = next(i for i, v in enumerate(values) if v == row.approx_median) + 1
@@ -53,7 +53,7 @@ def test_approx_median_rank_is_within_a_thousandth(spark, folder):
 
 
 def test_growth_chart_follows_growth(spark, folder):
-    growth = {r.month.strftime("%Y-%m"): r.mom_growth_pct for r in sales.mom_growth(spark, folder).collect()}
+    growth = {r.month.strftime("%Y-%m"): r.mom_growth_pct for r in revenue.mom_growth(spark, folder).collect()}
     chart = reports.chart_growth(spark, folder).collect()
     assert {r.month_short for r in chart} == {m for m, g in growth.items() if g is not None}
     for r in chart:

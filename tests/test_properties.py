@@ -1,4 +1,4 @@
-"""Properties that hold for any sales table, checked on generated tables."""
+"""Properties that hold for any revenue table, checked on generated tables."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from revlens import SalesRoles
+from revlens import RevenueRoles
 from revlens.operators import segments, trends
 
-ROLES = SalesRoles()
+ROLES = RevenueRoles()
 SCHEMA = "date timestamp_ntz, product string, region string, quantity double, revenue double"
 
 row = st.tuples(
@@ -86,7 +86,7 @@ def test_records_round_trip_through_csv_writer(spark, records, terminator):
 def test_dates_round_trip_through_every_format(spark, stamps):
     from pyspark.sql import functions as F
 
-    from revlens.functions.text import parse_sales_date
+    from revlens.functions.text import parse_revenue_date
     stamps = [s.replace(microsecond=0) for s in stamps]
     rows = []
     for s in stamps:
@@ -96,5 +96,5 @@ def test_dates_round_trip_through_every_format(spark, stamps):
                  (s.strftime("%Y-%m-%d"), day), (f"{s.month}/{s.day}/{s.year}", day), (f"{s.year}/{s.month}/{s.day}", day),
                  (s.strftime("%Y%m%d"), day), (s.strftime("%b") + f" {s.day} {s.year}", day)]
     df = spark.createDataFrame([(t,) for t, _ in rows], "s string")
-    got = [r.p for r in df.select(parse_sales_date(F.col("s")).alias("p")).collect()]
+    got = [r.p for r in df.select(parse_revenue_date(F.col("s")).alias("p")).collect()]
     assert got == [want for _, want in rows]

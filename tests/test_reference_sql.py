@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from revlens.compare import diff
-from revlens.plans import ingest, reference_sql, reference_sql_names, reports, runs, sales, streams
+from revlens.plans import ingest, reference_sql, reference_sql_names, reports, runs, revenue, streams
 
 TABLES = ["transactions", "source_files", "csv_lines", "workbook_cells", "analysis_runs", "run_log"]
-MODULES = [sales, ingest, runs, reports, streams]
+MODULES = [revenue, ingest, runs, reports, streams]
 
 
 def _plan(name):
@@ -37,9 +37,9 @@ def test_matches_reference_sql(spark, folder, name):
     assert not only_spark and not only_duck, (only_spark[:3], only_duck[:3])
 
 
-def test_sales_queries_order(spark, data_dir):
-    top = sales.top_products(spark, f"{data_dir}/sf0.001").orderBy("rank").collect()
+def test_revenue_queries_order(spark, data_dir):
+    top = revenue.top_products(spark, f"{data_dir}/sf0.001").orderBy("rank").collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     assert all(a.total_revenue >= b.total_revenue for a, b in zip(top, top[1:]))
-    months = [r.month for r in sales.monthly_trend(spark, f"{data_dir}/sf0.001").orderBy("month").collect()]
+    months = [r.month for r in revenue.monthly_trend(spark, f"{data_dir}/sf0.001").orderBy("month").collect()]
     assert all((b.year * 12 + b.month) - (a.year * 12 + a.month) == 1 for a, b in zip(months, months[1:]))

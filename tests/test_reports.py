@@ -8,12 +8,12 @@ import math
 
 from pyspark.sql import functions as F
 
-from revlens import SalesRoles
+from revlens import RevenueRoles
 from revlens.functions.labels import chart_title, money_label, percent_label
 from revlens.operators import report
 from revlens.sources.report_sink import write_report
 
-ROLES = SalesRoles()
+ROLES = RevenueRoles()
 
 
 def test_labels(spark):
@@ -25,23 +25,23 @@ def test_labels(spark):
     assert got[2][2] in ("0.1%", "0.2%")
     assert got[3] == (None, None, None)
     assert got[4][2] == "inf%"
-    assert chart_title("sales_region") == "Revenue by Sales Region"
+    assert chart_title("revenue_region") == "Revenue by Revenue Region"
 
 
-def test_chart_datasets(four_rows, edge_rows):
-    trend = report.revenue_trend_chart(four_rows, ROLES).orderBy("position").collect()
-    assert [(r.position, r.axis_label) for r in trend] == [(1, "$150"), (2, "$200")]
+def test_chart_datasets(spring_rows, edge_rows):
+    trend = report.revenue_trend_chart(spring_rows, ROLES).orderBy("position").collect()
+    assert [(r.position, r.axis_label) for r in trend] == [(1, "$106"), (2, "$341")]
     bars = report.top_products_chart(edge_rows, ROLES).orderBy("position").collect()
     assert [r.product for r in bars] == ["E", "D", "C", "B", "A"]
     growth = report.growth_chart(edge_rows, ROLES).collect()
     assert [(r.month_short, r.direction) for r in growth] == [
         ("2025-02", "down"), ("2025-04", "up"), ("2025-05", "up"), ("2025-06", "down")]
-    pie = report.segment_share_chart(four_rows, "region", ROLES).collect()
-    assert {r.slice_label for r in pie} == {"51.4%", "48.6%"} and pie[0].title == "Revenue by Region"
+    pie = report.segment_share_chart(spring_rows, "region", ROLES).collect()
+    assert {r.slice_label for r in pie} == {"22.4%", "77.6%"} and pie[0].title == "Revenue by Region"
 
 
-def test_chart_selection(spark, four_rows):
-    got = [r.chart for r in report.chart_selection(four_rows, ROLES, ["region", "store", "region"]).orderBy("position").collect()]
+def test_chart_selection(spark, spring_rows):
+    got = [r.chart for r in report.chart_selection(spring_rows, ROLES, ["region", "store", "region"]).orderBy("position").collect()]
     assert got == ["revenue_trend", "growth_rates", "top_products", "segment_region", "segment_region"]
     bare = spark.createDataFrame([(1.0,)], "revenue double")
     assert report.chart_selection(bare, ROLES, ["region"]).count() == 0

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 
-from revlens import SalesRoles
+from revlens import RevenueRoles
 from revlens.operators import metrics, segments, trends
 
-ROLES = SalesRoles()
+ROLES = RevenueRoles()
 
 
 def one(df):
@@ -19,56 +20,40 @@ def one(df):
     return rows[0]
 
 
-def test_totals(four_rows):
-    h = one(metrics.headline(four_rows, ROLES))
-    assert h.total_revenue == 350.0
-    assert h.total_units == 35
-    assert h.num_transactions == 4
+def test_headline_and_summary(spring_rows):
+    h = one(metrics.headline(spring_rows, ROLES))
+    assert (h.total_revenue, h.total_units, h.num_transactions, h.avg_order_value) == (446.5, 12, 5, 89.3)
+    assert h.revenue_std == pytest.approx(statistics.stdev([60, 45.5, 40, 210, 91]))
+    assert one(metrics.summary(spring_rows, ROLES)).asDict() == {
+        "total_revenue": 446.5, "total_units": 12, "avg_order_value": 89.3, "median_order_value": 60.0,
+        "num_transactions": 5, "revenue_std": 70.32, "period": "2024-03-03 to 2024-04-29"}
+    even = one(metrics.median_order_value(spring_rows.where("revenue < 200"), ROLES))
+    assert even.median_order_value == 52.75
 
 
-def test_averages_and_exact_median(four_rows):
-    h = one(metrics.headline(four_rows, ROLES))
-    assert h.avg_order_value == 87.5
-    assert one(metrics.median_order_value(four_rows, ROLES)).median_order_value == 90.0
-    assert round(h.revenue_std, 2) == 29.86
-
-
-def test_summary_record(four_rows):
-    s = one(metrics.summary(four_rows, ROLES))
-    assert s.asDict() == {"total_revenue": 350.0, "total_units": 35, "avg_order_value": 87.5,
-                          "median_order_value": 90.0, "num_transactions": 4, "revenue_std": 29.86,
-                          "period": "2025-01-01 to 2025-02-15"}
-
-
-def test_top_products(four_rows):
-    top = metrics.top_products(four_rows, ROLES, 10).collect()
+def test_products_by_revenue(spring_rows):
+    top = metrics.top_products(spring_rows, ROLES, 2).collect()
     assert [(r["rank"], r.product, r.total_revenue, r.num_orders, r.avg_revenue) for r in top] == [
-        (1, "A", 180.0, 2, 90.0), (2, "B", 170.0, 2, 85.0)]
-
-
-def test_monthly_trend(four_rows):
-    rows = trends.monthly_trend(four_rows, ROLES).orderBy("month").collect()
-    assert [(r.month, r.total_revenue) for r in rows] == [(dt.date(2025, 1, 31), 150.0), (dt.date(2025, 2, 28), 200.0)]
+        (1, "Rug", 210.0, 1, 210.0), (2, "Stool", 136.5, 2, 68.25)]
 
 
-def test_growth(four_rows):
-    rows = trends.mom_growth(four_rows, ROLES).orderBy("month").collect()
-    assert rows[0].mom_growth_pct is None
-    assert rows[1].mom_growth_pct == pytest.approx(33.3333, abs=1e-4)
-    assert [r.cumulative_revenue for r in rows] == [150.0, 350.0]
+def test_months_and_growth(spring_rows):
+    rows = trends.mom_growth(spring_rows, ROLES).orderBy("month").collect()
+    assert [(r.month, r.total_revenue, r.cumulative_revenue) for r in rows] == [
+        (dt.date(2024, 3, 31), 105.5, 105.5), (dt.date(2024, 4, 30), 341.0, 446.5)]
+    assert rows[0].mom_growth_pct is None and rows[1].mom_growth_pct == pytest.approx((341 / 105.5 - 1) * 100)
 
 
-def test_segment_analysis(four_rows):
-    rows = {r.region: r for r in segments.segment_analysis(four_rows, "region", ROLES).collect()}
-    assert rows["North"].total_revenue == 180.0 and rows["North"]["rank"] == 1
-    assert rows["North"].revenue_std == pytest.approx(14.1421, abs=1e-4)
-    assert rows["South"].revenue_std == pytest.approx(49.4975, abs=1e-4)
-    assert sum(r.revenue_share_pct for r in rows.values()) == pytest.approx(100.0, abs=0.01)
+def test_regions(spring_rows):
+    rows = {r.region: r for r in segments.segment_analysis(spring_rows, "region", ROLES).collect()}
+    assert [(k, rows[k]["rank"], rows[k].total_revenue) for k in ("West", "East")] == [("West", 1, 346.5), ("East", 2, 100.0)]
+    assert rows["East"].revenue_std == pytest.approx(200 ** 0.5)
+    assert rows["East"].revenue_share_pct == pytest.approx(100 / 4.465)
 
 
-def test_missing_segment_column(four_rows):
+def test_missing_segment_column(spring_rows):
     with pytest.raises(ValueError, match="Segment column"):
-        segments.segment_analysis(four_rows, "nonexistent", ROLES)
+        segments.segment_analysis(spring_rows, "shelf", ROLES)
 
 
 def test_missing_revenue_column(spark):
@@ -77,10 +62,10 @@ def test_missing_revenue_column(spark):
         metrics.headline(df, ROLES)
 
 
-def test_role_names_bind_in_cleaned_form(four_rows):
-    df = four_rows.withColumnRenamed("revenue", "total_revenue")
-    h = one(metrics.headline(df, SalesRoles(revenue="Total Revenue ($)")))
-    assert h.total_revenue == 350.0
+def test_role_names_bind_in_cleaned_form(spring_rows):
+    df = spring_rows.withColumnRenamed("revenue", "total_revenue")
+    h = one(metrics.headline(df, RevenueRoles(revenue="Total Revenue ($)")))
+    assert h.total_revenue == 446.5
 
 
 def test_text_revenue_is_rejected(spark):
@@ -153,9 +138,9 @@ def test_refunds_that_cancel_and_truncated_units(spark):
     assert h.total_revenue == 0.0 and h.total_units == -3
 
 
-def test_negative_top_n_is_rejected(four_rows):
+def test_negative_top_n_is_rejected(spring_rows):
     with pytest.raises(ValueError):
-        metrics.top_products(four_rows, ROLES, -1)
+        metrics.top_products(spring_rows, ROLES, -1)
 
 
 def test_decimal_revenue(spark):
@@ -164,15 +149,14 @@ def test_decimal_revenue(spark):
     assert one(metrics.headline(df, ROLES)).total_revenue == 11.0
 
 
-def test_distributed_rank_matches_window(spark, monkeypatch):
-    from revlens.operators import ranking
+def test_ranks_over_many_partitions(spark):
     rows = [(f"k{i % 37}", float((i * 7919) % 101)) for i in range(600)] + [("k1", 50.0), ("tie", 0.0)]
     df = spark.createDataFrame(rows, "region string, revenue double")
-    local = {r.region: (r["rank"], r.revenue_share_pct) for r in segments.segment_analysis(df, "region", ROLES).collect()}
-    monkeypatch.setattr(ranking, "LOCAL_RANK_LIMIT", 0)
-    spread = {r.region: (r["rank"], r.revenue_share_pct) for r in segments.segment_analysis(df, "region", ROLES).collect()}
-    assert spread == local
-    assert sorted(r for r, _ in spread.values()) == list(range(1, len(spread) + 1))
+    total = {}
+    for k, v in rows:
+        total[k] = total.get(k, 0) + v
+    order = sorted(total, key=lambda k: (-total[k], k))
+    assert {r.region: r["rank"] for r in segments.segment_analysis(df, "region", ROLES).collect()} == {k: i + 1 for i, k in enumerate(order)}
     multi = segments.multi_segment(df.withColumn("channel", df.region.substr(1, 2)), ["region", "channel"], ROLES)
     got = {}
     for r in multi.collect():

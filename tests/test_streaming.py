@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from revlens import SalesRoles
+from revlens import RevenueRoles
 from revlens.operators import metrics, trends
 from revlens.operators.upsert import MonthlyUpsert
-from revlens.streaming import sales
-from revlens.streaming.sales import StreamTarget
+from revlens.streaming import revenue
+from revlens.streaming.revenue import StreamTarget
 from revlens.streaming.tables import VersionedTable, stream_table
 
-ROLES = SalesRoles(date="txn_date")
+ROLES = RevenueRoles(date="txn_date")
 SCHEMA = "txn_date timestamp_ntz, product string, region string, quantity double, revenue double, loaded_at timestamp_ntz"
 
 
@@ -22,23 +22,23 @@ def _rows(day: int, n: int):
 
 
 def _land(spark, folder: str, part: str, rows):
-    spark.createDataFrame(rows, SCHEMA).write.mode("overwrite").parquet(f"{folder}/sales.parquet/{part}")
+    spark.createDataFrame(rows, SCHEMA).write.mode("overwrite").parquet(f"{folder}/revenue.parquet/{part}")
 
 
 def test_restart_neither_loses_nor_recounts(spark, scratch):
     land = scratch + "/landing"
     _land(spark, land, "part=1", _rows(1, 30))
     target = StreamTarget.under(scratch + "/monthly")
-    stream = stream_table(spark, land, "sales")
-    sales.run_monthly_trend(stream, ROLES, target).awaitTermination()
-    first = {r.month: r.total_revenue for r in sales.read_monthly_trend(spark, target).collect()}
-    sales.run_monthly_trend(stream_table(spark, land, "sales"), ROLES, target).awaitTermination()
-    again = {r.month: r.total_revenue for r in sales.read_monthly_trend(spark, target).collect()}
+    stream = stream_table(spark, land, "revenue")
+    revenue.run_monthly_trend(stream, ROLES, target).awaitTermination()
+    first = {r.month: r.total_revenue for r in revenue.read_monthly_trend(spark, target).collect()}
+    revenue.run_monthly_trend(stream_table(spark, land, "revenue"), ROLES, target).awaitTermination()
+    again = {r.month: r.total_revenue for r in revenue.read_monthly_trend(spark, target).collect()}
     assert first == again
     _land(spark, land, "part=2", _rows(2, 20))
-    sales.run_monthly_trend(stream_table(spark, land, "sales"), ROLES, target).awaitTermination()
-    final = sales.read_monthly_trend(spark, target).collect()
-    batch = trends.monthly_trend(spark.read.parquet(f"{land}/sales.parquet"), ROLES).collect()
+    revenue.run_monthly_trend(stream_table(spark, land, "revenue"), ROLES, target).awaitTermination()
+    final = revenue.read_monthly_trend(spark, target).collect()
+    batch = trends.monthly_trend(spark.read.parquet(f"{land}/revenue.parquet"), ROLES).collect()
     assert sorted((r.month, r.total_revenue, r.num_orders) for r in final) == \
         sorted((r.month, r.total_revenue, r.num_orders) for r in batch)
 
@@ -47,11 +47,11 @@ def test_top_products_and_summary_streams(spark, scratch):
     land = scratch + "/landing"
     _land(spark, land, "part=1", _rows(1, 40))
     top_t, sum_t = StreamTarget.under(scratch + "/top"), StreamTarget.under(scratch + "/sum")
-    sales.run_top_products(stream_table(spark, land, "sales"), ROLES, top_t, 3).awaitTermination()
-    sales.run_summary_totals(stream_table(spark, land, "sales"), ROLES, sum_t).awaitTermination()
-    df = spark.read.parquet(f"{land}/sales.parquet")
+    revenue.run_top_products(stream_table(spark, land, "revenue"), ROLES, top_t, 3).awaitTermination()
+    revenue.run_summary_totals(stream_table(spark, land, "revenue"), ROLES, sum_t).awaitTermination()
+    df = spark.read.parquet(f"{land}/revenue.parquet")
     want = [(r["rank"], r.product, r.total_revenue) for r in metrics.top_products(df, ROLES, 3).collect()]
-    got = [(r["rank"], r.product, r.total_revenue) for r in sales.read_top_products(spark, top_t).orderBy("rank").collect()]
+    got = [(r["rank"], r.product, r.total_revenue) for r in revenue.read_top_products(spark, top_t).orderBy("rank").collect()]
     assert got == want
     s = VersionedTable(sum_t.table).read(spark).first()
     h = metrics.headline(df, ROLES).first()
@@ -73,6 +73,9 @@ def test_monthly_upsert_in_day_batches_equals_one_pass(spark, scratch):
     assert job.merge(rows, until=dt.date(2025, 4, 1)) == dt.date(2025, 4, 1)
     assert job.merge(rows, until=dt.date(2025, 4, 1)) == dt.date(2025, 4, 1)
     assert job.merge(rows) == dt.date(2025, 4, 3)
+    late = rows.unionByName(rows.limit(1))  # one more row for a day that is merged already
+    assert job.merge(late) == job.merge(late) == dt.date(2025, 4, 3)
+    rows = late
     got = sorted((r.month, round(r.total_revenue, 6), r.num_orders) for r in job.current(spark).collect())
     want = sorted((r.month, round(r.total_revenue, 6), r.num_orders) for r in trends.monthly_revenue(rows, ROLES).collect())
     assert got == want
@@ -109,10 +112,10 @@ def test_run_status_stream_ignores_repeats_across_restarts(spark, scratch):
     spark.createDataFrame(first, schema).write.parquet(f"{land}/run_log.parquet/part=1")
     run_table = spark.createDataFrame([(1,), (2,), (3,)], "run_id long")
     target = StreamTarget.under(scratch + "/status")
-    sales.run_run_status(stream_table(spark, land, "run_log"), target).awaitTermination()
+    revenue.run_run_status(stream_table(spark, land, "run_log"), target).awaitTermination()
     spark.createDataFrame(second, schema).write.parquet(f"{land}/run_log.parquet/part=2")
-    sales.run_run_status(stream_table(spark, land, "run_log"), target).awaitTermination()
-    got = {r.run_id: (r.attempts, r.state) for r in sales.read_run_status(spark, target, run_table).collect()}
+    revenue.run_run_status(stream_table(spark, land, "run_log"), target).awaitTermination()
+    got = {r.run_id: (r.attempts, r.state) for r in revenue.read_run_status(spark, target, run_table).collect()}
     log = spark.createDataFrame(first + second, schema)
     want = {r.run_id: (r.attempts, r.state) for r in runs.run_status(run_table, log).collect()}
     assert got == want == {1: (2, "stopped"), 2: (1, "done"), 3: (0, "never_started")}
