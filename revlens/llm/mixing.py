@@ -16,7 +16,7 @@ from revlens.sources.staging import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of the random key that are summed at once; one range of the largest source is sorted in a task.
-KEY_RANGES = 1 << 14
+KEY_RANGES = 1 << 12
 
 
 def text_size(text: Column) -> Column:
