@@ -13,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _powers: dict[str, np.ndarray] = {}
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +43,21 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = j
 
 
+def sliced(batch: pa.RecordBatch, sizes: np.ndarray, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of about ``limit`` bytes each, by the rows' ``sizes``."""
+    cut = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    for a, b in zip([0, *cut.tolist()], [*cut.tolist(), len(sizes)]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that working arrays stay small beside long texts."""
+    for batch in batches:
+        yield from sliced(batch, pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
     x = x ^ (x >> U(33))

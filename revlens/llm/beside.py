@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.llm.arrays import from_byte_planes
+from revlens.llm.arrays import from_byte_planes, pieces
 
 
 def partitions(spark: SparkSession) -> int:
@@ -67,7 +67,8 @@ def texts_beside_notes(docs: DataFrame, notes: DataFrame, dtypes: dict[str, str]
                 joined = {k: np.concatenate(v) if v else np.zeros(0, dtypes[k]) for k, v in found.items()}
                 order = np.argsort(joined[names[0]], kind="stable")
                 joined = {k: v[order] for k, v in joined.items()}
-            yield from each(joined, batch.slice(n_notes).select(["doc_id", "text", "carried"]))
+            for piece in pieces(iter([batch.slice(n_notes).select(["doc_id", "text", "carried"])])):
+                yield from each(joined, piece)
 
     dealt = both.repartition(partitions(spark), "block").sortWithinPartitions("is_text")
     if not carry:

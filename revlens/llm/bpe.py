@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.llm.arrays import pieces, sliced
+
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 4096
-BATCH_BYTES = 8 << 20
 _loaded: dict[int, Bpe] = {}
 
 
@@ -83,40 +84,38 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
 
-def _sliced(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of about BATCH_BYTES each, so that results stay small beside long texts."""
-    cut = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES)) + 1
-    for a, b in zip([0, *cut.tolist()], [*cut.tolist(), len(sizes)]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def read_file(path: str) -> bytes:
     """A tokenizer file, read where the job is started; tasks get its content, not its path."""
     with open(path, "rb") as file:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, decode: bool = False) -> DataFrame:
     """Add ``ids`` (array<int>), the token ids of ``text``; a null text counts as empty.
 
-    No special tokens are read or added. Other columns and repeated rows pass through; a column
-    named ``ids`` is replaced.
+    With ``decode``, the ids are decoded in the same pass, and their bytes added as ``decoded``.
+    No special tokens are read or added. Other columns and repeated rows pass through; columns
+    with the new names are replaced.
     """
-    docs = docs.drop("ids")
+    docs = docs.drop("ids", *["decoded"] * decode)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe.cached(shared.value)
-        for batch in batches:
-            lengths = np.array([len(x or "") for x in batch.column("text").to_pylist()], np.int64)
-            for part in _sliced(batch, lengths):
-                ids = [np.array(bpe.encode(text or ""), np.int32) for text in part.column("text").to_pylist()]
-                offsets = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
-                flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-                yield _with_column(part, "ids", pa.ListArray.from_arrays(pa.array(offsets), flat))
-
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+        for part in pieces(batches):
+            ids, decoded = [], []
+            for text in part.column("text"):
+                found = bpe.encode(text.as_py() or "")
+                ids.append(np.array(found, np.int32))
+                if decode:
+                    decoded.append(bpe.decode(found))
+            offsets = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
+            flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
+            out = _with_column(part, "ids", pa.ListArray.from_arrays(pa.array(offsets), flat))
+            yield _with_column(out, "decoded", pa.array(decoded, pa.binary())) if decode else out
+
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), *[T.StructField("decoded", T.BinaryType())] * decode]
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
@@ -128,7 +127,7 @@ def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
         bpe = Bpe.cached(shared.value)
         for batch in batches:
             column = batch.column("ids")
-            for part in _sliced(batch, 4 * np.diff(column.offsets.to_numpy())):
+            for part in sliced(batch, 4 * np.diff(column.offsets.to_numpy())):
                 decoded = [bpe.decode(ids or []) for ids in part.column("ids").to_pylist()]
                 yield _with_column(part, "decoded", pa.array(decoded, pa.binary()))
 
@@ -139,8 +138,7 @@ def byte_bpe_report(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Token count and digests of the ids and of the decoded bytes for every document."""
     ranks = read_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ids = encode_texts(docs, ranks).select("doc_id", "ids")
-    return decode_ids(ids, ranks).select(
+    return encode_texts(docs, ranks, decode=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

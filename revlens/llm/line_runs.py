@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.arrays import RollingHash, U, deal, gather, mix, slices, text_bytes, words
+from revlens.llm.arrays import RollingHash, U, deal, gather, mix, pieces, slices, text_bytes, words
 from revlens.llm.beside import block_count, partitions, texts_beside_notes
 
 _SUFFIXES = {"rank": "u8", "doc": "i8", "line": "i4", "lines": "i4"}
@@ -101,7 +101,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     kinds = [f"copy_{n}" for n in _COPIES]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             batch = batch.filter(batch.column("doc_id").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             data, offsets = text_bytes(batch.column("text"))

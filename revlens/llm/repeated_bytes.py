@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.arrays import RollingHash, U, deal, gather, slices, text_bytes
+from revlens.llm.arrays import RollingHash, U, deal, gather, pieces, slices, text_bytes
 from revlens.llm.beside import block_count, partitions, texts_beside_notes
 from revlens.sources.staging import materialize
 
@@ -140,7 +140,7 @@ def _find_runs(length: int, parts: int, blocks: int):
     schema = _arrow("part", *_RUNS, *(f"span_{n}" for n in _SPANS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             batch = batch.filter(batch.column("doc_id").is_valid())
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             data, offsets = text_bytes(batch.column("text"))

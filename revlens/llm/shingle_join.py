@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.arrays import RollingHash, U, deal, gather, lower_ascii, mix, slices, text_bytes, words
+from revlens.llm.arrays import RollingHash, U, deal, gather, lower_ascii, mix, pieces, slices, text_bytes, words
 from revlens.llm.beside import block_count, partitions, texts_beside_notes
 from revlens.llm.components import connected_components
 from revlens.sources.staging import materialize
@@ -255,7 +255,7 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             ids, known, n, doc, token = _batch_sets(batch)
             own = _first_of_equal(ids, known, n, doc, token) == np.arange(len(ids))
             token, times = np.unique(token[own[doc]], return_counts=True)
@@ -278,7 +278,7 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = [*_ENTRIES, *_SIZES, *_LINKS, "sketch"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, batch in enumerate(batches):
+        for k, batch in enumerate(pieces(batches)):
             ids, known, n, doc, token = _batch_sets(batch)
             head = _first_of_equal(ids, known, n, doc, token)
             own = head == np.arange(len(ids))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.llm.arrays import pieces
 from revlens.sources.staging import materialize
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -114,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.log1p(np.exp(model.bias))  # -log(1 - p) of a sentence without weighted words
-        for batch in batches:
+        for batch in pieces(batches):
             scores, offending = [], []
             for text in batch.column("text").to_pylist():
                 clean, bad = 0.0, []

@@ -51,6 +51,9 @@ def docs_of(spark, n=60):
 def test_round_trip_through_tables(spark):
     texts, docs = docs_of(spark)
     whole = Bpe(RANKS).encoding
+    for r in encode_texts(docs, RANKS, decode=True).collect():
+        text = texts[r["doc_id"] // 3] or ""
+        assert r["ids"] == whole.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
     for r in decode_ids(encode_texts(docs.withColumnRenamed("ids", "decoded"), RANKS), RANKS).collect():
         text = texts[r["doc_id"] // 3] or ""
         assert r["ids"] == whole.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
