@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.bpe import RANK_FILE, decode_ids, encode_texts, read_file
+from revlens.llm.bpe import RANK_FILE, encode_texts, read_file
 from revlens.llm.line_runs import remove_repeated_lines
 from revlens.llm.mixing import mix_sources
 from revlens.llm.shingle_join import similar_documents
@@ -49,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     ranks = read_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    tokens = decode_ids(encode_texts(docs.select("doc_id", "source", "text"), ranks), ranks)
+    tokens = encode_texts(docs.select("doc_id", "source", "text"), ranks, decode=True)
     exact = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return tokens.select("doc_id", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"), exact.alias("decodes"))
 
