@@ -1,170 +1,51 @@
 """Exact and approximate medians that stay distributed at any table size.
 
 Spark's ``median`` is exact but merges every distinct value of a group inside
-one task. :func:`exact_median` instead narrows a bracket around the middle
-ranks: each pass computes, per group, exact counts below and inside the current
-bracket together with a grid of approximate quantiles of the values inside it
-(all mergeable, map-side-combined aggregates). The grid shrinks the bracket by a
-factor of about ``grid / 4`` per pass, and when few distinct values remain in
-it, the middle ranks are read off a running count over ``(group, value)``
-totals, so a value repeated on a third of all rows is still one row there.
-Exact counts verify every bracket, so the approximation never affects the
-result, only the number of passes.
+one task. :func:`exact_median` counts equal values first, so a value repeated on
+a third of all rows is one row from there on, and sorts these counts into
+ranges. Running sums over the ranges tell in which of them the middle ranks lie,
+and only those ranges are counted through value by value.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.measures import double_null
 from revlens.sources.staging import materialize
 
-GRID = 200
-ACCURACY = 20000
-MAX_DISTINCT_IN_BRACKET = 100_000
-MAX_PASSES = 12
-
-
-def _grid_points() -> list[float]:
-    return [i / GRID for i in range(GRID + 1)]
-
-
-def _bracket_stats(values: DataFrame, keys: list[str], lo: Column, hi: Column) -> DataFrame:
-    inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
-    return values.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.count(F.when(F.col("_v") < lo, 1)).alias("_below"),
-        F.count(F.when(inside, 1)).alias("_in"),
-        F.approx_count_distinct(F.when(inside, F.col("_v"))).alias("_distinct"),
-        F.percentile_approx(F.when(inside, F.col("_v")), _grid_points(), ACCURACY).alias("_q"),
-    )
-
-
-def _next_bounds(b: DataFrame) -> DataFrame:
-    """Narrow each group's bracket around its middle ranks using the quantile grid."""
-    j1 = F.col("_k1") - F.col("_below")
-    j2 = F.col("_k2") - F.col("_below")
-    m = F.col("_in")
-    i_lo = F.floor((j1 - 1) / m * GRID) - 1
-    i_hi = F.ceil(j2 / m * GRID) + 1
-    new_lo = F.when(i_lo >= 0, F.element_at("_q", (i_lo + 1).cast("int"))).otherwise(F.col("_lo"))
-    new_hi = F.when(i_hi <= GRID, F.element_at("_q", (i_hi + 1).cast("int"))).otherwise(F.col("_hi"))
-    return b.withColumn("_lo", new_lo).withColumn("_hi", new_hi)
-
-
-def _needs_narrowing(b: DataFrame) -> Column:
-    return (F.col("_distinct") > MAX_DISTINCT_IN_BRACKET) & (F.col("_lo") < F.col("_hi"))
-
-
-def _pick_middle(values: DataFrame, keys: list[str], bounds: DataFrame) -> DataFrame:
-    """Read the two middle values of each group off running counts in its bracket."""
-    inside = values.join(bounds.select(*keys, "_lo", "_hi", "_below", "_k1", "_k2"), keys) \
-        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    per_value = inside.groupBy(*keys, "_v", "_below", "_k1", "_k2").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
-    ranked = per_value.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    j1 = F.col("_k1") - F.col("_below")
-    j2 = F.col("_k2") - F.col("_below")
-    return ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") >= j1, F.col("_v"))).alias("_m1"),
-        F.min(F.when(F.col("_cum") >= j2, F.col("_v"))).alias("_m2"),
-    ).select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias("median"))
-
 
 def exact_median(df: DataFrame, value: str | Column, keys: list[str] | tuple[str, ...] = (),
                  out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (one row when no keys).
 
-    Null and NaN values are left out; an even count gives the mean of the two
-    middle values. Groups without any value are absent from a keyed result; the
-    global result is one row whose median is null when there is no value.
+    Null and NaN values are left out, as are rows with a null key; an even count gives the
+    mean of the two middle values. Groups without any value are absent from a keyed result;
+    the global result is one row whose median is null when there is no value.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     values = df.select(*keys, F.nanvl(v.cast("double"), double_null()).alias("_v")).where(F.col("_v").isNotNull())
-    if not keys:
-        return _global_median(values, out)
-
-    # The first bracket is the whole group, so one pass gives its bounds, counts and quantile grid.
-    b = values.groupBy(*keys).agg(
-        F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.lit(0).cast("bigint").alias("_below"), F.count("_v").alias("_in"),
-        F.approx_count_distinct("_v").alias("_distinct"),
-        F.percentile_approx("_v", _grid_points(), ACCURACY).alias("_q"),
-    ).withColumn("_k1", F.floor((F.col("_n") + 1) / 2)).withColumn("_k2", F.floor(F.col("_n") / 2) + 1).cache()
-    cached = [b]
-    finished = []
-    for _ in range(MAX_PASSES):
-        open_groups = b.where(_needs_narrowing(b))
-        if open_groups.isEmpty():
-            break
-        finished.append(b.where(~_needs_narrowing(b)))
-        nxt = _next_bounds(open_groups).select(
-            *keys, "_n", "_k1", "_k2", "_lo", "_hi",
-            F.col("_lo").alias("_plo"), F.col("_hi").alias("_phi"), F.col("_below").alias("_pbelow"))
-        stats = _bracket_stats(values.join(nxt.select(*keys, "_lo", "_hi"), keys), keys,
-                               F.col("_lo"), F.col("_hi")).drop("_n")
-        ok = (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_in") >= F.col("_k2"))
-        b = nxt.join(stats, keys).select(
-            *keys, "_n", "_k1", "_k2",
-            F.when(ok, F.col("_lo")).otherwise(F.col("_plo")).alias("_lo"),
-            F.when(ok, F.col("_hi")).otherwise(F.col("_phi")).alias("_hi"),
-            F.when(ok, F.col("_below")).otherwise(F.col("_pbelow")).alias("_below"),
-            "_in", F.when(ok, F.col("_distinct")).otherwise(F.lit(0)).alias("_distinct"), "_q").cache()
-        cached.append(b)
-    finished.append(b)
-    bounds = finished[0]
-    for part in finished[1:]:
-        bounds = bounds.unionByName(part)
-    bounds = materialize(bounds.select(*keys, "_lo", "_hi", "_below", "_k1", "_k2"), "median_bounds")
-    for c in cached:
-        c.unpersist()
-    return _pick_middle(values, keys, bounds).withColumnRenamed("median", out)
-
-
-def _global_median(values: DataFrame, out: str) -> DataFrame:
-    spark = values.sparkSession
-    lo = hi = None
-    below, k1, k2, verified = 0, None, None, None
-    for _ in range(MAX_PASSES):
-        lo_c = F.lit(lo).cast("double") if lo is not None else F.lit(float("-inf"))
-        hi_c = F.lit(hi).cast("double") if hi is not None else F.lit(float("inf"))
-        row = _bracket_stats(values, [], lo_c, hi_c).first()
-        n = row["_n"]
-        if n == 0:
-            return spark.range(1).select(double_null().alias(out))
-        if k1 is None:
-            k1, k2 = (n + 1) // 2, n // 2 + 1
-        if not (row["_below"] < k1 and row["_below"] + row["_in"] >= k2):
-            break
-        below = row["_below"]
-        verified = (lo, hi, below)
-        if row["_distinct"] <= MAX_DISTINCT_IN_BRACKET or (lo is not None and lo >= hi):
-            break
-        q, m = row["_q"], row["_in"]
-        i_lo = math.floor((k1 - below - 1) / m * GRID) - 1
-        i_hi = math.ceil((k2 - below) / m * GRID) + 1
-        new_lo = q[i_lo] if i_lo >= 0 else lo
-        new_hi = q[i_hi] if i_hi <= GRID else hi
-        if (new_lo, new_hi) == (lo, hi):
-            break
-        lo, hi = new_lo, new_hi
-    lo, hi, below = verified
-    inside = values
-    if lo is not None:
-        inside = inside.where(F.col("_v") >= F.lit(lo))
-    if hi is not None:
-        inside = inside.where(F.col("_v") <= F.lit(hi))
-    per_value = inside.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = per_value.withColumn("_cum", F.sum("_c").over(w))
-    j1, j2 = k1 - below, k2 - below
-    picked = ranked.agg(F.min(F.when(F.col("_cum") >= j1, F.col("_v"))).alias("_m1"),
-                        F.min(F.when(F.col("_cum") >= j2, F.col("_v"))).alias("_m2"))
-    return picked.select(((F.col("_m1") + F.col("_m2")) / 2).alias(out))
+    # Finding the range borders reads its input twice, so the counts are stored first.
+    counts = materialize(values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), "value_counts")
+    counts = counts.repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id())
+    counts = materialize(counts, "value_ranges")
+
+    group = Window.partitionBy(*keys)
+    up_to = F.sum("_in").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in")) \
+        .withColumn("_up_to", up_to).withColumn("_n", F.sum("_in").over(group)) \
+        .withColumn("_before", F.col("_up_to") - F.col("_in")) \
+        .withColumn("_k1", F.floor((F.col("_n") + 1) / 2)).withColumn("_k2", F.floor(F.col("_n") / 2) + 1)
+    middle = ranges.where((F.col("_before") < F.col("_k2")) & (F.col("_up_to") >= F.col("_k1"))) \
+        .select(*keys, "_range", "_before", "_k1", "_k2")
+
+    here = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.join(middle, [*keys, "_range"]).withColumn("_rank", F.col("_before") + F.sum("_c").over(here))
+    picked = placed.groupBy(*keys).agg(F.min(F.when(F.col("_rank") >= F.col("_k1"), F.col("_v"))).alias("_m1"),
+                                       F.min(F.when(F.col("_rank") >= F.col("_k2"), F.col("_v"))).alias("_m2"))
+    return picked.select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
 
 
 def approx_median(df: DataFrame, value: str | Column, accuracy: int = 10000) -> DataFrame:

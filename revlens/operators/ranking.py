@@ -38,7 +38,10 @@ def ranked(rows: DataFrame, order: list[Column], within: list[str] | tuple[str,
 
 def share_of_total(rows: DataFrame, value: str, within: list[str] | tuple[str, ...] = (),
                    out: str = "revenue_share_pct") -> DataFrame:
-    """Add ``value`` as a percentage of its ``within`` group's total (IEEE division)."""
+    """Add ``value`` as a percentage of its ``within`` group's total (IEEE division).
+
+    ``rows`` is read twice, so it should be a stored table.
+    """
     from revlens.functions.measures import ieee_divide
     within = list(within)
     if within:

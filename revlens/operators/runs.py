@@ -20,9 +20,9 @@ def attempt_facts(log: DataFrame) -> DataFrame:
     return log.groupBy("run_id", "attempt").agg(
         F.bool_or((F.col("stage") == "save") & ok).alias("saved"),
         F.bool_or(F.col("status") == "failed").alias("failed"),
-        F.array_distinct(F.collect_list(F.when(ok, F.col("stage")))).alias("ok_stages"),
-        F.array_distinct(F.collect_list(F.when(F.col("status") == "started", F.col("stage")))).alias("started_stages"),
-        F.array_distinct(F.collect_list(F.when(F.col("status") == "failed", F.col("stage")))).alias("failed_stages"),
+        F.collect_set(F.when(ok, F.col("stage"))).alias("ok_stages"),
+        F.collect_set(F.when(F.col("status") == "started", F.col("stage"))).alias("started_stages"),
+        F.collect_set(F.when(F.col("status") == "failed", F.col("stage"))).alias("failed_stages"),
         F.max("logged_at").alias("last_event_at"),
     )
 

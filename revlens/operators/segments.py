@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions.measures import revenue_measures
 from revlens.operators.ranking import ranked, share_of_total
 from revlens.operators.roles import RevenueRoles, revenue_view
+from revlens.sources.staging import materialize
 
 SEGMENT_MEASURES = ["total_revenue", "num_orders", "avg_order_value", "revenue_std", "revenue_share_pct"]
 
@@ -25,18 +26,21 @@ def _measures():
 
 def _share_and_rank(per: DataFrame, value_col: str, within: list[str]) -> DataFrame:
     """Share of the breakdown total and rank by revenue (ties by value), per ``within`` group."""
-    shared = share_of_total(per, "total_revenue", within)
-    return ranked(shared, [F.desc("total_revenue"), F.asc(value_col)], within)
+    # Ranking stores the breakdown, so the shares do not aggregate the source again.
+    return share_of_total(ranked(per, [F.desc("total_revenue"), F.asc(value_col)], within), "total_revenue", within)
 
 
-def segment_analysis(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
-    """Sum, count, mean, sample deviation, share and rank per value of ``segment``."""
+def _segment_totals(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     roles = roles.resolve(df)
     if segment not in df.columns:
         raise ValueError(f"Segment column '{segment}' not found in data.")
     view = revenue_view(df, roles, segment).where(F.col(segment).isNotNull())
-    per = view.groupBy(segment).agg(*_measures())
-    return _share_and_rank(per, segment, []).select("rank", segment, *SEGMENT_MEASURES)
+    return view.groupBy(segment).agg(*_measures())
+
+
+def segment_analysis(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
+    """Sum, count, mean, sample deviation, share and rank per value of ``segment``."""
+    return _share_and_rank(_segment_totals(df, segment, roles), segment, []).select("rank", segment, *SEGMENT_MEASURES)
 
 
 def breakdown_totals(df: DataFrame, segments: list[str], roles: RevenueRoles) -> DataFrame:
@@ -77,7 +81,8 @@ def multi_segment(df: DataFrame, segments: list[str], roles: RevenueRoles) -> Da
 
 def revenue_share(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     """Each value's revenue and its percentage of the breakdown's total."""
-    return segment_analysis(df, segment, roles).select(segment, "total_revenue", "revenue_share_pct")
+    totals = materialize(_segment_totals(df, segment, roles).select(segment, "total_revenue"), "segment_totals")
+    return share_of_total(totals, "total_revenue")
 
 
 def segment_order(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
@@ -91,5 +96,5 @@ def combination_breakdown(df: DataFrame, segments: list[str], roles: RevenueRole
     view = revenue_view(df, roles, *segments)
     for s in segments:
         view = view.where(F.col(s).isNotNull())
-    per = view.groupBy(*segments).agg(*_measures())
+    per = materialize(view.groupBy(*segments).agg(*_measures()), "segment_totals")
     return share_of_total(per, "total_revenue").select(*segments, *SEGMENT_MEASURES)

@@ -1,11 +1,10 @@
 """Monthly revenue, the gap-free monthly series, growth and running totals.
 
 Months are labelled by their last day, and the whole of that day belongs to
-the month. The gap-free series is a generated calendar (one row per month from
-the first to the last dated month) left-joined to the monthly aggregate, so
-growth always compares a month with the calendar month before it. The calendar
-and the aggregate hold one row per month (per segment), so the ordered windows
-over them stay small however large the table is.
+the month. The gap-free series has one row for every calendar month from the
+first to the last dated one, so growth always compares a month with the calendar
+month before it. It holds one row per month (per segment), so the ordered windows
+over it stay small however large the table is.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions.measures import double_null, ieee_divide, revenue_measures
 from revlens.operators.ranking import share_of_total
 from revlens.operators.roles import RevenueRoles, revenue_view
+from revlens.sources.staging import materialize
 
 TREND_COLUMNS = ["month", "total_revenue", "num_orders", "avg_revenue"]
 
@@ -39,16 +39,22 @@ def _empty_trend(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def gap_free(monthly: DataFrame, keys: list[str]) -> DataFrame:
-    """Fill the months between each key's first and last month with zero revenue."""
-    bounds = monthly.groupBy(*keys).agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    calendar = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    filled = calendar.join(monthly, [*keys, "_m"], "left")
+    """Fill the months between each key's first and last month with zero revenue.
+
+    Each month brings along the empty ones up to the next month with rows, so
+    ``monthly`` is read once.
+    """
+    following = F.lead("_m").over(Window.partitionBy(*keys).orderBy("_m"))
+    ahead = monthly.withColumn("_to", F.coalesce(F.add_months(following, -1), F.col("_m")))
+    filled = ahead.select(*keys, "total_revenue", "num_orders", "avg_revenue",
+                          F.posexplode(F.sequence("_m", "_to", F.expr("INTERVAL 1 MONTH"))).alias("_gap", "_month"))
+    own = F.col("_gap") == 0
     return filled.select(
         *keys,
-        F.last_day("_m").alias("month"),
-        F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.col("num_orders"), F.lit(0).cast("bigint")).alias("num_orders"),
-        F.col("avg_revenue"),
+        F.last_day("_month").alias("month"),
+        F.when(own, F.col("total_revenue")).otherwise(F.lit(0.0)).alias("total_revenue"),
+        F.when(own, F.col("num_orders")).otherwise(F.lit(0).cast("bigint")).alias("num_orders"),
+        F.when(own, F.col("avg_revenue")).alias("avg_revenue"),
     )
 
 
@@ -96,4 +102,4 @@ def segment_share_by_month(df: DataFrame, roles: RevenueRoles, segment: str) ->
     view = revenue_view(df, roles, segment).where(F.col("_m").isNotNull() & F.col(segment).isNotNull())
     per = view.groupBy(F.last_day("_m").alias("month"), segment).agg(
         F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"))
-    return share_of_total(per, "total_revenue", ["month"])
+    return share_of_total(materialize(per, "segment_months"), "total_revenue", ["month"])

@@ -46,10 +46,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage like a checkpoint, in a single job (an RDD checkpoint
     computes its input a second time to write it), and the stored table is
-    columnar, so later steps read only the columns they use.
+    columnar, so later steps read only the columns they use. The folder is new and
+    is deleted when the application ends.
     """
     spark = df.sparkSession
     target = scratch_folder(spark, purpose)
     with shuffle_files_dropped(spark):
         df.write.parquet(target)
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.parquet(target)

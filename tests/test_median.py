@@ -1,4 +1,4 @@
-"""The distributed exact median against a sorted-list median, including narrowing passes."""
+"""The distributed exact median against a sorted-list median, over one and over many value ranges."""
 
 from __future__ import annotations
 
@@ -15,10 +15,13 @@ def _exact(values):
     return statistics.median(vals) if vals else None
 
 
-@pytest.fixture()
-def narrow(monkeypatch):
-    """Make the bracket limit tiny so that every median needs several narrowing passes."""
-    monkeypatch.setattr(med, "MAX_DISTINCT_IN_BRACKET", 8)
+@pytest.fixture(params=["true", "false"])
+def ranges(spark, request):
+    """Small ranges joined into one, or kept apart so that the middle can fall between two."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.unset(setting)
 
 
 def _frame(spark, rows):
@@ -26,21 +29,21 @@ def _frame(spark, rows):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 1001])
-def test_global_median_matches_sorting(spark, narrow, n):
+def test_global_median_matches_sorting(spark, ranges, n):
     rnd = random.Random(n)
     vals = [round(rnd.uniform(-100, 1000), 2) for _ in range(n)]
     got = med.exact_median(_frame(spark, [("a", v) for v in vals]), "v").first()["median"]
     assert got == pytest.approx(_exact(vals))
 
 
-def test_hot_value_and_nan(spark, narrow):
+def test_hot_value_and_nan(spark, ranges):
     rnd = random.Random(7)
     vals = [42.0] * 700 + [rnd.uniform(0, 100) for _ in range(1300)] + [float("nan")] * 5 + [None] * 5
     got = med.exact_median(_frame(spark, [("a", v) for v in vals]), "v").first()["median"]
     assert got == pytest.approx(_exact(vals))
 
 
-def test_keyed_medians(spark, narrow):
+def test_keyed_medians(spark, ranges):
     rnd = random.Random(3)
     rows = []
     for g, n in [("big", 3000), ("small", 4), ("one", 1), ("even", 6)]:
