@@ -46,6 +46,8 @@ class Uploads:
     @cached_property
     def csv_lines(self) -> DataFrame:
         lines = read_table(self.spark, self.folder, "csv_lines")
+        if self._files is not None:  # a part of all uploads: their range of ids lets the scan skip the others' lines
+            lines = lines.where(F.col("file_id").between(*self.csv_files.agg(F.min("file_id"), F.max("file_id")).first()))
         return lines.join(self.csv_files.select("file_id"), "file_id", "left_semi")
 
     @cached_property
@@ -216,14 +218,13 @@ def workbook_missing_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every workbook data row as one typed revenue row, bound by header name."""
-    rows = scan_workbooks(spark, folder)
-    role = F.lit(None).cast("string")
-    for r, options in reversed(list(csv_tables.ROLE_NAMES.items())):
-        role = F.when(F.col("column_name").isin(*options), F.lit(r)).otherwise(role)
-    bound = rows.withColumn("_role", role).where(F.col("_role").isNotNull())
-    wide = bound.groupBy("file_id", "row_no").pivot("_role", list(csv_tables.ROLE_NAMES)) \
-        .agg(F.first("value", ignorenulls=True))
+    """Every workbook data row as one typed revenue row, bound by header name as CSV uploads are."""
+    u = Uploads(spark, folder)
+    names = workbooks.sheet_columns(u.cells, u.workbook_files)
+    roles = csv_tables.role_positions(names).unpivot("file_id", list(csv_tables.ROLE_NAMES), "_role", "position") \
+        .join(names, ["file_id", "position"]).select("file_id", "column_name", "_role")
+    bound = workbooks.sheet_rows(u.cells, u.workbook_files).join(roles, ["file_id", "column_name"], "left")
+    wide = bound.groupBy("file_id", "row_no").pivot("_role", list(csv_tables.ROLE_NAMES)).agg(F.first("value"))
     return wide.select(
         "file_id", F.col("row_no").alias("record_no"),
         csv_tables.null_token(F.col("order_ref")).alias("order_ref"),

@@ -85,7 +85,7 @@ def scan_long(data: DataFrame) -> DataFrame:
                            F.get(F.col("fields"), F.col("position")).alias("value"))
 
 
-def infer_types(long: DataFrame, names: DataFrame) -> DataFrame:
+def infer_types(long: DataFrame, names: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Per file and column: the inferred type and the number of null values.
 
     ``bigint`` when no value is null and all are integers; ``double`` when every
@@ -93,7 +93,7 @@ def infer_types(long: DataFrame, names: DataFrame) -> DataFrame:
     null and all are true/false words; otherwise ``string``. Partial aggregation
     keeps this one small row per task and column however long a file is.
     """
-    v = null_token(F.col("value"))
+    v = null_token(F.col("value"), null_tokens)
     stats = long.groupBy("file_id", "position").agg(
         F.count(F.when(v.isNull(), 1)).alias("null_count"),
         F.count(v).alias("_filled"),

@@ -30,18 +30,24 @@ from pyspark.sql import functions as F
 
 BLOCK_LINES = 1 << 16
 
-# One CSV field after its leading comma (the record is matched with a comma put
+# One CSV field after its leading separator (the record is matched with one put
 # in front): a quoted part with doubled quotes inside (one still open at the end of
-# the file runs to the end) and any text up to the next comma, or text that does not
+# the file runs to the end) and any text up to the next one, or text that does not
 # start with a quote, in which quotes are ordinary characters. Every match consumes
-# its comma, so empty fields at the start, middle and end of a record all count.
+# its separator, so empty fields at the start, middle and end of a record all count.
 QUOTED = r'(?:[^"]++|"")*+'
-FIELD_PATTERN = rf',("{QUOTED}(?:"[^,]*+|\z)|(?!")[^,]*+)'
-WHOLE_FIELDS = rf'(?:,(?:"{QUOTED}"[^,]*+|(?!")[^,]*+))*+\z'
+FIELD = r'{sep}("{quoted}(?:"[^{sep}]*+|\z)|(?!")[^{sep}]*+)'
+WHOLE_FIELDS = r'(?:{sep}(?:"{quoted}"[^{sep}]*+|(?!")[^{sep}]*+))*+\z'
+REST_OF_QUOTED = r'{quoted}"[^{sep}]*+'
 
 BYTE_ORDER_MARK = "\ufeff"
 
 
+def _pattern(template: str, sep: str) -> str:
+    """A pattern above for fields parted by the character ``sep``."""
+    return template.replace("{quoted}", QUOTED).replace("{sep}", rf"\x{{{ord(sep):x}}}")
+
+
 def _with_states(rows: DataFrame, upto_prev, upto_here) -> DataFrame:
     """The state before each row if the first one starts outside (``_state0``) or inside quotes (``_state1``).
 
@@ -56,7 +62,7 @@ def _with_states(rows: DataFrame, upto_prev, upto_here) -> DataFrame:
         .drop("_settles", "_swaps", "_settled")
 
 
-def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES, sep: str = ",") -> DataFrame:
     """Per line: whether it starts a record, its record's first line and record index.
 
     Output columns: ``file_id``, ``line_no``, ``line`` (byte-order mark removed
@@ -75,8 +81,8 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     quoted = F.col("line").contains('"')
     base = base.select(
         "*",
-        (quoted & ~F.concat(F.lit(","), "line").rlike("^" + WHOLE_FIELDS)).cast("int").alias("_from0"),
-        (~quoted | ~F.col("line").rlike(f'^{QUOTED}"[^,]*+' + WHOLE_FIELDS)).cast("int").alias("_from1"),
+        (quoted & ~F.concat(F.lit(sep), "line").rlike(_pattern("^" + WHOLE_FIELDS, sep))).cast("int").alias("_from0"),
+        (~quoted | ~F.col("line").rlike(_pattern("^" + REST_OF_QUOTED + WHOLE_FIELDS, sep))).cast("int").alias("_from1"),
     ).withColumn("_swap", ((F.col("_from0") == 1) & (F.col("_from1") == 0)).cast("int"))
 
     w = Window.partitionBy("file_id", "_blk").orderBy("line_no")
@@ -153,9 +159,9 @@ def records(states: DataFrame) -> DataFrame:
     return single.unionByName(multi)
 
 
-def split_fields(text: Column) -> Column:
+def split_fields(text: Column, sep: str = ",") -> Column:
     """The record's fields, unquoted: outer quotes removed and doubled quotes made single."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(_pattern(FIELD, sep)), 1)
 
     def unquote(f: Column) -> Column:
         parts = rf'(?s)^"({QUOTED})(?:"(.*))?\z'
@@ -171,10 +177,10 @@ def header_records(lines: DataFrame) -> DataFrame:
     return first.select("file_id", F.lit(0).alias("record_index"), F.lit(False).alias("blank"), split_fields(text).alias("fields"))
 
 
-def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES, sep: str = ",") -> DataFrame:
     """Records (and blank-line markers) with their field arrays."""
-    recs = records(line_states(lines, block_lines))
-    return recs.withColumn("fields", F.when(~F.col("blank"), split_fields(F.col("text"))))
+    recs = records(line_states(lines, block_lines, sep))
+    return recs.withColumn("fields", F.when(~F.col("blank"), split_fields(F.col("text"), sep)))
 
 
 def file_structure(recs: DataFrame, files: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ cells and read like ``workbook_cells``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +27,16 @@ from revlens.functions.text import DATE_KEYWORDS, parse_revenue_date
 from revlens.sources import csv_tables, csv_text, workbooks
 from revlens.sources.dispatch import READERS, SUPPORTED_TEXT
 
-SPARK_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
+
+@dataclass(frozen=True)
+class ReadOptions:
+    """How a file is read: its field separator (one character) and encoding, the texts that stand
+    for a missing value, and Spark types by cleaned column name for columns not to be inferred."""
+
+    sep: str = ","
+    encoding: str = "UTF-8"
+    null_tokens: tuple[str, ...] = csv_tables.NULL_TOKENS
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
 
 def _file_bytes(spark: SparkSession, path: str) -> DataFrame:
@@ -37,20 +48,21 @@ def _file_bytes(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def csv_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV file(s) at ``path`` as ``file_id``, ``line_no``, ``line`` rows (UTF-8)."""
+def csv_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The CSV file(s) at ``path`` as ``file_id``, ``line_no``, ``line`` rows."""
     raw = _file_bytes(spark, path)
     ids = raw.select(F.xxhash64("path").alias("file_id"),
-                     F.posexplode(F.split(F.decode("content", "UTF-8"), "\n", -1)).alias("pos", "line"))
+                     F.posexplode(F.split(F.decode("content", encoding), "\n", -1)).alias("pos", "line"))
     return ids.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[str]) -> DataFrame:
+def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[str], options: ReadOptions) -> DataFrame:
     """Pivot ``(key, column_name, value)`` cells into one typed column per name.
 
     The header list and inferred types are small and read on the Spark driver to fix
     the output schema; values stay distributed. Date-like text columns are
-    parsed when at least one value parses; numbers and booleans are cast.
+    parsed when at least one value parses; numbers and booleans are cast. A value that
+    does not fit a type given in ``options`` is null.
     """
     header = [r.column_name for r in names.orderBy("position").select("column_name").collect()]
     kinds = {r.column_name: r.inferred_type for r in types.select("column_name", "inferred_type").collect()}
@@ -58,16 +70,19 @@ def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[st
     wide = cells.groupBy(*key).pivot("column_name", header).agg(F.first("value"))
 
     def typed(name: str) -> Column:
-        v = csv_tables.null_token(F.col(f"`{name}`"))
+        v = csv_tables.null_token(F.col(f"`{name}`"), options.null_tokens)
+        if name in options.column_types:
+            return v.try_cast(options.column_types[name])
         kind = kinds.get(name, "string")
         if kind == "boolean":
             return F.lower(v) == "true"
         if kind != "string":
-            return v.try_cast(SPARK_TYPES[kind])
+            return v.try_cast(kind)
         return v
 
     out = wide.select(*key, *[typed(n).alias(n) for n in header])
-    date_cols = [n for n in header if kinds.get(n, "string") == "string" and any(k in n for k in DATE_KEYWORDS)]
+    date_cols = [n for n in header if kinds.get(n, "string") == "string" and any(k in n for k in DATE_KEYWORDS)
+                 and n not in options.column_types]
     if date_cols:
         parsed_any = out.agg(*[F.count(parse_revenue_date(F.col(f"`{n}`"))).alias(n) for n in date_cols]).first()
         for n in date_cols:
@@ -76,9 +91,9 @@ def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[st
     return out
 
 
-def load_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, options: ReadOptions = ReadOptions()) -> DataFrame:
     """A CSV file as a typed table with cleaned column names, records in file order."""
-    recs = csv_text.parsed_records(csv_file_lines(spark, path))
+    recs = csv_text.parsed_records(csv_file_lines(spark, path, options.encoding), sep=options.sep)
     files = recs.select("file_id").distinct()
     structure = csv_text.file_structure(recs, files)
     rejected = structure.where(F.col("status") == "rejected").select("file_id", "long_records").collect()
@@ -86,12 +101,13 @@ def load_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path}: {rejected[0]['long_records']} record(s) have more fields than the header")
     names = csv_tables.header_names(recs)
     long = csv_tables.scan_long(csv_tables.data_records(recs, structure))
-    types = csv_tables.infer_types(long, names)
-    wide = typed_wide(long, names, types, ["file_id", "record_no"])
+    types = csv_tables.infer_types(long, names, options.null_tokens)
+    wide = typed_wide(long, names, types, ["file_id", "record_no"], options)
     return wide.orderBy("file_id", "record_no").drop("file_id", "record_no")
 
 
-def load_workbook(spark: SparkSession, path: str, sheet_name: str | None = None) -> DataFrame:
+def load_workbook(spark: SparkSession, path: str, sheet_name: str | None = None,
+                  options: ReadOptions = ReadOptions()) -> DataFrame:
     """The requested sheet (or the first) of ``.xlsx`` workbook(s) as a typed table."""
     from revlens.sources.xlsx import workbook_cells
     raw = _file_bytes(spark, path)
@@ -108,14 +124,17 @@ def load_workbook(spark: SparkSession, path: str, sheet_name: str | None = None)
     names = workbooks.sheet_columns(cells, files)
     long = rows.join(names, ["file_id", "column_name"]).select(
         "file_id", F.col("row_no").alias("record_no"), "position", "value")
-    types = csv_tables.infer_types(long, names.withColumn("raw_header", F.col("column_name")))
-    wide = typed_wide(long, names, types, ["file_id", "record_no"])
+    types = csv_tables.infer_types(long, names.withColumn("raw_header", F.col("column_name")), options.null_tokens)
+    wide = typed_wide(long, names, types, ["file_id", "record_no"], options)
     return wide.orderBy("file_id", "record_no").drop("file_id", "record_no")
 
 
-def load_table(spark: SparkSession, path: str, sheet_name: str | None = None) -> DataFrame:
+def load_table(spark: SparkSession, path: str, sheet_name: str | None = None,
+               options: ReadOptions = ReadOptions()) -> DataFrame:
     """Load a revenue export by extension: ``.csv`` text or an ``.xlsx`` / ``.xls`` workbook.
 
+    Workbooks use the null tokens and column types of ``options``, CSV files all of it.
+
     Raises ``FileNotFoundError`` when nothing exists at ``path`` (checked first)
     and ``ValueError`` for any other extension.
     """
@@ -125,8 +144,8 @@ def load_table(spark: SparkSession, path: str, sheet_name: str | None = None) ->
     if reader is None:
         raise ValueError(f"Unsupported file format: {ext}. Supported: {SUPPORTED_TEXT}")
     if reader == "csv":
-        return load_csv(spark, path)
+        return load_csv(spark, path, options)
     if ext == ".xls":
         raise ValueError("Legacy binary .xls workbooks cannot be decoded; save them as .xlsx")
-    return load_workbook(spark, path, sheet_name)
+    return load_workbook(spark, path, sheet_name, options)
 

@@ -73,3 +73,26 @@ def test_sheet_rows_match_python_layout(spark, data_dir, scale):
     got = {(r.file_id, r.row_no, r.column_name): r.value for r in ingest.scan_workbooks(spark, folder).collect()}
     want = _expected(folder)
     assert want and got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_typed_rows_keep_every_row_and_its_values(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    cells = _expected(folder)
+    columns = collections.defaultdict(list)
+    for f, _, name in cells:
+        if name not in columns[f]:
+            columns[f].append(name)
+
+    def pick(f, *words):
+        """The first column with the most telling name, as in CSV uploads."""
+        found = [(i, j, n) for i, w in enumerate(words) for j, n in enumerate(columns[f]) if n == w or n.endswith(f"_{w}")]
+        return min(found)[2] if found else None
+
+    missing = {"", "#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null", "-NaN", "-nan", None}
+    want = {}
+    for f, row, _ in cells:
+        product, region = (cells.get((f, row, pick(f, *words))) for words in (("product", "product_name", "item"), ("region", "zone")))
+        want[f, row] = tuple(None if v in missing else v for v in (product, region))
+    got = {(r.file_id, r.record_no): (r.product, r.region) for r in ingest.workbook_typed_rows(spark, folder).collect()}
+    assert want and got == want
