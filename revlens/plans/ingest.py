@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_name
 from revlens.sources import csv_tables, csv_text, dispatch, workbooks
+from revlens.sources.files import ReadOptions
 from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
 
+#: The columns that most revenue exports share, with few null tokens so that ``NA`` stays text.
+DECLARED = ReadOptions(null_tokens=("", "null"), thousands=",",
+                       column_types={"region": "string", "channel": "string", "quantity": "bigint", "revenue": "double"})
 
 
 class Uploads:
     """The uploads of one table folder and the CSV steps derived from them."""
 
     def __init__(self, spark: SparkSession, folder: str, block_lines: int = csv_text.BLOCK_LINES,
-                 files: DataFrame | None = None):
+                 files: DataFrame | None = None, sep: str = ","):
         self.spark = spark
         self.folder = folder
         self.block_lines = block_lines
         self._files = files
+        self.sep = sep
 
     @cached_property
     def files(self) -> DataFrame:
@@ -63,7 +68,7 @@ class Uploads:
         lines run once per load, and a lost executor recomputes from it rather
         than from the raw lines.
         """
-        return materialize(csv_text.parsed_records(self.csv_lines, self.block_lines), "csv_records")
+        return materialize(csv_text.parsed_records(self.csv_lines, self.block_lines, self.sep), "csv_records")
 
     @cached_property
     def structure(self) -> DataFrame:
@@ -146,9 +151,18 @@ def tenant_of(path) -> F.Column:
     return F.regexp_extract(path, r"^/landing/([^/]+)/", 1)
 
 
-def multi_file_csv_union(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tenant and column name: how many of the tenant's loadable CSV files have it."""
+def multi_file_csv_union(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all uploads as one table matched by column name; report which columns a tenant's files share.
+
+    The table goes to ``<output>/values``, the files refused for ambiguous headers to
+    ``<output>/refused``. The report has one row for each tenant and column name and counts the
+    refused files too. ``output`` must not hold these yet; by default it is a new shared folder.
+    """
+    target = output or scratch_folder(spark, "csv_union")
     u = Uploads(spark, folder)
+    values, refused = union_by_name(u)
+    values.write.parquet(f"{target}/values")
+    refused.write.parquet(f"{target}/refused")
     tenants = u.csv_files.select("file_id", tenant_of(F.col("path")).alias("tenant"))
     ok = u.structure.where(F.col("status") == "ok").select("file_id")
     files = tenants.join(ok, "file_id", "left_semi")
@@ -160,21 +174,29 @@ def multi_file_csv_union(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("files_with_column") == F.col("files")).alias("consistent"))
 
 
-def union_by_name(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def union_by_name(u: Uploads) -> tuple[DataFrame, DataFrame]:
     """All loadable CSV records of every file as (file, record, column name, value).
 
     Values are matched by cleaned column name, never by position. Files whose
     headers are blank or repeat after cleaning cannot be matched by name and
     are refused; they come back in the second table with the reason.
     """
-    u = Uploads(spark, folder)
-    bad = u.loaded_names.where(F.col("column_name").startswith("unnamed_")
-                               | (clean_name(F.coalesce(F.col("raw_header"), F.lit(""))) != F.col("column_name")))
+    bad = u.loaded_names.where(clean_name(F.coalesce(F.col("raw_header"), F.lit(""))) != F.col("column_name"))
     refused = bad.groupBy("file_id").agg(F.lit("blank or repeated header after cleaning").alias("reason"))
     values = u.long.join(u.loaded_names, ["file_id", "position"]).join(refused, "file_id", "left_anti")
     return values.select("file_id", "record_no", "column_name", "value"), refused
 
 
+def csv_load_with_schema(spark: SparkSession, folder: str, options: ReadOptions = DECLARED) -> DataFrame:
+    """Every CSV record under the caller's schema, separators and null tokens; misfits are null and counted.
+
+    Stored lines are text already, so the encoding in ``options`` matters only to files
+    (:func:`revlens.sources.files.load_table`).
+    """
+    u = Uploads(spark, folder, sep=options.sep)
+    return csv_tables.declared_columns(u.data, u.loaded_names, options.column_types, options.null_tokens, options.thousands)
+
+
 def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every loadable CSV record as one typed revenue row, bound by header name."""
     u = Uploads(spark, folder)
@@ -184,8 +206,8 @@ def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
 def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load every CSV upload into one typed revenue table written as Parquet.
 
-    The table is partitioned by upload and written under ``output`` (by default
-    a new folder below the cluster's shared checkpoint folder); the result is
+    The table is partitioned by upload and written to ``output``, which must not exist yet (by
+    default a new folder below the cluster's shared checkpoint folder); the result is
     read back from storage, so later reports do not redo the parsing. Uploads
     that fail the structure check are quarantined apart from it: their raw
     lines and the reason go to ``<output>_quarantine``.
@@ -193,9 +215,9 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
     target = (output or scratch_folder(spark, "csv_revenue")).rstrip("/")
     u = Uploads(spark, folder)
     rows = csv_tables.revenue_table(u.data, u.loaded_names)
-    rows.write.mode("overwrite").partitionBy("file_id").parquet(target)
+    rows.write.partitionBy("file_id").parquet(target)
     rejected = rejected_files(u.structure)
-    u.csv_lines.join(rejected, "file_id").write.mode("overwrite").parquet(f"{target}_quarantine")
+    u.csv_lines.join(rejected, "file_id").write.parquet(f"{target}_quarantine")
     return spark.read.schema(rows.schema).parquet(target)
 
 
@@ -238,10 +260,10 @@ def workbook_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Decode every workbook's requested sheet into the typed revenue table, written as Parquet."""
+    """Decode every workbook's requested sheet into the typed revenue table, written as Parquet to the new folder ``output``."""
     target = output or scratch_folder(spark, "workbook_revenue")
     rows = workbook_typed_rows(spark, folder)
-    rows.write.mode("overwrite").partitionBy("file_id").parquet(target)
+    rows.write.partitionBy("file_id").parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
 
 

@@ -13,6 +13,8 @@ The pieces, in the order a load applies them:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def infer_types(long: DataFrame, names: DataFrame, null_tokens: tuple[str, ...]
 
     ``bigint`` when no value is null and all are integers; ``double`` when every
     non-null value is a decimal number or all are null; ``boolean`` when none is
-    null and all are true/false words; otherwise ``string``. Partial aggregation
+    null and all are true/false words; otherwise ``string``, also without any record. Partial aggregation
     keeps this one small row per task and column however long a file is.
     """
     v = null_token(F.col("value"), null_tokens)
@@ -109,7 +111,7 @@ def infer_types(long: DataFrame, names: DataFrame, null_tokens: tuple[str, ...]
     )
     typed = names.join(stats, ["file_id", "position"], "left").select(
         "file_id", "position", "column_name",
-        F.when(F.col("_filled").isNull(), F.lit("bigint")).otherwise(kind).alias("inferred_type"),
+        F.when(F.col("_filled").isNull(), F.lit("string")).otherwise(kind).alias("inferred_type"),
         F.coalesce(F.col("null_count"), F.lit(0).cast("bigint")).alias("null_count"))
     return typed
 
@@ -151,6 +153,45 @@ def money_value(text: Column) -> Column:
     return F.when(plain.rlike(DECIMAL_TEXT), plain.try_cast("double"))
 
 
+def number_text(text: Column, thousands: str | None) -> Column:
+    """``text`` without its thousands separators, or unchanged if they do not part whole groups of three digits."""
+    if not thousands:
+        return text
+    mark = rf"\x{{{ord(thousands):x}}}"
+    grouped = rf"^[+-]?[0-9]{{1,3}}({mark}[0-9]{{3}})+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+    return F.when(text.rlike(grouped), F.replace(text, F.lit(thousands), F.lit(""))).otherwise(text)
+
+
+def declared_columns(data: DataFrame, names: DataFrame, types: Mapping[str, str],
+                     null_tokens: tuple[str, ...] = NULL_TOKENS, thousands: str | None = None) -> DataFrame:
+    """Every data record under a given schema, with ``bad_values``: how many of its values do not fit.
+
+    ``types`` gives a Spark type by cleaned column name. A column that the file lacks, a missing
+    field and an exact null token are null; so is a value that does not fit, and no record is dropped.
+    """
+    places = names.groupBy("file_id").agg(*[F.min(F.when(F.col("column_name") == name, F.col("position"))).alias(f"_at_{i}")
+                                            for i, name in enumerate(types)])
+    texts = data.join(places, "file_id", "left").select(
+        "file_id", F.col("record_index").cast("bigint").alias("record_no"),
+        *[null_token(F.get("fields", f"_at_{i}"), null_tokens).alias(f"_text_{i}") for i in range(len(types))])
+    columns, bad = [], F.lit(0)
+    for i, (name, kind) in enumerate(types.items()):
+        text = F.col(f"_text_{i}")
+        if kind == "string":
+            columns.append(text.alias(name))
+            continue
+        number = number_text(text, thousands)
+        if kind in ("tinyint", "smallint", "int", "bigint"):
+            value = F.when(number.rlike(INTEGER_TEXT), number.try_cast(kind))
+        elif kind in ("float", "double") or kind.startswith("decimal"):
+            value = F.when(number.rlike(DECIMAL_TEXT), number.try_cast(kind))
+        else:
+            value = text.try_cast(kind)
+        columns.append(value.alias(name))
+        bad = bad + (text.isNotNull() & value.isNull()).cast("int")
+    return texts.select("file_id", "record_no", *columns, bad.alias("bad_values"))
+
+
 def revenue_table(data: DataFrame, names: DataFrame, roles: dict[str, tuple[str, ...]] = ROLE_NAMES) -> DataFrame:
     """All CSV data records as one typed revenue table.
 

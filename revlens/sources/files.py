@@ -31,12 +31,14 @@ from revlens.sources.dispatch import READERS, SUPPORTED_TEXT
 @dataclass(frozen=True)
 class ReadOptions:
     """How a file is read: its field separator (one character) and encoding, the texts that stand
-    for a missing value, and Spark types by cleaned column name for columns not to be inferred."""
+    for a missing value, Spark types by cleaned column name for columns not to be inferred, and the
+    character (if any) that parts thousands in numbers of these columns."""
 
     sep: str = ","
     encoding: str = "UTF-8"
     null_tokens: tuple[str, ...] = csv_tables.NULL_TOKENS
     column_types: Mapping[str, str] = field(default_factory=dict)
+    thousands: str | None = None
 
 
 def _file_bytes(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +74,7 @@ def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[st
     def typed(name: str) -> Column:
         v = csv_tables.null_token(F.col(f"`{name}`"), options.null_tokens)
         if name in options.column_types:
-            return v.try_cast(options.column_types[name])
+            return csv_tables.number_text(v, options.thousands).try_cast(options.column_types[name])
         kind = kinds.get(name, "string")
         if kind == "boolean":
             return F.lower(v) == "true"

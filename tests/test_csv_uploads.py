@@ -51,6 +51,8 @@ def _names(header):
 
 
 def _type(values):
+    if not values:
+        return "string", 0
     filled = [v for v in values if v is not None and v not in TOKENS]
     nulls = len(values) - len(filled)
     if nulls == 0 and all(re.fullmatch(r"[+-]?[0-9]+", v) for v in filled):

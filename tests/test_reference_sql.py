@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from revlens.compare import diff
-from revlens.plans import ingest, reference_sql, reference_sql_names, reports, runs, revenue, streams
+from revlens.plans import history, ingest, reference_sql, reference_sql_names, reports, runs, revenue, streams
 
 TABLES = ["transactions", "source_files", "csv_lines", "workbook_cells", "analysis_runs", "run_log"]
-MODULES = [revenue, ingest, runs, reports, streams]
+MODULES = [revenue, history, ingest, runs, reports, streams]
 
 
 def _plan(name):
