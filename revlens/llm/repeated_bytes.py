@@ -9,8 +9,9 @@ refinement, cut down so that only shared text is ever sorted:
    windows mostly do too, so a text becomes one short run of windows for about
    17 bytes. A run is known by its bucket and the hash of its whole string.
 2. *Settling equal runs.* A run that also occurs in a smaller document is
-   covered whole. Each batch settles its own repeats and asks about a run once,
-   so a passage in a third of all documents sends one record for each batch.
+   covered whole. Each batch settles its own repeats and asks about a run only
+   for the smallest document that holds it, at every place where it stands there,
+   so a passage in a third of all documents sends one document's records for each batch.
 3. *Refining shared buckets.* Buckets that hold different runs of several
    documents fetch those strings. All offsets are bucketed by 8 bytes, then
    refined by the bucket identifiers of later offsets: 16, 32 and so on up to
@@ -32,7 +33,7 @@ from revlens.llm.beside import block_count, partitions, texts_beside_notes
 from revlens.sources.staging import materialize
 
 GRAM = 20
-#: A bucket with more different runs than this is dealt out window by window.
+#: A bucket with more places of runs than this is dealt out window by window.
 WIDE_BUCKET = 50_000
 #: Strings of one partition are refined in so many rounds, each over its own buckets.
 ROUNDS = 16
@@ -78,17 +79,26 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
             "at": start - offsets[doc[start]], "size": size.astype(np.int32)}
 
 
-def later_of_equal(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows have an equal key in a smaller document, and one row of the smallest document for each key."""
+def later_of_equal(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which rows have an equal key in a smaller document; the others are all rows of each key's smallest document."""
     if not len(key):
-        return np.zeros(0, bool), np.zeros(0, np.int64)
+        return np.zeros(0, bool)
     order = np.lexsort((doc, key))
     k, d = key[order], doc[order]
     first = np.r_[True, k[1:] != k[:-1]]
     smallest = d[first][np.cumsum(first) - 1]
     later = np.zeros(len(key), bool)
     later[order] = d > smallest
-    return later, order[first]
+    return later
+
+
+def _distinct_places(runs: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each place of a run once; fully repeated rows name the same places."""
+    order = np.lexsort((runs["at"], runs["doc"], runs["run"]))
+    runs = {k: v[order] for k, v in runs.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([runs[k][1:] != runs[k][:-1] for k in ("run", "doc", "at")], axis=0)
+    return {k: v[new] for k, v in runs.items()}
 
 
 def refined_matches(data: np.ndarray, offsets: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +135,7 @@ def refined_matches(data: np.ndarray, offsets: np.ndarray, doc: np.ndarray, leng
         shared = assign(keys)
         depth = deeper
     start = live
-    covered, _ = later_of_equal(bucket[start], doc[owner[start]])
-    return start, covered
+    return start, later_of_equal(bucket[start], doc[owner[start]])
 
 
 def _joined(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -136,7 +145,7 @@ def _joined(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _find_runs(length: int, parts: int, blocks: int):
-    """Texts to runs: repeats within the batch are settled here, every other run is asked about once."""
+    """Texts to runs: repeats within the batch are settled here, all other places are asked about."""
     schema = _arrow("part", *_RUNS, *(f"span_{n}" for n in _SPANS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +160,10 @@ def _find_runs(length: int, parts: int, blocks: int):
             if not found:
                 continue
             runs = {k: np.concatenate([x[k] for x in found]).astype(t) for k, t in _RUNS.items()}
-            later, first = later_of_equal(runs["run"], runs["doc"])
+            later = later_of_equal(runs["run"], runs["doc"])
             spans = {f"span_{k}": runs[k][later] for k in _SPANS}
             rows = list(deal(np.mod(spans["span_doc"], blocks) % parts, spans))
-            rows += deal((runs["bucket"][first] % U(parts)).astype(np.int64), {k: v[first] for k, v in runs.items()})
+            rows += deal((runs["bucket"][~later] % U(parts)).astype(np.int64), {k: v[~later] for k, v in runs.items()})
             yield from _rows(rows, schema)
 
     return run
@@ -172,11 +181,11 @@ def _settle_runs(blocks: int):
         spans = gather(iter(settled), {f"span_{n}": t for n, t in _SPANS.items()})
         spans = {n: spans[f"span_{n}"] for n in _SPANS}
         yield from _rows([{"block": x.pop("part")} | x for x in deal(np.mod(spans["doc"], blocks), spans)], schema)
-        runs = gather(iter(asked), _RUNS)
-        later, first = later_of_equal(runs["run"], runs["doc"])
+        runs = _distinct_places(gather(iter(asked), _RUNS))
+        later = later_of_equal(runs["run"], runs["doc"])
         spans = {n: runs[n][later] for n in _SPANS}
         yield from _rows([{"block": x.pop("part")} | x for x in deal(np.mod(spans["doc"], blocks), spans)], schema)
-        runs = {k: v[first] for k, v in runs.items()}
+        runs = {k: v[~later] for k, v in runs.items()}
         _, ids, counts = np.unique(runs["bucket"], return_inverse=True, return_counts=True)
         low, high = np.full(len(counts), np.iinfo(np.int64).max), np.full(len(counts), np.iinfo(np.int64).min)
         np.minimum.at(low, ids, runs["doc"])

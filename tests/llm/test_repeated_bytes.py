@@ -57,6 +57,19 @@ def test_matches_a_search_of_every_window(spark, monkeypatch, wide):
     assert sorted(got, key=repr) == expected(rows, 50)
 
 
+def test_passages_that_stand_twice_in_a_later_text(spark):
+    """Both copies go, also where only the middle of the repeated block is shared."""
+    r = random.Random(3)
+    made_up = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
+    whole, middle = made_up(400), made_up(400)
+    block = made_up(60) + middle + made_up(60)
+    earlier = [(1, made_up(90) + whole + made_up(90) + middle + made_up(90))]
+    later = [(2, made_up(70).join([whole, whole, block, block, ""]))]
+    tables = [spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1) for rows in (earlier, later)]
+    got = [(*x[:4], bytes(x[4])) for x in remove_repeated_bytes(tables[0].union(tables[1])).collect()]
+    assert sorted(got, key=repr) == expected(earlier + later, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
