@@ -4,11 +4,12 @@ The lines that hold a word form a sequence of line identifiers for each text.
 Prefix doubling ranks its suffixes: the rank by 2n lines is made from the ranks
 by n lines at a line and n lines on. Ranks only have to tell different runs
 apart, so they are hashes of content, and every task computes the same ranks
-without an exchange. Each suffix is then ranked by its shortest prefix of
-``min_words`` words, sorted into the part of the suffix array that its rank
-belongs to, and compared with its neighbours: an interval of equal ranks is a
-run of lines that occurs at each of its positions. All but the first are
-deleted; overlapping runs join, so maximal runs go as a whole.
+without an exchange. The shortest runs of ``min_words`` words that start or end
+at each line are then ranked, sorted into the part of the suffix array that
+their rank belongs to, and compared with their neighbours: an interval of equal
+ranks is a run of lines that occurs at each of its positions. All but the first
+are deleted. Overlapping runs join, and any longer repeated run is covered by the
+short ones that start in it and the one that ends with it, so maximal runs go as a whole.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from revlens.llm.arrays import RollingHash, U, deal, gather, mix, pieces, slices, text_bytes, words
 from revlens.llm.beside import block_count, partitions, texts_beside_notes
 
-_SUFFIXES = {"rank": "u8", "doc": "i8", "line": "i4", "lines": "i4"}
+_RUNS = {"rank": "u8", "doc": "i8", "line": "i4", "lines": "i4"}
 _COPIES = {"doc": "i8", "line": "i4", "lines": "i4", "rank": "u8"}
 
 
@@ -37,11 +38,11 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start, end, np.searchsorted(offsets, start, "right") - 1, count
 
 
-def ranked_suffixes(data: np.ndarray, offsets: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
-    """For each line with a word: the rank of the shortest run from here with ``min_words`` words.
+def ranked_runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
+    """For each line with a word: the ranks of the shortest runs with ``min_words`` words that start and end here.
 
-    ``line`` is the place among the text's lines with words, ``lines`` the run's length in such lines.
-    Suffixes with fewer words are left out.
+    ``line`` is the run's first place among the text's lines with words, ``lines`` its length in such
+    lines. Each run comes once; where the text has too few words on that side, there is none.
     """
     start, end, doc, count = _lines(data, offsets)
     keep = count > 0
@@ -53,22 +54,25 @@ def ranked_suffixes(data: np.ndarray, offsets: np.ndarray, min_words: int) -> di
     lines = np.searchsorted(total, total[:-1] + min_words) - np.arange(n)
     last = np.arange(n) + lines - 1
     whole = (last < n) & (doc[np.minimum(last, n - 1)] == doc) if n else np.zeros(0, bool)
-    rank, out, span = RollingHash(data).of(start, end), np.zeros(n, U), 1
+    # The run that ends at a line starts as late as its words allow; many are also the shortest from their start.
+    back = np.searchsorted(total[:-1], total[1:] - min_words, "right") - 1
+    ends = np.flatnonzero((back >= 0) & (doc[back] == doc) & (last[back] != np.arange(n))) if n else np.zeros(0, np.int64)
+    at, lines = np.r_[np.flatnonzero(whole), back[ends]], np.r_[lines[whole], ends - back[ends] + 1]
+    rank, out, span = RollingHash(data).of(start, end), np.zeros(len(at), U), 1
     while True:
         # A run of up to 2 * span lines is covered by the ranks at its start and at span lines before its end.
-        here = np.flatnonzero(whole & (lines >= span) & (lines < 2 * span))
-        out[here] = mix(rank[here] * U(3) + rank[here + lines[here] - span] + lines[here].astype(U))
-        if not (whole & (lines >= 2 * span)).any():
+        here = np.flatnonzero((lines >= span) & (lines < 2 * span))
+        out[here] = mix(rank[at[here]] * U(3) + rank[at[here] + lines[here] - span] + lines[here].astype(U))
+        if not (lines >= 2 * span).any():
             break
         doubled = rank.copy()
         doubled[:n - span] = mix(rank[:n - span] * U(5) + rank[span:])
         rank, span = doubled, 2 * span
-    return {"rank": out[whole], "doc": doc[whole], "line": (np.arange(n) - first)[whole].astype(np.int32),
-            "lines": lines[whole].astype(np.int32)}
+    return {"rank": out, "doc": doc[at], "line": (at - first[at]).astype(np.int32), "lines": lines.astype(np.int32)}
 
 
 def _later_copies(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sort suffixes by rank and place; split them into later copies and the first of each interval."""
+    """Sort runs by rank and place; split them into later copies and the first of each interval."""
     order = np.lexsort((found["line"], found["doc"], found["rank"]))
     rank, doc, line = (found[k][order] for k in ("rank", "doc", "line"))
     opens = np.r_[np.ones(min(1, len(rank)), bool), rank[1:] != rank[:-1]]
@@ -107,30 +111,30 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
             data, offsets = text_bytes(batch.column("text"))
             found = []
             for i, j in slices(offsets):
-                some = ranked_suffixes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], min_words)
+                some = ranked_runs(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], min_words)
                 found.append(some | {"doc": ids[some["doc"] + i]})
             if not found:
                 continue
-            found = {k: np.concatenate([x[k] for x in found]) for k in _SUFFIXES}
+            found = {k: np.concatenate([x[k] for x in found]) for k in _RUNS}
             later, first = _later_copies(found)
             copies = {f"copy_{k}": found[k][later] for k in _COPIES}
-            yield from _batch_rows(deal(np.mod(copies["copy_doc"], blocks) % parts, copies), "part", [*_SUFFIXES, *kinds])
+            yield from _batch_rows(deal(np.mod(copies["copy_doc"], blocks) % parts, copies), "part", [*_RUNS, *kinds])
             yield from _batch_rows(deal((found["rank"][first] % U(parts)).astype(np.int64),
-                                        {k: v[first] for k, v in found.items()}), "part", [*_SUFFIXES, *kinds])
+                                        {k: v[first] for k, v in found.items()}), "part", [*_RUNS, *kinds])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         copies = gather(iter(batches), {f"copy_{k}": t for k, t in _COPIES.items()})
         copies = {k: copies[f"copy_{k}"] for k in _COPIES}
         yield from _batch_rows(deal(np.mod(copies["doc"], blocks), copies), "block", list(_COPIES))
-        found = gather(iter(batches), _SUFFIXES)
+        found = gather(iter(batches), _RUNS)
         later, _ = _later_copies(found)
         copies = {k: found[k][later] for k in _COPIES}
         yield from _batch_rows(deal(np.mod(copies["doc"], blocks), copies), "block", list(_COPIES))
 
     packed = lambda names: ", ".join(f"{n} binary" for n in names)
     notes = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-             .mapInArrow(find, f"part int, {packed([*_SUFFIXES, *kinds])}").repartition(parts, "part")
+             .mapInArrow(find, f"part int, {packed([*_RUNS, *kinds])}").repartition(parts, "part")
              .mapInArrow(compare, f"block int, {packed(_COPIES)}"))
 
     def cut(notes: dict[str, np.ndarray], batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -147,14 +151,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
             at = np.flatnonzero(count > 0)
             gone = np.zeros(len(at) + 1, np.int64)
             if high[i] > low[i]:
-                mine = ranked_suffixes(data, offsets, min_words)
-                ranks = dict(zip(mine["line"].tolist(), mine["rank"].tolist()))
+                mine = ranked_runs(data, offsets, min_words)
+                ranks = dict(zip(zip(mine["line"].tolist(), mine["lines"].tolist()), mine["rank"].tolist()))
                 # A repeated doc_id may carry another text: a note holds only where its run stands.
                 for k in range(low[i], high[i]):
-                    line = int(notes["line"][k])
-                    if ranks.get(line) == int(notes["rank"][k]):
+                    line, lines = int(notes["line"][k]), int(notes["lines"][k])
+                    if ranks.get((line, lines)) == int(notes["rank"][k]):
                         gone[line] += 1
-                        gone[line + int(notes["lines"][k])] -= 1
+                        gone[line + lines] -= 1
             gone = np.cumsum(gone)[:-1] > 0
             runs = int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0
             counts.append((len(at), int(gone.sum()), runs))

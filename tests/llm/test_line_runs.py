@@ -13,7 +13,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def expected(rows, min_words):
-    """Every shortest run with enough words; all but the first place it occurs at are deleted."""
+    """Every run with enough words, however long; all but the first place it occurs at are deleted."""
     runs, first = [], {}
     for doc, text in rows:
         full = [(i, x) for i, x in enumerate((text or "").split("\n")) if WORD.search(x)]
@@ -26,7 +26,6 @@ def expected(rows, min_words):
                     key = tuple(x for _, x in full[i:j + 1])
                     mine.append((i, j, key))
                     first[key] = min(first.get(key, (doc, i)), (doc, i))
-                    break
         runs.append((full, mine))
     out = []
     for (doc, text), (full, mine) in zip(rows, runs):
@@ -68,5 +67,11 @@ def test_matches_a_comparison_of_all_runs(spark, min_words):
             assert r["text"] == rows[r["part"]][1]
 
 
+def test_short_closing_lines_of_a_repeated_passage_go_too(spark):
+    passage = " ".join(f"w{i}" for i in range(60)) + "\n" + " ".join(f"v{i}" for i in range(10))
+    docs = spark.createDataFrame([(1, f"one\n{passage}\ntwo"), (2, f"three\n{passage}\nfour")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_lines(docs).collect()} == {1: f"one\n{passage}\ntwo", 2: "three\nfour"}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
