@@ -5,6 +5,10 @@ sentence s is toxic, the document's chance is the noisy-or 1 - prod(1 - p(s)).
 Fitting that to document labels teaches the sentence scorer, which then also
 says which sentences offend. A sentence's score is a logistic function of the
 words in it; a word has a weight only if it helps on the labelled sample.
+
+When a text is scored, sentences with the same weighted words count once. Each
+plain sentence has a small chance of its own, and a long clean text would
+otherwise add up thousands of them and pass for toxic.
 """
 
 from __future__ import annotations
@@ -31,9 +35,12 @@ class ToxicityModel:
     bias: float
     weights: dict[str, float]
 
-    def sentence_logit(self, sentence: str) -> float:
+    def weighted_words(self, sentence: str) -> frozenset[str]:
         weights = self.weights
-        return self.bias + sum([weights[w] for w in set(WORD.findall(sentence)) if w in weights])
+        return frozenset([w for w in WORD.findall(sentence) if w in weights])
+
+    def logit(self, words: frozenset[str]) -> float:
+        return self.bias + sum([self.weights[w] for w in words])
 
 
 def _fit(docs: list[tuple[int, list[list[int]]]], n_words: int, empty: np.ndarray, steps: int = 400) -> tuple[float, np.ndarray]:
@@ -114,17 +121,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     docs = docs.drop("score", "offending")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = np.log1p(np.exp(model.bias))  # -log(1 - p) of a sentence without weighted words
         for batch in pieces(batches):
             scores, offending = [], []
             for text in batch.column("text").to_pylist():
-                clean, bad = 0.0, []
+                logits, bad = {}, []
                 for sentence in SENTENCE.findall(text or ""):
-                    logit = model.sentence_logit(sentence.lower())
-                    clean += base if logit == model.bias else float(np.logaddexp(0, logit))
-                    if logit >= 0:
+                    words = model.weighted_words(sentence.lower())
+                    if words not in logits:
+                        logits[words] = model.logit(words)
+                    if logits[words] >= 0:
                         bad.append(sentence.strip())
-                scores.append(float(-np.expm1(-clean)))
+                # the sum is -log of the chance that no sentence is toxic
+                scores.append(float(-np.expm1(-np.logaddexp(0, list(logits.values())).sum())))
                 offending.append(bad)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(offending, pa.list_(pa.string()))],
                                              [*batch.schema.names, "score", "offending"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from revlens.llm.toxicity import fit_toxicity, score_toxicity, toxicity_report
+from revlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, toxicity_report
 
 
 def made_up(n=600):
@@ -31,6 +31,16 @@ def test_finds_documents_and_sentences(spark):
         assert all(any(w in s for w in ("zzgrub", "Xxmook", "qqdolt")) for s in r["offending"])
 
 
+def test_length_alone_does_not_make_a_text_toxic(spark):
+    """Made-up plain sentences, half of them with a common word of little weight; then one made-up insult among them."""
+    model = ToxicityModel(-7.0, {"zzgrub": 8.0, "lo": 0.5})
+    plain = "Bako tusi. Mina lo reva. " * 5_000
+    table = spark.createDataFrame([(1, plain), (2, plain + "Desi zzgrub here. " + plain)], "doc_id bigint, text string")
+    clean, toxic = score_toxicity(table, model).orderBy("doc_id").collect()
+    assert clean["score"] < 0.01 and clean["offending"] == []
+    assert toxic["score"] >= 0.5 and toxic["offending"] == ["Desi zzgrub here"]
+
+
 def test_odd_rows(spark):
     table = spark.createDataFrame([(1, None, 5), (1, "", 5), (None, "x " * 20_000, 5)], "doc_id bigint, text string, score int")
     model = fit_toxicity(table, spark.createDataFrame([(1, None)], "doc_id bigint, toxic int"))
