@@ -88,9 +88,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total_sha
                    ((F.col("need") - F.col("up_to") + F.col("size")) / F.col("size")).alias("cut_part"),
                    F.shiftrightunsigned("key", 64 - (KEY_RANGES.bit_length() - 1)).alias("cut_range")))
     plan = plan.join(cut, F.col("of_source").eqNullSafe(F.col("cut_source")), "left")
-    plan = materialize(plan.select(F.struct("*").alias("mix_plan")), "mix-cuts")
+    own = "mix_plan"
+    while own in docs.columns:
+        own += "_"
+    plan = materialize(plan.select(F.struct("*").alias(own)), "mix-cuts")
 
-    p = lambda name: F.col(f"mix_plan.{name}")
+    p = lambda name: F.col(f"{own}.{name}")
     out = docs.join(plan, F.col("source").eqNullSafe(p("of_source")))
     out = out.withColumn("size", text_size(F.col("text")))
     own_range = F.shiftrightunsigned(key, 64 - (KEY_RANGES.bit_length() - 1))

@@ -6,9 +6,13 @@ Fitting that to document labels teaches the sentence scorer, which then also
 says which sentences offend. A sentence's score is a logistic function of the
 words in it; a word has a weight only if it helps on the labelled sample.
 
-When a text is scored, sentences with the same weighted words count once. Each
-plain sentence has a small chance of its own, and a long clean text would
-otherwise add up thousands of them and pass for toxic.
+Offending sentences often hold several telling words, and a fit can share the
+credit among them so that none suffices alone. So each step of the fit leaves out
+most words at random, and those that are left must explain the label.
+
+Sentences with the same known words count once. Each plain sentence has a small
+chance of its own, and a long clean text would otherwise add up thousands of
+them and pass for toxic.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from revlens.sources.staging import materialize
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
+#: Share of the words that each step of the fit leaves out.
+LEFT_OUT = 0.7
 
 
 @dataclass(frozen=True)
@@ -44,11 +50,12 @@ class ToxicityModel:
 
 
 def _fit(docs: list[tuple[int, list[list[int]]]], n_words: int, empty: np.ndarray, steps: int = 400) -> tuple[float, np.ndarray]:
-    """Noisy-or fit by gradient steps (Adam) with a pull towards zero weights.
+    """Noisy-or fit by gradient steps (Adam) with a slight pull towards zero weights.
 
-    ``docs`` has the label and, for each sentence with known words, those words; ``empty`` counts
-    each document's other sentences, which score the bias alone.
+    ``docs`` has the label and the distinct sets of known words in a sentence; ``empty`` is 1 where a
+    document also has sentences without any, which score the bias alone.
     """
+    chance = np.random.default_rng(0)
     label = np.array([d[0] for d in docs], float)
     owner = np.repeat(np.arange(len(docs)), [len(d[1]) for d in docs])
     bags = [bag for _, sentences in docs for bag in sentences]
@@ -60,15 +67,16 @@ def _fit(docs: list[tuple[int, list[list[int]]]], n_words: int, empty: np.ndarra
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
-        p = sigmoid(theta[-1] + np.bincount(sentence, theta[word], len(bags)))
+        seen = chance.random(len(word)) >= LEFT_OUT
+        p = sigmoid(theta[-1] + np.bincount(sentence[seen], theta[word[seen]], len(bags)))
         p0 = sigmoid(theta[-1])
         # -log of the chance that no sentence is toxic
         clean = np.bincount(owner, -np.log1p(-np.minimum(p, 1 - 1e-9)), len(docs)) - empty * np.log1p(-min(p0, 1 - 1e-9))
         toxic = np.maximum(-np.expm1(-clean), 1e-9)
         pull = 1 - label / toxic  # d loss / d clean
         by_sentence = pull[owner] * p
-        grad = np.append(np.bincount(word, by_sentence[sentence], n_words), by_sentence.sum() + (pull * empty).sum() * p0) / len(docs)
-        grad[:-1] += 2e-4 * np.tanh(theta[:-1] * 10) + 1e-4 * theta[:-1]
+        grad = np.append(np.bincount(word[seen], by_sentence[sentence[seen]], n_words), by_sentence.sum() + (pull * empty).sum() * p0) / len(docs)
+        grad[:-1] += 4e-5 * np.tanh(theta[:-1] * 10) + 2e-5 * theta[:-1]
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
         theta -= 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     theta[:-1][np.abs(theta[:-1]) < 0.3] = 0
@@ -102,8 +110,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000, kn
         for batch in batches:
             rows = []
             for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                every = [sorted({vocabulary[w] for w in WORD.findall(s) if w in vocabulary}) for s in SENTENCE.findall(text)]
-                rows.append({"toxic": toxic, "bags": [b for b in every if b], "empty": sum(not b for b in every)})
+                every = {tuple(sorted({vocabulary[w] for w in WORD.findall(s) if w in vocabulary})) for s in SENTENCE.findall(text)}
+                rows.append({"toxic": toxic, "bags": [b for b in sorted(every) if b], "empty": int(() in every)})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("toxic", pa.int32()), ("bags", pa.list_(pa.list_(pa.int32()))), ("empty", pa.int32())]))
 
     rows = sample.mapInArrow(bags, "toxic int, bags array<array<int>>, empty int").collect()

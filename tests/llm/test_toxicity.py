@@ -53,5 +53,6 @@ def test_held_out_labels(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = toxicity_report(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id").where("toxic is not null").collect()
     hits = sum(r["predicted"] and r["toxic"] for r in rows)
-    toxic, predicted = sum(r["toxic"] for r in rows), sum(r["predicted"] for r in rows)
-    assert hits / predicted > 0.95 and hits / toxic > 0.6
+    toxic = sum(r["toxic"] for r in rows)
+    left_alone = sum(not r["predicted"] and not r["toxic"] for r in rows)
+    assert hits / toxic > 0.8 and left_alone / (len(rows) - toxic) > 0.99
