@@ -8,6 +8,7 @@ shared folder, so a lost executor costs one stage's tasks, not the whole run.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +21,46 @@ from revlens.llm.toxicity import fit_toxicity, score_toxicity
 from revlens.sources.staging import materialize
 
 
+def _apart(docs: DataFrame, used: tuple[str, ...], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator while columns that it doesn't use go by other names, so that none clashes with those it adds."""
+    names = {c: c if c in used else f"column {i}" for i, c in enumerate(docs.columns)}
+    done = operator(docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())))
+    return done.select(*(F.col(f"`{n}`").alias(c) for c, n in names.items()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model scores under 0.5."""
+    """Documents that the toxicity model scores under 0.5; null and empty texts are among them."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return _apart(docs, ("doc_id", "text"), lambda d: score_toxicity(d, model).where("score < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the line runs that an earlier one holds; one may be left without text."""
-    shorter = remove_repeated_lines(docs)
-    return shorter.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """All documents, without the line runs that an earlier one holds; one may be left without text.
+
+    Rows without a ``doc_id`` stay whole. ``n_chars``, if there is one, follows a shortened text.
+    """
+    def shorten(d: DataFrame) -> DataFrame:
+        done = remove_repeated_lines(d)
+        length = F.length("text").cast("bigint")
+        return done.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars"))) if "n_chars" in d.columns else done
+
+    return _apart(docs, ("doc_id", "text", "n_chars"), shorten)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
+    """The document with the smallest id of every group of near-duplicates.
+
+    Texts without words are in no group and stay. Rows with the same id are one document: they stay or go together.
+    """
     groups = similar_documents(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(materialize(copies, "near-copies"), F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-copies")
+    return _apart(docs, ("doc_id", "text"), lambda d: d.join(copies, "doc_id", "left_anti"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix passes over it; documents beyond their source's budget go."""
-    mixed = mix_sources(docs).where("taken > 0")
+    """Every document as often as the mix passes over it; those beyond their source's budget go, and so do texts without words."""
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    return mixed.withColumn("pass", F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    return _apart(docs, ("doc_id", "text", "source"), lambda d: mix_sources(d).where("taken > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), copies))))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
