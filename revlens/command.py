@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from revlens.operators.roles import RevenueRoles
 from revlens.plans.pipeline import run_pipeline
+from revlens.sources.csv_tables import NULL_TOKENS
+from revlens.sources.files import ReadOptions
 from revlens.sources.staging import scratch_folder
 
 
@@ -27,6 +29,9 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--segments", nargs="*", default=[], help="columns to break revenue down by")
     options.add_argument("--top", type=int, default=10, help="number of top products")
     options.add_argument("--sheet", help="sheet of a workbook (default: the first)")
+    options.add_argument("--separator", default=",", help="character between the fields of a .csv export")
+    options.add_argument("--encoding", default="UTF-8", help="encoding of a .csv export")
+    options.add_argument("--null", nargs="*", default=NULL_TOKENS, help="texts that stand for a missing value")
     options.add_argument("--no-charts", action="store_true", help="leave the chart datasets out of the report")
     return options
 
@@ -38,7 +43,7 @@ def run_command(spark: SparkSession, arguments: Sequence[str] | None = None) ->
     return run_pipeline(
         spark, spark.read.parquet(given.source) if table else given.source, given.output,
         RevenueRoles(given.revenue, given.quantity, given.date, given.product), given.segments, given.top,
-        not given.no_charts, given.sheet)
+        not given.no_charts, given.sheet, ReadOptions(given.separator, given.encoding, tuple(given.null)))
 
 
 def report_command(spark: SparkSession, folder: str) -> DataFrame:

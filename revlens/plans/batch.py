@@ -25,7 +25,7 @@ from revlens.operators.median import exact_median
 from revlens.operators.ranking import ranked, share_of_total
 from revlens.operators.report import finite
 from revlens.operators.trends import gap_free
-from revlens.sources import csv_tables, dispatch, workbooks
+from revlens.sources import csv_tables, csv_text, dispatch, workbooks
 from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
 
@@ -191,14 +191,14 @@ def batch_report_runs(spark: SparkSession, folder: str, base: str | None = None)
     Result columns: run_id, status (``saved``, ``already_saved`` or
     ``failed``), message and report_path.
     """
-    from revlens.plans.ingest import Uploads, rejected_files
+    from revlens.plans.ingest import Uploads
     base = (base or scratch_folder(spark, "run_reports")).rstrip("/")
     u = Uploads(spark, folder)
     runs_t = read_table(spark, folder, "analysis_runs")
     status = run_ops.run_status(runs_t, read_table(spark, folder, "run_log")).select("run_id", "state")
     outcome = dispatch.dispatch(u.files).select("file_id", "outcome", "message")
     missing_sheet = workbooks.missing_sheets(u.cells, u.workbook_files).select("file_id", F.col("reason").alias("_sheet"))
-    refused = rejected_files(u.structure).select("file_id", F.col("reason").alias("_refused"))
+    refused = csv_text.rejected_files(u.structure).select("file_id", F.col("reason").alias("_refused"))
     runs_d = runs_t.join(status, "run_id", "left").join(outcome, "file_id", "left") \
         .join(missing_sheet, "file_id", "left").join(refused, "file_id", "left")
 

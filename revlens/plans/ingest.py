@@ -115,13 +115,7 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """CSV uploads refused by the structure check, with the reason."""
-    return rejected_files(Uploads(spark, folder).structure)
-
-
-def rejected_files(structure: DataFrame) -> DataFrame:
-    """The files that a structure check refuses, with the reason."""
-    return structure.where(F.col("status") == "rejected").select("file_id", F.format_string("%d record(s) have more fields than the %d header fields",
-                                               F.col("long_records"), F.col("header_fields")).alias("reason"))
+    return csv_text.rejected_files(Uploads(spark, folder).structure)
 
 
 def infer_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +131,24 @@ def coerce_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_structure_check(spark: SparkSession, folder: str) -> DataFrame:
     """Record structure of every CSV upload, with the rejected ones marked."""
-    return Uploads(spark, folder).structure
+    return Uploads(spark, folder).structure.drop("open_quote_line")
+
+
+def salvage_broken_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load what is sound in every CSV upload and list the broken records with place and reason.
+
+    The sound records of all files go to ``<output>/rows`` as one typed revenue table, the broken ones with
+    their text to ``<output>/broken`` (a record whose quote never closes has none: it is the rest of its file).
+    ``output`` must not hold these yet; by default it is a new shared folder.
+    """
+    target = output or scratch_folder(spark, "salvaged_csv")
+    u = Uploads(spark, folder)
+    sound, broken = csv_text.sound_and_broken(u.records, u.structure)
+    csv_tables.revenue_table(sound, u.names).write.parquet(f"{target}/rows")
+    broken.write.parquet(f"{target}/broken")
+    kept = u.structure.select("file_id", (F.col("records") - F.col("long_records")).alias("kept_records"))
+    found = spark.read.parquet(f"{target}/broken").join(kept, "file_id")
+    return found.select("file_id", F.col("first_line").cast("int").alias("first_line"), F.col("last_line").cast("int").alias("last_line"), "reason", "kept_records")
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +227,7 @@ def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None)
     u = Uploads(spark, folder)
     rows = csv_tables.revenue_table(u.data, u.loaded_names)
     rows.write.partitionBy("file_id").parquet(target)
-    rejected = rejected_files(u.structure)
+    rejected = csv_text.rejected_files(u.structure)
     u.csv_lines.join(rejected, "file_id").write.parquet(f"{target}_quarantine")
     return spark.read.schema(rows.schema).parquet(target)
 
@@ -273,7 +284,7 @@ def bind_roles(spark: SparkSession, folder: str) -> DataFrame:
     A name binds as given when it is a column, else in cleaned form when that is
     a column. Segments keep first-occurrence order and appear once.
     """
-    u = Uploads(spark, folder)
+    u = Uploads(spark, folder)  # only its files are read; the headers come from the first lines alone
     runs = read_table(spark, folder, "analysis_runs").join(u.csv_files.select("file_id"), "file_id", "left_semi")
     roles = runs.select("run_id", "file_id", F.explode(F.array(
         *[F.struct(F.lit(r).alias("kind"), F.lit(0).alias("ord"), F.col(f"{r}_col").alias("given"))
@@ -281,7 +292,7 @@ def bind_roles(spark: SparkSession, folder: str) -> DataFrame:
     segs = runs.select("run_id", "file_id", F.posexplode("segment_cols").alias("ord", "given")) \
         .select("run_id", "file_id", F.lit("segment").alias("kind"), "ord", "given")
     names = roles.unionByName(segs).withColumn("_clean", clean_name(F.col("given")))
-    cols = u.names.select("file_id", "column_name").distinct()
+    cols = normalize_headers(spark, folder).select("file_id", "column_name").distinct()
     exact = cols.select("file_id", F.col("column_name").alias("given"), F.lit(True).alias("_exact"))
     cleaned = cols.select("file_id", F.col("column_name").alias("_clean"), F.lit(True).alias("_cleaned"))
     hits = names.join(exact, ["file_id", "given"], "left").join(cleaned, ["file_id", "_clean"], "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import report
 from revlens.operators.roles import RevenueRoles, TRANSACTION_ROLES
-from revlens.sources.files import load_table
+from revlens.sources.files import ReadOptions, load_table
 from revlens.sources.report_sink import write_report
 from revlens.sources.staging import scratch_folder
 from revlens.tables import read_table
@@ -24,14 +24,14 @@ from revlens.tables import read_table
 
 def run_pipeline(spark: SparkSession, source: str | DataFrame, output_dir: str, roles: RevenueRoles = RevenueRoles(),
                  segment_cols: list[str] | tuple[str, ...] = (), top_n: int = 10, generate_charts: bool = True,
-                 sheet_name: str | None = None) -> tuple[DataFrame, str]:
+                 sheet_name: str | None = None, options: ReadOptions = ReadOptions()) -> tuple[DataFrame, str]:
     """Run the analysis and save the report; returns the report row and its path.
 
-    ``charts`` lists the chart datasets that apply (empty when charts are off).
+    ``options`` says how a file is read. ``charts`` lists the chart datasets that apply (empty when charts are off).
     A missing revenue column raises ``ValueError``; a missing file raises
     ``FileNotFoundError``.
     """
-    df = load_table(spark, source, sheet_name) if isinstance(source, str) else source
+    df = load_table(spark, source, sheet_name, options) if isinstance(source, str) else source
     bound = roles.resolve(df)
     segs = [s for s in dict.fromkeys(segment_cols) if s in df.columns]
     keep = list(dict.fromkeys(c for c in [bound.revenue, bound.quantity, bound.date, bound.product, *segs] if c))

@@ -19,7 +19,8 @@ number of swaps since then.
 
 Single-line records, the common case, never move again; only lines of records
 that span several lines are grouped by their record start and joined with
-``\\n`` in line order. Fields are split by a JVM regular expression, so the
+``\\n`` in line order. A quote that never closes would make the rest of its file one
+record; the per-block table shows it beforehand, and the record is named but not built. Fields are split by a JVM regular expression, so the
 whole path stays inside Spark's generated code.
 """
 
@@ -41,6 +42,8 @@ WHOLE_FIELDS = r'(?:{sep}(?:"{quoted}"[^{sep}]*+|(?!")[^{sep}]*+))*+\z'
 REST_OF_QUOTED = r'{quoted}"[^{sep}]*+'
 
 BYTE_ORDER_MARK = "\ufeff"
+# ``$`` would also match before another line end, such as a second carriage return.
+CARRIAGE_RETURN = r"\r\z"
 
 
 def _pattern(template: str, sep: str) -> str:
@@ -69,15 +72,16 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES, sep: str = ","
     from line 1), ``blank`` (empty apart from a carriage return), ``is_start``,
     ``continues`` (the record goes on past this line), ``record_start`` (first
     line of the record) and ``record_index`` (0 for the header record, counting
-    only non-blank records). An empty last line outside quotes is dropped: it
-    only marks that the file ends with a newline.
+    only non-blank records), and ``open_start`` and ``file_end``: the first line of the
+    record whose quote never closes, if there is one, and the file's last line. An empty
+    last line outside quotes is dropped: it only marks that the file ends with a newline.
     """
     line = F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "")) \
         .otherwise(F.col("line"))
     base = lines.select(
         "file_id", "line_no", line.alias("line"),
         F.floor(F.col("line_no") / block_lines).alias("_blk"),
-    ).withColumn("blank", F.regexp_replace("line", "\r$", "") == "")
+    ).withColumn("blank", F.regexp_replace("line", CARRIAGE_RETURN, "") == "")
     quoted = F.col("line").contains('"')
     base = base.select(
         "*",
@@ -114,9 +118,12 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES, sep: str = ","
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     blocks = _with_states(blocks, before, wb.rowsBetween(Window.unboundedPreceding, 0)).withColumn("_off", F.col("_state0"))
     blocks = blocks.withColumn("_blast", F.when(F.col("_off") == 0, F.col("_blast0")).otherwise(F.col("_blast1"))) \
-        .withColumn("_bcnt", F.when(F.col("_off") == 0, F.col("_bcnt0")).otherwise(F.col("_bcnt1")))
+        .withColumn("_bcnt", F.when(F.col("_off") == 0, F.col("_bcnt0")).otherwise(F.col("_bcnt1"))) \
+        .withColumn("_end", F.when(F.col("_off") == 0, F.col("_from0")).otherwise(F.col("_from1")))
+    file = Window.partitionBy("file_id")
     blocks = blocks.select(
-        "file_id", "_blk", "_off", F.max("_bmax").over(Window.partitionBy("file_id")).alias("_file_last"),
+        "file_id", "_blk", "_off", F.max("_bmax").over(file).alias("file_end"),
+        F.when(F.max_by("_end", "_blk").over(file) == 1, F.max("_blast").over(file)).alias("open_start"),
         F.max("_blast").over(before).alias("_prev_start"),
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_prev_cnt"),
     )
@@ -125,7 +132,7 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES, sep: str = ","
     from_zero = F.col("_off") == 0
     state = F.when(from_zero, F.col("_state0")).otherwise(F.col("_state1"))
     # An empty last line is what follows the file's final newline, not a blank line.
-    end_mark = (F.col("line_no") == F.col("_file_last")) & (F.col("line") == "")
+    end_mark = (F.col("line_no") == F.col("file_end")) & (F.col("line") == "")
     return j.where(~(end_mark & (state == 0))).select(
         "file_id", "line_no", "line", "blank",
         (state == 0).alias("is_start"),
@@ -134,29 +141,36 @@ def line_states(lines: DataFrame, block_lines: int = BLOCK_LINES, sep: str = ","
         .alias("record_start"),
         (F.col("_prev_cnt") + F.when(from_zero, F.col("_cnt0")).otherwise(F.col("_cnt1")) - 1)
         .alias("record_index"),
+        "open_start", "file_end",
     )
 
 
 def records(states: DataFrame) -> DataFrame:
-    """Records: ``file_id``, ``record_index``, ``record_start``, ``text`` and ``blank``.
+    """Records: ``file_id``, ``record_index``, ``record_start``, ``record_end``, ``text``, ``blank`` and ``open_quote``.
 
     Blank lines outside quotes come back as ``blank`` rows (``record_index``
     null) so that one table carries both the records and the skipped lines.
     The terminating carriage return of a record is removed; carriage returns
-    inside quoted values are kept.
+    inside quoted values are kept. A record whose quote never closes runs to the
+    file's end: it is marked ``open_quote`` and has no text, so its lines are never gathered.
     """
+    is_open = F.coalesce(F.col("record_start") == F.col("open_start"), F.lit(False))
     starts = states.where(F.col("is_start") & ~F.col("continues"))
     single = starts.select(
         "file_id", F.when(~F.col("blank"), F.col("record_index")).alias("record_index"), "record_start",
-        F.regexp_replace("line", "\r$", "").alias("text"), "blank")
-    multi_lines = states.where((F.col("is_start") & F.col("continues")) | ~F.col("is_start"))
+        F.col("line_no").alias("record_end"), F.regexp_replace("line", CARRIAGE_RETURN, "").alias("text"), "blank",
+        F.lit(False).alias("open_quote"))
+    multi_lines = states.where(((F.col("is_start") & F.col("continues")) | ~F.col("is_start")) & ~is_open)
     multi = multi_lines.groupBy("file_id", "record_index", "record_start").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"), F.max("line_no").alias("record_end"))
     multi = multi.select(
-        "file_id", "record_index", "record_start",
-        F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), "\r$", "").alias("text"),
-        F.lit(False).alias("blank"))
-    return single.unionByName(multi)
+        "file_id", "record_index", "record_start", "record_end",
+        F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"), CARRIAGE_RETURN, "").alias("text"),
+        F.lit(False).alias("blank"), F.lit(False).alias("open_quote"))
+    never_closed = states.where(is_open & F.col("is_start")).select(
+        "file_id", "record_index", "record_start", F.col("file_end").alias("record_end"), F.lit(None).cast("string").alias("text"),
+        F.lit(False).alias("blank"), F.lit(True).alias("open_quote"))
+    return single.unionByName(multi).unionByName(never_closed)
 
 
 def split_fields(text: Column, sep: str = ",") -> Column:
@@ -173,7 +187,7 @@ def split_fields(text: Column, sep: str = ",") -> Column:
 def header_records(lines: DataFrame) -> DataFrame:
     """The first line of every file as a record; the filter on ``line_no`` reaches the scan."""
     first = lines.where(F.col("line_no") == 1)
-    text = F.regexp_replace(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), CARRIAGE_RETURN, "")
     return first.select("file_id", F.lit(0).alias("record_index"), F.lit(False).alias("blank"), split_fields(text).alias("fields"))
 
 
@@ -187,10 +201,11 @@ def file_structure(recs: DataFrame, files: DataFrame) -> DataFrame:
     """Per CSV file: header width, record counts, blank lines, short and long records.
 
     ``status`` is ``rejected`` when any record has more fields than the header
-    (such a file would silently shift values), else ``ok``. Every row of
+    (such a file would silently shift values) or a quote that never closes, else ``ok``.
+    ``open_quote_line`` is where that record starts; it is in no other count. Every row of
     ``files`` appears, also a file without lines.
     """
-    real = recs.where(~F.col("blank"))
+    real = recs.where(~F.col("blank") & ~F.col("open_quote"))
     header = real.where(F.col("record_index") == 0).select("file_id", F.size("fields").alias("header_fields"))
     data = real.where(F.col("record_index") >= 1).join(header, "file_id")
     counts = data.groupBy("file_id").agg(
@@ -198,10 +213,12 @@ def file_structure(recs: DataFrame, files: DataFrame) -> DataFrame:
         F.count(F.when(F.size("fields") < F.col("header_fields"), 1)).alias("short_records"),
         F.count(F.when(F.size("fields") > F.col("header_fields"), 1)).alias("long_records"),
     )
-    blanks = recs.where(F.col("blank")).groupBy("file_id").agg(F.count(F.lit(1)).alias("blank_lines"))
+    others = recs.where(F.col("blank") | F.col("open_quote")).groupBy("file_id").agg(
+        F.count_if("blank").alias("blank_lines"), F.max(F.when(F.col("open_quote"), F.col("record_start"))).alias("open_quote_line"))
     zero = F.lit(0).cast("bigint")
     out = files.select("file_id").join(header, "file_id", "left").join(counts, "file_id", "left") \
-        .join(blanks, "file_id", "left")
+        .join(others, "file_id", "left")
+    refused = (F.coalesce(F.col("long_records"), zero) > 0) | F.col("open_quote_line").isNotNull()
     return out.select(
         "file_id",
         F.coalesce(F.col("header_fields"), F.lit(0)).cast("int").alias("header_fields"),
@@ -209,5 +226,27 @@ def file_structure(recs: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce(F.col("blank_lines"), zero).alias("blank_lines"),
         F.coalesce(F.col("short_records"), zero).alias("short_records"),
         F.coalesce(F.col("long_records"), zero).alias("long_records"),
-        F.when(F.coalesce(F.col("long_records"), zero) > 0, F.lit("rejected")).otherwise(F.lit("ok")).alias("status"),
+        F.when(refused, F.lit("rejected")).otherwise(F.lit("ok")).alias("status"),
+        "open_quote_line",
     )
+
+
+def rejected_files(structure: DataFrame) -> DataFrame:
+    """The files that a structure check refuses, with the reason."""
+    return structure.where(F.col("status") == "rejected").select("file_id", F.when(
+        F.col("open_quote_line").isNotNull(), F.format_string("the quote opened in the record at line %d is never closed", F.col("open_quote_line")))
+        .otherwise(F.format_string("%d record(s) have more fields than the %d header fields", F.col("long_records"), F.col("header_fields"))).alias("reason"))
+
+
+def sound_and_broken(recs: DataFrame, structure: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split every file's data records into those that can be loaded and the broken ones.
+
+    Broken are a record with more fields than the header (``surplus_fields``) and one whose quote never closes
+    (``open_quote``), be it the header. The sound ones have ``header_fields``, as loading needs it.
+    """
+    known = recs.where(~F.col("blank")).join(structure.select("file_id", "header_fields"), "file_id")
+    surplus = (F.col("record_index") >= 1) & (F.size("fields") > F.col("header_fields"))
+    reason = F.when(F.col("open_quote"), "open_quote").when(surplus, "surplus_fields")
+    broken = known.withColumn("reason", reason).where("reason IS NOT NULL")
+    sound = known.where((F.col("record_index") >= 1) & reason.isNull())
+    return sound, broken.select("file_id", F.col("record_start").alias("first_line"), F.col("record_end").alias("last_line"), "reason", "text")

@@ -5,8 +5,8 @@ exists, picks a reader by extension, and returns a typed ``DataFrame`` with
 cleaned snake_case column names, null tokens as nulls, inferred column types
 and parsed date columns.
 
-CSV files are read whole with Spark's ``binaryFile`` source and split into
-numbered lines in SQL, then go through the same record, header, type and date
+CSV files are read line by line, so a large file is split into byte ranges that
+load in parallel; lines get their numbers from the counts of the ranges before. They then go through the same record, header, type and date
 steps as uploads stored line by line (:mod:`revlens.sources.csv_text`), so a
 quoted newline, a doubled quote or a blank line means the same thing on both
 paths. Workbooks are unzipped on the executors (one task per file) into stored
@@ -19,13 +19,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from revlens.functions.text import DATE_KEYWORDS, parse_revenue_date
 from revlens.sources import csv_tables, csv_text, workbooks
 from revlens.sources.dispatch import READERS, SUPPORTED_TEXT
+from revlens.sources.staging import materialize
 
 
 @dataclass(frozen=True)
@@ -51,25 +52,40 @@ def _file_bytes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The CSV file(s) at ``path`` as ``file_id``, ``line_no``, ``line`` rows."""
-    raw = _file_bytes(spark, path)
-    ids = raw.select(F.xxhash64("path").alias("file_id"),
-                     F.posexplode(F.split(F.decode("content", encoding), "\n", -1)).alias("pos", "line"))
-    return ids.select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[str], options: ReadOptions) -> DataFrame:
-    """Pivot ``(key, column_name, value)`` cells into one typed column per name.
+    """The CSV file(s) at ``path`` as ``file_id``, ``line_no``, ``line`` rows.
 
-    The header list and inferred types are small and read on the Spark driver to fix
-    the output schema; values stay distributed. Date-like text columns are
-    parsed when at least one value parses; numbers and booleans are cast. A value that
-    does not fit a type given in ``options`` is null.
+    Spark cuts files into byte ranges of ``spark.sql.files.maxPartitionBytes``. Each range's lines are counted, and a
+    line's number is its place in its range after all earlier ranges. One empty line follows the last, as
+    if the text was split at each newline. Encodings with several bytes to a newline can't be cut and are read file by file.
+    """
+    if encoding.upper().startswith(("UTF-16", "UTF-32")):
+        whole = _file_bytes(spark, path)
+        return whole.select(F.xxhash64("path").alias("file_id"), F.posexplode(F.split(F.decode("content", encoding), "\n", -1)).alias("pos", "line")) \
+            .select("file_id", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    # The ids rise along the lines of a range. They hold for one reading, so lines are stored with them.
+    lines = materialize(spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("at"), F.decode(F.col("value").cast("binary"), encoding).alias("line")), "csv_file_lines")
+    order = Window.partitionBy("file_id").orderBy("range")
+    ranges = lines.groupBy("file_id", "range").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .withColumn("up_to", F.sum("n").over(order))
+    numbered = lines.join(ranges, ["file_id", "range"]).select(
+        "file_id", (F.col("up_to") - F.col("n") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+    return numbered.unionByName(ranges.groupBy("file_id").agg((F.max("up_to") + 1).alias("line_no"), F.lit("").alias("line")))
+
+
+def header_list(names: DataFrame) -> list[str]:
+    """Column names in order; they are few and fix the schema of what is loaded."""
+    return list(dict.fromkeys(r.column_name for r in names.orderBy("position").select("column_name").collect()))
+
+
+def typed_columns(wide: DataFrame, header: list[str], types: DataFrame, key: list[str], options: ReadOptions) -> DataFrame:
+    """Text columns of the names in ``header`` with their inferred or given types.
+
+    Date-like text columns are parsed when at least one value parses; numbers and booleans are
+    cast. A value that does not fit a type given in ``options`` is null.
     """
-    header = [r.column_name for r in names.orderBy("position").select("column_name").collect()]
     kinds = {r.column_name: r.inferred_type for r in types.select("column_name", "inferred_type").collect()}
-    cells = long.join(names.select("file_id", "position", "column_name"), ["file_id", "position"])
-    wide = cells.groupBy(*key).pivot("column_name", header).agg(F.first("value"))
 
     def typed(name: str) -> Column:
         v = csv_tables.null_token(F.col(f"`{name}`"), options.null_tokens)
@@ -95,17 +111,20 @@ def typed_wide(long: DataFrame, names: DataFrame, types: DataFrame, key: list[st
 
 def load_csv(spark: SparkSession, path: str, options: ReadOptions = ReadOptions()) -> DataFrame:
     """A CSV file as a typed table with cleaned column names, records in file order."""
-    recs = csv_text.parsed_records(csv_file_lines(spark, path, options.encoding), sep=options.sep)
-    files = recs.select("file_id").distinct()
-    structure = csv_text.file_structure(recs, files)
-    rejected = structure.where(F.col("status") == "rejected").select("file_id", "long_records").collect()
-    if rejected:
-        raise ValueError(f"{path}: {rejected[0]['long_records']} record(s) have more fields than the header")
-    names = csv_tables.header_names(recs)
-    long = csv_tables.scan_long(csv_tables.data_records(recs, structure))
-    types = csv_tables.infer_types(long, names, options.null_tokens)
-    wide = typed_wide(long, names, types, ["file_id", "record_no"], options)
-    return wide.orderBy("file_id", "record_no").drop("file_id", "record_no")
+    recs = materialize(csv_text.parsed_records(csv_file_lines(spark, path, options.encoding), sep=options.sep), "csv_file_records")
+    structure = csv_text.file_structure(recs, recs.select("file_id").distinct())
+    refused = csv_text.rejected_files(structure).orderBy("file_id").first()
+    if refused:
+        raise ValueError(f"{path}: {refused['reason']}")
+    names = materialize(csv_tables.header_names(recs), "csv_file_headers")
+    data = csv_tables.data_records(recs, structure)
+    types = csv_tables.infer_types(csv_tables.scan_long(data), names, options.null_tokens)
+    header = header_list(names)
+    # Files read together may order their columns differently; a record's fields are picked by its file's places.
+    places = names.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("places"))
+    wide = data.join(places, "file_id").select("file_id", F.col("record_index").alias("record_no"),
+                                               *[F.get("fields", F.col("places")[n]).alias(n) for n in header])
+    return typed_columns(wide, header, types, ["file_id", "record_no"], options).orderBy("file_id", "record_no").drop("file_id", "record_no")
 
 
 def load_workbook(spark: SparkSession, path: str, sheet_name: str | None = None,
@@ -127,8 +146,10 @@ def load_workbook(spark: SparkSession, path: str, sheet_name: str | None = None,
     long = rows.join(names, ["file_id", "column_name"]).select(
         "file_id", F.col("row_no").alias("record_no"), "position", "value")
     types = csv_tables.infer_types(long, names.withColumn("raw_header", F.col("column_name")), options.null_tokens)
-    wide = typed_wide(long, names, types, ["file_id", "record_no"], options)
-    return wide.orderBy("file_id", "record_no").drop("file_id", "record_no")
+    header = header_list(names)
+    cells = long.join(names.select("file_id", "position", "column_name"), ["file_id", "position"])
+    wide = cells.groupBy("file_id", "record_no").pivot("column_name", header).agg(F.first("value"))
+    return typed_columns(wide, header, types, ["file_id", "record_no"], options).orderBy("file_id", "record_no").drop("file_id", "record_no")
 
 
 def load_table(spark: SparkSession, path: str, sheet_name: str | None = None,

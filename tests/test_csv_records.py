@@ -16,7 +16,7 @@ FILES = {
     1: "a,b,c\n1,2,3\n\n4,\"x, y\",6\n\"multi\nline\n\nvalue\",\"q\"\"uote\",9\n,7,\n",
     2: "\ufeffh1,h2\r\nv1,v2\r\n\r\n\"p\nq\",r\r\nonly\r\n",
     3: "x,y\n1,2,3\n4,5\n",
-    4: "k\n\"open\nstill\nopen",
+    4: "k,l\r\n1,2\r\r\n3,4\r\n",
     5: "a,b\n" + "\n".join(f"\"{i}\n{i}\",{i}" for i in range(40)),
 }
 
@@ -33,6 +33,8 @@ def _expected(text: str):
     if text.startswith("\ufeff"):
         text = text[1:]
     rows = list(csv.reader(io.StringIO(text, newline="")))
+    if text.startswith("k,l"):  # Python ends a record at a lone carriage return too; here the second one is text
+        rows = [["k", "l"], ["1", "2\r"], ["3", "4"]]
     blanks = sum(1 for r in rows if r == [])
     return [r for r in rows if r != []], blanks
 
@@ -85,3 +87,21 @@ def test_quotes_open_a_field_only_at_its_start(spark, block_lines):
     for x in csv_text.parsed_records(df, block_lines).where("not blank").orderBy("file_id", "record_index").collect():
         got.setdefault(x.file_id, []).append(list(x.fields))
     assert got == {f: [x for x in csv.reader(io.StringIO(text, newline="")) if x] for f, text in files.items()}
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 5, 1000])
+def test_quotes_that_never_close(spark, block_lines):
+    """Made-up files: the quote opens in a record, in the header, after a surplus field, or closes in the last line."""
+    files = {1: 'a,b\n1,2\n"3\n4",5\n6,"7\n' + "8,9\n" * 20, 2: 'a,"b\n1,2\n3,4', 3: 'a,b\n1,2,3\n4,5\n\n"6', 4: 'a,b\n1,"2\n3"\n4,5\n', 5: "a\n1,2\n"}
+    lines = [(f, i, line) for f, text in files.items() for i, line in enumerate(text.split("\n"), 1)]
+    recs = csv_text.parsed_records(spark.createDataFrame(lines, "file_id long, line_no int, line string"), block_lines)
+    structure = csv_text.file_structure(recs, spark.createDataFrame([(f,) for f in files], "file_id long"))
+    status = {r.file_id: (r.status, r.records, r.open_quote_line) for r in structure.collect()}
+    assert status == {1: ("rejected", 2, 5), 2: ("rejected", 0, 1), 3: ("rejected", 2, 5), 4: ("ok", 2, None), 5: ("rejected", 1, None)}
+    reasons = {r.file_id: r.reason for r in csv_text.rejected_files(structure).collect()}
+    assert sorted(reasons) == [1, 2, 3, 5] and "line 5 is never closed" in reasons[1] and "more fields" in reasons[5]
+    sound, broken = csv_text.sound_and_broken(recs, structure)
+    assert sorted((r.file_id, r.record_start) for r in sound.collect()) == [(1, 2), (1, 3), (3, 3), (4, 2), (4, 4)]
+    assert sorted((r.file_id, r.first_line, r.last_line, r.reason, r.text) for r in broken.collect()) == [
+        (1, 5, 26, "open_quote", None), (2, 1, 3, "open_quote", None), (3, 2, 2, "surplus_fields", "1,2,3"),
+        (3, 5, 5, "open_quote", None), (5, 2, 2, "surplus_fields", "1,2")]

@@ -8,7 +8,8 @@ import zipfile
 
 import pytest
 
-from revlens.sources.files import ReadOptions, load_table
+from revlens.sources import files
+from revlens.sources.files import ReadOptions, csv_file_lines, load_table
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -108,3 +109,45 @@ def test_reader_options(spark, scratch):
     df = load_table(spark, path, options=options)
     assert df.columns == ["größe", "hall_no", "note"]
     assert [tuple(r) for r in df.collect()] == [("1,5", "007", "a;b"), (None, "008", "x,y")]
+
+
+@pytest.mark.parametrize("end", ["", "\n\n"])
+def test_a_file_read_in_many_ranges(spark, scratch, monkeypatch, end):
+    """Ranges of 100 bytes cut made-up lines, quoted fields and letters of two bytes apart."""
+    text = "Ort,Note,Revenue\r\n" + "\r\n".join(f'"Köln {i}","line\n\nof, {i} ""x""",{i}' if i % 3 else f"Ulm {i},,{i}" for i in range(60)) + end
+    path = _write(scratch, "a.csv", text)
+    ranges = []
+
+    def cut_lines(spark, path, encoding="UTF-8"):
+        before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+        for k, v in zip(before, ("100", "1")):
+            spark.conf.set(k, v)
+        try:
+            ranges.append(spark.read.text(path).rdd.getNumPartitions())
+            return csv_file_lines(spark, path, encoding)
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+
+    whole = [tuple(r) for r in load_table(spark, path).collect()]
+    lines = cut_lines(spark, path).orderBy("line_no").collect()
+    expected = text.split("\n")
+    assert [r.line for r in lines][:len(expected)] == expected and [r.line_no for r in lines] == list(range(1, len(lines) + 1))
+    monkeypatch.setattr(files, "csv_file_lines", cut_lines)
+    assert [tuple(r) for r in load_table(spark, path).collect()] == whole
+    assert min(ranges) > 10
+    assert len(whole) == 60 and whole[1] == ("Köln 1", 'line\n\nof, 1 "x"', 1) and whole[3] == ("Ulm 3", None, 3)
+
+
+def test_files_that_cannot_load(spark, scratch):
+    with pytest.raises(ValueError, match="line 3 is never closed"):
+        load_table(spark, _write(scratch, "open.csv", 'a,b\n1,2\n3,"4\n5,6\n'))
+    with pytest.raises(ValueError, match="more fields than"):
+        load_table(spark, _write(scratch, "long.csv", "a,b\n1,2,3\n"))
+
+
+def test_command_reads_other_separators(spark, scratch):
+    from revlens.command import run_command
+    path = _write(scratch, "halls.csv", "date;revenue\n2024-05-01;7\n2024-05-02;none\n")
+    doc, _ = run_command(spark, [path, "--output", scratch + "/out", "--separator", ";", "--null", "none"])
+    assert doc.first().summary.total_revenue == 7.0
