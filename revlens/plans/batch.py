@@ -5,10 +5,14 @@ whether charts apply. Instead of looping over runs, the job keys everything by
 ``run_id``: the uploads are read once (CSV records and workbook rows as
 ``(file, record, column, value)``), each run's role and segment columns are
 bound by name, and every report section is a grouped aggregation or window
-partitioned by run. Runs that already saved a report (per their stage events)
-are not redone; runs whose file cannot be read, or whose revenue column is
+partitioned by run. Runs whose file cannot be read, or whose revenue column is
 missing, are reported as failed with the reason. Each report is written as one
 strict JSON document to ``<base>/output_dir=<dir>/run_id=<id>/``.
+
+Every stage stores its results and logs which runs came through it (see
+:mod:`revlens.plans.run_stages`). A run goes on at the stage where its last attempt
+stopped, and a saved run is not redone. A run stopped elsewhere, whose earlier
+results are not stored here, starts at the first stage without them.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from revlens.operators.median import exact_median
 from revlens.operators.ranking import ranked, share_of_total
 from revlens.operators.report import finite
 from revlens.operators.trends import gap_free
+from revlens.plans.run_stages import RunStages
 from revlens.sources import csv_tables, csv_text, dispatch, workbooks
 from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
@@ -109,8 +114,8 @@ def _sorted_section(df: DataFrame, keys: list[str], order: str, item: Column, na
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def run_reports(typed: DataFrame, segs: DataFrame, todo: DataFrame) -> DataFrame:
-    """One row per run: output folder, run id and the report document as JSON text."""
+def run_sections(typed: DataFrame, segs: DataFrame, todo: DataFrame) -> DataFrame:
+    """One row per run: the report's summary, top products, trend and segments (``_seg_text``, JSON without braces)."""
     k = ["run_id"]
     head = typed.groupBy("run_id").agg(
         F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("total_revenue"),
@@ -155,22 +160,29 @@ def run_reports(typed: DataFrame, segs: DataFrame, todo: DataFrame) -> DataFrame
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("ord", seg_obj.alias("j")))),
                                  lambda p: p["j"]), ",").alias("_seg_text"))
 
-    doc = todo.select("run_id", "output_dir", "_charts_on", "_segments").join(summary, k, "left") \
-        .join(top, k, "left").join(trend_sec, k, "left").join(seg_json, k, "left")
-    top_arr = F.coalesce("top_products", F.array().cast(top.schema["top_products"].dataType))
-    trend_arr = F.coalesce("monthly_trend", F.array().cast(trend_sec.schema["monthly_trend"].dataType))
-    main = F.to_json(F.struct("summary", top_arr.alias("top_products"), trend_arr.alias("monthly_trend")), JSON_OPTIONS)
+    doc = todo.select("run_id").join(summary, k, "left").join(top, k, "left").join(trend_sec, k, "left").join(seg_json, k, "left")
+    empty = lambda table, name: F.coalesce(name, F.array().cast(table.schema[name].dataType)).alias(name)
+    return doc.select("run_id", "summary", empty(top, "top_products"), empty(trend_sec, "monthly_trend"), F.coalesce("_seg_text", F.lit("")).alias("_seg_text"))
+
+
+def run_charts(sections: DataFrame, todo: DataFrame) -> DataFrame:
+    """One row per run: the chart datasets that apply to it."""
     none = F.array().cast("array<string>")
     charts = F.when(F.col("_charts_on"), F.concat(
-        F.when(F.size(trend_arr) > 0, F.array(F.lit("revenue_trend"), F.lit("growth_rates"))).otherwise(none),
-        F.when(F.size(top_arr) > 0, F.array(F.lit("top_products"))).otherwise(none),
+        F.when(F.size("monthly_trend") > 0, F.array(F.lit("revenue_trend"), F.lit("growth_rates"))).otherwise(none),
+        F.when(F.size("top_products") > 0, F.array(F.lit("top_products"))).otherwise(none),
         F.transform(F.col("_segments"), lambda s: F.concat(F.lit("segment_"), s)))).otherwise(none)
-    segs_text = F.coalesce(F.col("_seg_text"), F.lit(""))
+    return todo.join(sections, "run_id").select("run_id", charts.alias("charts"))
+
+
+def run_documents(sections: DataFrame, charts: DataFrame, todo: DataFrame) -> DataFrame:
+    """One row per run: output folder and the report document as JSON text."""
+    main = F.to_json(F.struct("summary", "top_products", "monthly_trend"), JSON_OPTIONS)
     document = F.concat(
         F.substring(main, F.lit(1), F.length(main) - 1),
-        F.when(F.length(segs_text) > 0, F.concat(F.lit(","), segs_text)).otherwise(F.lit("")),
-        F.lit(',"charts":'), F.to_json(charts), F.lit("}"))
-    return doc.select("run_id", "output_dir", document.alias("document"))
+        F.when(F.length("_seg_text") > 0, F.concat(F.lit(","), "_seg_text")).otherwise(F.lit("")),
+        F.lit(',"charts":'), F.to_json("charts"), F.lit("}"))
+    return todo.select("run_id", "output_dir").join(sections, "run_id").join(charts, "run_id").select("run_id", "output_dir", document.alias("document"))
 
 
 # Characters that Spark escapes as %XX in partition folder names, '%' first.
@@ -185,59 +197,93 @@ def partition_text(value: Column) -> Column:
     return out
 
 
-def batch_report_runs(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """Run every requested analysis and save each report; one result row per run.
-
-    Result columns: run_id, status (``saved``, ``already_saved`` or
-    ``failed``), message and report_path.
-    """
-    from revlens.plans.ingest import Uploads
-    base = (base or scratch_folder(spark, "run_reports")).rstrip("/")
-    u = Uploads(spark, folder)
-    runs_t = read_table(spark, folder, "analysis_runs")
-    status = run_ops.run_status(runs_t, read_table(spark, folder, "run_log")).select("run_id", "state")
-    outcome = dispatch.dispatch(u.files).select("file_id", "outcome", "message")
+def load_runs(u, runs_t: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bind and type the columns that runs ask for: the runs with the ``reason`` why one can't load, their rows, their segment values."""
+    outcome = dispatch.dispatch(u.files).select("file_id", "outcome", F.col("message").alias("_message"))
     missing_sheet = workbooks.missing_sheets(u.cells, u.workbook_files).select("file_id", F.col("reason").alias("_sheet"))
     refused = csv_text.rejected_files(u.structure).select("file_id", F.col("reason").alias("_refused"))
-    runs_d = runs_t.join(status, "run_id", "left").join(outcome, "file_id", "left") \
-        .join(missing_sheet, "file_id", "left").join(refused, "file_id", "left")
+    runs_d = runs_t.join(outcome, "file_id", "left").join(missing_sheet, "file_id", "left").join(refused, "file_id", "left")
 
     values = materialize(upload_values(u), "run_values")
-    columns = upload_columns(u)
-    bindings = materialize(bind_run_columns(runs_t, columns), "run_bindings")
+    bindings = materialize(bind_run_columns(runs_t, upload_columns(u)), "run_bindings")
     revenue_bound = bindings.where(F.col("kind") == "revenue").select("run_id", F.col("bound").alias("_rev_col"))
     known = bindings.where((F.col("kind") == "segment") & F.col("bound").isNotNull()) \
         .groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("ord", "bound"))).alias("_k")) \
         .select("run_id", F.array_distinct(F.transform("_k", lambda x: x["bound"])).alias("_segments"))
     runs_d = runs_d.join(revenue_bound, "run_id", "left").join(known, "run_id", "left")
 
-    reason = (F.when(F.col("state") == "done", F.lit(None))
-              .when(F.col("outcome").isNull(), F.lit("Data file not found"))
-              .when(F.col("outcome").isin("missing", "unsupported"), F.col("message"))
+    reason = (F.when(F.col("outcome").isNull(), F.lit("Data file not found"))
+              .when(F.col("outcome").isin("missing", "unsupported"), F.col("_message"))
               .when(F.col("_sheet").isNotNull(), F.col("_sheet"))
               .when(F.col("_refused").isNotNull(), F.col("_refused"))
-              .when(F.col("_rev_col").isNull(), F.concat(F.lit("Missing required columns: ['"), F.col("revenue_col"),
-                                                         F.lit("']"))))
-    plan = runs_d.select(
-        "run_id", "output_dir", "state", reason.alias("reason"),
+              .when(F.col("_rev_col").isNull(), F.concat(F.lit("Missing required columns: ['"), F.col("revenue_col"), F.lit("']"))))
+    plan = materialize(runs_d.select(
+        "run_id", "attempt", "output_dir", reason.alias("message"),
         F.coalesce(F.col("top_n"), F.lit(DEFAULT_TOP_N)).alias("_top_n"),
         F.col("generate_charts").alias("_charts_on"),
-        F.coalesce(F.col("_segments"), F.array().cast("array<string>")).alias("_segments"))
-    todo = plan.where((F.coalesce(F.col("state"), F.lit("")) != "done") & F.col("reason").isNull())
-
-    run_bind = bindings.join(todo.select("run_id"), "run_id", "left_semi")
-    typed = materialize(_typed_rows(values, run_bind), "run_rows")
-    segs = materialize(_segment_rows(values, run_bind, typed), "run_segment_rows")
-    docs = run_reports(typed, segs, todo)
-    # Only the folders of the runs written now are replaced; reports saved earlier stay.
-    docs.select("output_dir", "run_id", "document").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("output_dir", "run_id").text(base)
-
-    path = F.concat(F.lit(f"{base}/output_dir="), partition_text(F.col("output_dir")), F.lit("/run_id="),
-                    F.col("run_id").cast("string"))
-    return plan.select(
+        F.coalesce(F.col("_segments"), F.array().cast("array<string>")).alias("_segments")), "run_plan")
+    bound = bindings.join(plan.where("message IS NULL").select("run_id"), "run_id", "left_semi")
+    typed = materialize(_typed_rows(values, bound), "run_rows")
+    return plan, typed, _segment_rows(values, bound, typed)
+
+
+def batch_report_runs(spark: SparkSession, folder: str, base: str | None = None, stop_after: str | None = None) -> DataFrame:
+    """Bring every requested analysis run to its saved report; one result row per run.
+
+    Result columns: run_id, status (``saved``, ``already_saved``, ``failed``, or ``stopped`` if the job was told to
+    ``stop_after`` an earlier stage), message and report_path. Reports go below ``base``, stage results to ``<base>_stages``. A
+    second call with the same ``base`` goes on where the first one stopped.
+    """
+    from revlens.plans.ingest import Uploads
+    base = (base or scratch_folder(spark, "run_reports")).rstrip("/")
+    stages = RunStages(f"{base}_stages")
+    runs_t = read_table(spark, folder, "analysis_runs")
+    points = run_ops.resume_points(runs_t, stages.log(read_table(spark, folder, "run_log")))
+    order = F.array(*[F.lit(s) for s in run_ops.STAGES])
+    has = stages.stored(spark).groupBy("run_id").agg(F.collect_set("stage").alias("_stored"))
+    stored = F.coalesce("_stored", F.array().cast("array<string>"))
+    first_missing = F.element_at(F.filter(order, lambda s: ~F.array_contains(stored, s) | (s == "save")), 1)
+    start = F.least(F.array_position(order, F.col("resume_stage")), F.array_position(order, first_missing)).cast("int")
+    open_runs = materialize(points.join(has, "run_id", "left").select(
+        "run_id", (F.coalesce("last_attempt", F.lit(0)) + 1).alias("attempt"), start.alias("_start")), "open_runs")
+    failed = None
+
+    for number, stage in enumerate(run_ops.STAGES, 1):
+        skips = open_runs.where(F.col("_start") > number)
+        if not skips.isEmpty():
+            stages.record(skips, stage)  # it holds in this attempt too
+        due = open_runs.where(F.col("_start") <= number)
+        if stage == "load":
+            fresh = runs_t.join(due.select("run_id", "attempt"), "run_id")
+            if not due.isEmpty():
+                files = read_table(spark, folder, "source_files").join(fresh.select("file_id"), "file_id", "left_semi")
+                plan, typed, segs = load_runs(Uploads(spark, folder, files=files), fresh)
+                failed = plan.where("message IS NOT NULL")
+                stages.record(failed, stage, "failed")
+                stages.save(stage, plan.where("message IS NULL"), plan=plan.where("message IS NULL").drop("message"), rows=typed, segments=segs)
+        else:
+            due = due if failed is None else due.join(failed, "run_id", "left_anti")
+            if not due.isEmpty():
+                plan = stages.read("load", "plan", due)
+                if stage == "analyze":
+                    stages.save(stage, due, sections=run_sections(stages.read("load", "rows", due), stages.read("load", "segments", due), plan))
+                elif stage == "charts":
+                    stages.save(stage, due, charts=run_charts(stages.read("analyze", "sections", due), plan))
+                elif stage == "report":
+                    stages.save(stage, due, documents=run_documents(stages.read("analyze", "sections", due), stages.read("charts", "charts", due), plan))
+                else:
+                    # Only the folders of the runs written now are replaced; reports saved earlier stay.
+                    stages.read("report", "documents", due).select("output_dir", "run_id", "document").write.mode("overwrite") \
+                        .option("partitionOverwriteMode", "dynamic").partitionBy("output_dir", "run_id").text(base)
+                    stages.save(stage, due)
+        if stage == stop_after:
+            break
+
+    path = F.concat(F.lit(f"{base}/output_dir="), partition_text(F.col("output_dir")), F.lit("/run_id="), F.col("run_id").cast("string"))
+    here = stages.stored(spark).where("stage = 'save'").select("run_id", F.lit(True).alias("_here"))
+    done = runs_t.select("run_id", "output_dir").join(open_runs.select("run_id", F.lit(True).alias("_open")), "run_id", "left").join(here, "run_id", "left")
+    reasons = spark.createDataFrame([], "run_id bigint, message string") if failed is None else failed.select("run_id", "message")
+    return done.join(reasons, "run_id", "left").select(
         "run_id",
-        F.when(F.col("state") == "done", "already_saved").when(F.col("reason").isNotNull(), "failed")
-        .otherwise("saved").alias("status"),
-        F.col("reason").alias("message"),
-        F.when((F.coalesce(F.col("state"), F.lit("")) != "done") & F.col("reason").isNull(), path).alias("report_path"))
+        F.when(F.col("_open").isNull(), "already_saved").when(F.col("message").isNotNull(), "failed").when(F.col("_here"), "saved").otherwise("stopped").alias("status"),
+        "message", F.when(F.col("_here"), path).alias("report_path"))

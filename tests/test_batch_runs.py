@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens import RevenueRoles
 from revlens.operators import report
@@ -101,3 +102,19 @@ def test_a_second_run_keeps_reports_saved_earlier(spark, folder, scratch):
     assert first == {r.run_id: r.report_path for r in batch_report_runs(spark, folder, f"{scratch}/reports").collect()}
     assert os.listdir(earlier) == ["part-0.txt"]
     assert all(_doc(path) for path in first.values() if path)
+
+
+def test_a_stopped_batch_goes_on_at_its_stage(spark, folder, scratch):
+    """Stopped after each stage in turn, the last call finds all but the save done and writes the same reports."""
+    whole = {r.run_id: r.report_path for r in batch_report_runs(spark, folder, f"{scratch}/whole").collect()}
+    base = f"{scratch}/stopped"
+    for stage in ("analyze", "report"):
+        status = {r.run_id: r.status for r in batch_report_runs(spark, folder, base, stop_after=stage).collect()}
+        assert status == {11: "stopped", 12: "failed", 13: "stopped", 14: "failed", 15: "failed", 16: "already_saved"}
+        assert not os.path.exists(base)
+    last = {r.run_id: r for r in batch_report_runs(spark, folder, base).collect()}
+    assert (last[11].status, last[13].status) == ("saved", "saved")
+    assert all(_doc(last[i].report_path) == _doc(whole[i]) for i in (11, 13))
+    for stage, table in (("load", "rows"), ("analyze", "sections"), ("charts", "charts"), ("report", "documents")):
+        calls = spark.read.parquet(f"{base}_stages/{stage}/{table}").where("run_id IN (11, 13)").groupBy("run_id").agg(F.count_distinct("call").alias("n")).collect()
+        assert {r.run_id: r.n for r in calls} == {11: 1, 13: 1}, stage
