@@ -192,8 +192,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
                 found = search_graph(points, layers, some.astype(np.float32))
                 score = np.sqrt(((exact[found] - some[:, None]) ** 2).sum(-1))
                 score[found < 0] = np.inf
-                order = np.argsort(score, axis=1, kind="stable")[:, :k + 1]
-                found, score = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
+                # All as near as the last one wanted (and the query itself) stay: among them, the smaller ids count.
+                enough = np.sort(score, axis=1)[:, min(k, score.shape[1] - 1)]
+                score[score > enough[:, None]] = np.inf
                 for query, nodes, scores in zip(questions["query_id"].iloc[a:a + 256], found, score):
                     hits = [(s, i) for node, s in zip(nodes, scores) if np.isfinite(s)
                             for i in ids[first[node]:first[node] + n_ids[node]] if i != query]

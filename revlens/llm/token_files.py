@@ -56,7 +56,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.letter = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]

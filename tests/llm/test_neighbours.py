@@ -51,6 +51,20 @@ def test_against_full_comparison(spark, monkeypatch):
     assert nearest_neighbours(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_ties_go_to_the_smaller_id(spark):
+    """Whole-number vectors, many of them equally far from each query."""
+    r = np.random.default_rng(5)
+    vectors = np.unique(r.integers(1, 5, size=(400, 4)), axis=0).astype(float)
+    r.shuffle(vectors)
+    ids = list(range(len(vectors)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for x in nearest_neighbours(table, table.where("vec_id < 40")).orderBy("query_id", "rank").collect():
+        got.setdefault(x["query_id"], []).append((x["vec_id"], x["score"]))
+    want = brute_force(ids, vectors, range(40))
+    assert sum(got[q] == want[q] for q in want) >= 38  # the graph may miss a vector, but not by its id
+
+
 def test_recall_on_stored_embeddings(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
     rows = [r for r in table.collect() if r["embedding"]]

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from revlens.llm import token_files
 from revlens.llm.bpe import RANK_FILE, Bpe, decode_ids, encode_texts, read_file
@@ -17,6 +18,7 @@ from revlens.llm.token_files import TOKENIZER_FILE, WordEncoder, read_token_file
 
 RANKS = read_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 WORDS = read_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+PLAIN_TOKENIZER = Tokenizer.from_str(WORDS.decode())
 ODD = ["", " ", "\n\n  a", "don't  DON'T", "x" * 3000, "日本語のテキスト" * 90, "é é ́", "a b   c d", "<|endoftext|>",
        "Fin.,", "ẞß ÿŸ İi ΑΣ Σ", "...what?!", "1234 ²½", "tab\t\tand\r\n", "😀 👩‍👩‍👧 !", "a\x1cb\x1fc\x85d", "Straße, 'll", "naïve."]
 anything = st.text(st.one_of(st.sampled_from(" \n\t'.,aàeÉsßt1!́ "), st.characters(exclude_categories=["Cs"])), max_size=200)
@@ -38,8 +40,12 @@ def test_joined_pieces_equal_the_whole(small_leaves, text):
 @settings(max_examples=300, deadline=None)
 @given(text=anything)
 def test_words_in_turn_equal_the_whole(text):
-    encoder = WordEncoder.cached(WORDS)
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WordEncoder.cached(WORDS).encode(text), "<u4").tolist() == PLAIN_TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_in_a_text():
+    for text in ("so <|endoftext|> it", "x<|startoftext|>y.", "<|endoftext|><|endoftext|>", "<|EndOfText|> <|endoftext|"):
+        test_words_in_turn_equal_the_whole.hypothesis.inner_test(text)
 
 
 def docs_of(spark, n=60):
@@ -64,7 +70,7 @@ def test_token_files(spark, scratch, monkeypatch, block):
     monkeypatch.setattr(token_files, "BLOCK_IDS", block)
     texts, docs = docs_of(spark)
     write_token_files(docs.repartition(5), f"{scratch}/tokens", WORDS)
-    encoder, start = WordEncoder.cached(WORDS).tokenizer, 0
+    encoder, start = PLAIN_TOKENIZER, 0
     rows = sorted(read_token_files(spark, f"{scratch}/tokens").collect())
     assert len(rows) == len(texts)
     for row, text in zip(rows, texts):
