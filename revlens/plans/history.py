@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import cleaning, history
+from revlens.operators.corrected_totals import CorrectedTotals
+from revlens.operators.period_quantiles import PeriodQuantiles
 from revlens.operators.roles import TRANSACTION_ROLES as ROLES
 from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
@@ -61,3 +63,33 @@ def unify_spellings(spark: SparkSession, folder: str, output: str | None = None)
     names = materialize(cleaning.unified_names(lines, ROLES, NAME_COLUMNS), "unified_names")
     cleaning.with_unified_names(lines, names, NAME_COLUMNS).write.parquet(output or scratch_folder(spark, "unified_lines"))
     return names
+
+
+def _arrival_years(*columns: tuple[DataFrame, str]) -> range:
+    """The calendar years in which rows arrived, over several tables."""
+    bounds = [table.agg(F.year(F.min(column)), F.year(F.max(column))).first() for table, column in columns]
+    years = [y for b in bounds for y in b if y is not None]
+    return range(min(years), max(years) + 1) if years else range(0)
+
+
+def corrected_totals_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Monthly revenue from the last version of each line in current uploads, brought up to date year of arrival by year.
+
+    The totals and what they stand on are stored in ``output``. A call with the same ``output`` goes on after the last
+    year that is in the totals.
+    """
+    lines, files = read_table(spark, folder, "transactions"), read_table(spark, folder, "source_files")
+    stored = CorrectedTotals(output or scratch_folder(spark, "corrected_totals"), ROLES, "txn_id", "loaded_at")
+    for batch, year in enumerate(_arrival_years((lines, "loaded_at"), (files, "uploaded_at"))):
+        stored.merge(batch, lines.where(F.year("loaded_at") == year), files.where(F.year("uploaded_at") <= year))
+    found = stored.totals(spark)
+    return spark.createDataFrame([], "month date, total_revenue double, num_orders bigint") if found is None else found
+
+
+def stored_period_medians(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Approximate median and 90th percentile of revenue per line for every month, quarter, year and in all, from summaries stored in ``output``."""
+    lines = read_table(spark, folder, "transactions")
+    stored = PeriodQuantiles(output or scratch_folder(spark, "period_quantiles"), ROLES)
+    for batch, year in enumerate(_arrival_years((lines, "loaded_at"))):
+        stored.add(batch, lines.where(F.year("loaded_at") == year))
+    return stored.periods(spark)

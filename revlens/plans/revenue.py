@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import money_label, month_short, month_text, percent_label
-from revlens.operators import metrics, segments, trends
+from revlens.operators import cube, metrics, segments, trends
 from revlens.operators.roles import TRANSACTION_ROLES as ROLES
+from revlens.sources.staging import scratch_folder
 from revlens.tables import read_table
 
 REGION = "region"
@@ -223,3 +224,10 @@ def incremental_monthly_upsert(spark: SparkSession, folder: str, table_path: str
 def duplicate_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated line ids with their copies, distinct versions and revenue spread."""
     return metrics.duplicate_rows_audit(transactions(spark, folder), ROLES, "txn_id")
+
+
+def revenue_cube(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Revenue for each subset of month, region, channel and product, stored in ``output`` for drill-down."""
+    target = output or scratch_folder(spark, "revenue_cube")
+    cube.revenue_cube(transactions(spark, folder), ROLES, ["region", "channel", "product"]).write.parquet(target)
+    return spark.read.parquet(target)
