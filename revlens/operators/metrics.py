@@ -18,7 +18,8 @@ from revlens.operators.ranking import ranked
 from revlens.operators.roles import RevenueRoles, revenue_view
 
 
-def _headline_aggs() -> list:
+def headline_aggs() -> list:
+    """The aggregates of the headline figures over a revenue view."""
     total = F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0))
     return [
         total.alias("total_revenue"),
@@ -38,13 +39,13 @@ def headline(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     row, so a row without revenue still counts its units and dates.
     """
     roles = roles.resolve(df)
-    return revenue_view(df, roles).agg(*_headline_aggs())
+    return revenue_view(df, roles).agg(*headline_aggs())
 
 
 def headline_by(df: DataFrame, roles: RevenueRoles, key: str) -> DataFrame:
     """The headline figures per value of the column ``key``."""
     roles = roles.resolve(df)
-    return revenue_view(df, roles, key).groupBy(key).agg(*_headline_aggs())
+    return revenue_view(df, roles, key).groupBy(key).agg(*headline_aggs())
 
 
 def median_order_value(df: DataFrame, roles: RevenueRoles) -> DataFrame:
@@ -59,9 +60,12 @@ def approx_median_order_value(df: DataFrame, roles: RevenueRoles, accuracy: int
     return approx_median(revenue_view(df, roles), "_rev", accuracy)
 
 
-def summary(df: DataFrame, roles: RevenueRoles) -> DataFrame:
-    """The report's seven-field summary: money rounded to cents, period as text."""
-    h = headline(df, roles)
+def summary(df: DataFrame, roles: RevenueRoles, figures: DataFrame | None = None) -> DataFrame:
+    """The report's seven-field summary: money rounded to cents, period as text.
+
+    ``figures`` are the table's headline figures, if they are already at hand.
+    """
+    h = headline(df, roles) if figures is None else figures
     med = median_order_value(df, roles).scalar()
     return h.select(
         round_money(F.col("total_revenue")).alias("total_revenue"),
@@ -79,7 +83,7 @@ def summary_by_year(df: DataFrame, roles: RevenueRoles) -> DataFrame:
     roles = roles.resolve(df)
     dated = df.where(F.col(roles.date).isNotNull()).withColumn("year", F.year(roles.date))
     view = revenue_view(dated, roles, "year")
-    figures = view.groupBy("year").agg(*_headline_aggs()[:5])
+    figures = view.groupBy("year").agg(*headline_aggs()[:5])
     medians = exact_median(view, "_rev", ["year"], out="median_order_value")
     return figures.join(medians, "year", "left").select(
         F.col("year").cast("int").alias("year"), "total_revenue", "num_transactions", "avg_order_value",
@@ -115,11 +119,14 @@ def top_products(df: DataFrame, roles: RevenueRoles, top_n: int = 10) -> DataFra
     The limit runs as a distributed top-k (each task keeps ``top_n`` rows), and
     only those rows are ranked.
     """
+    roles = roles.resolve(df)
+    return best_products(product_revenue(df, roles), roles.product or "product", top_n)
+
+
+def best_products(prod: DataFrame, key: str, top_n: int) -> DataFrame:
+    """The ``top_n`` rows of product totals by revenue, with their rank."""
     if top_n < 0:
         raise ValueError("top_n must not be negative")
-    roles = roles.resolve(df)
-    prod = product_revenue(df, roles)
-    key = roles.product or "product"
     top = prod.orderBy(F.desc("total_revenue"), F.asc(key)).limit(top_n)
     w = Window.orderBy(F.desc("total_revenue"), F.asc(key))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *prod.columns)

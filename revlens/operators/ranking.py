@@ -36,6 +36,13 @@ def ranked(rows: DataFrame, order: list[Column], within: list[str] | tuple[str,
         .withColumn(out, pos).drop("_pid", "_mid", "_off", "_first")
 
 
+def _steady_sum(value: str) -> Column:
+    """The sum of an amount, the same in whatever order rows come: added as decimals where these hold all of it."""
+    amount = F.col(value).try_cast("decimal(38,12)")
+    fits = (F.count(value) == F.count(amount)) & (F.abs(F.sum(amount)) >= 1)
+    return F.when(fits, F.sum(amount).cast("double")).otherwise(F.sum(value).cast("double"))
+
+
 def share_of_total(rows: DataFrame, value: str, within: list[str] | tuple[str, ...] = (),
                    out: str = "revenue_share_pct") -> DataFrame:
     """Add ``value`` as a percentage of its ``within`` group's total (IEEE division).
@@ -45,8 +52,8 @@ def share_of_total(rows: DataFrame, value: str, within: list[str] | tuple[str, .
     from revlens.functions.measures import ieee_divide
     within = list(within)
     if within:
-        totals = rows.groupBy(*within).agg(F.sum(value).alias("_total"))
+        totals = rows.groupBy(*within).agg(_steady_sum(value).alias("_total"))
         return rows.join(totals, within).withColumn(out, ieee_divide(F.col(value), F.col("_total")) * 100) \
             .drop("_total")
-    total = rows.agg(F.sum(value)).scalar()
+    total = rows.agg(_steady_sum(value)).scalar()
     return rows.withColumn(out, ieee_divide(F.col(value), total) * 100)

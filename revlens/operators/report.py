@@ -14,7 +14,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from revlens.functions.labels import chart_title, money_label, month_short, month_text, percent_label
 from revlens.operators import metrics, segments, trends
-from revlens.operators.roles import RevenueRoles
+from revlens.operators.roles import RevenueRoles, revenue_view
+from revlens.sources.staging import materialize
 
 GROWTH_CHART = "growth_rates"
 TREND_CHART = "revenue_trend"
@@ -104,26 +105,69 @@ def _section(df: DataFrame, order_col: str, drop: tuple[str, ...] = (),
     return out.scalar()
 
 
+def report_totals(df: DataFrame, roles: RevenueRoles, segment_cols: list[str]) -> DataFrame:
+    """The headline figures in all, by month, by product and by each segment, from one pass over ``df``.
+
+    ``section`` says which breakdown a row belongs to: ``all``, ``month``, ``product`` or a segment's number. Its
+    value is in the column ``key_<section>``. Rows whose value is null belong to none.
+    """
+    keys = {"month": "_m"} | ({"product": roles.product} if roles.product else {}) | {str(i): s for i, s in enumerate(segment_cols)}
+    view = revenue_view(df, roles, *dict.fromkeys(c for c in keys.values() if c != "_m"))
+    view = view.select("_rev", "_qty", "_d", *[F.col(c).alias(f"key_{k}") for k, c in keys.items()])
+    names = [f"key_{k}" for k in keys]
+    totals = view.groupingSets([[], *[[F.col(n)] for n in names]], *[F.col(n) for n in names]) \
+        .agg(*metrics.headline_aggs(), *[F.grouping(n).alias(f"_all_{n}") for n in names])
+    section = F.lit("all")
+    for k, n in zip(keys, names):
+        section = F.when((F.col(f"_all_{n}") == 0) & F.col(n).isNotNull(), k).when(F.col(f"_all_{n}") == 0, F.lit(None)).otherwise(section)
+    return totals.withColumn("section", section).where("section IS NOT NULL").drop(*[f"_all_{n}" for n in names])
+
+
+def _segment_sections(totals: DataFrame, segment_cols: list[str]) -> dict[str, DataFrame]:
+    """Each segment's values with share and rank; segments of one type are ranked together."""
+    by_type: dict[str, list[int]] = {}
+    for i in range(len(segment_cols)):
+        by_type.setdefault(totals.schema[f"key_{i}"].dataType.simpleString(), []).append(i)
+    found = {}
+    for places in by_type.values():
+        rows = totals.where(F.col("section").isin(*map(str, places))).select(
+            "section", F.coalesce(*[F.col(f"key_{i}") for i in places]).alias("value"), "total_revenue",
+            F.col("num_transactions").alias("num_orders"), "avg_order_value", "revenue_std")
+        shares = segments.share_and_rank(rows, "value", ["section"])
+        for i in places:
+            found[segment_cols[i]] = shares.where(F.col("section") == str(i)).select("rank", F.col("value").alias(segment_cols[i]), *segments.SEGMENT_MEASURES)
+    return found
+
+
 def analysis_report(df: DataFrame, roles: RevenueRoles, segment_cols: list[str], top_n: int = 10) -> DataFrame:
     """One row: summary struct, top products, monthly trend and one array per segment.
 
     Sections keep the report's order (rank or month); empty sections are empty
-    arrays, and non-finite numbers are nulls. Growth is not part of the report.
+    arrays, and non-finite numbers are nulls. Growth is not part of the report. All sections share
+    one stored table of totals; only the median reads ``df`` again.
     """
     roles = roles.resolve(df)
     spark = df.sparkSession
-    summary = metrics.summary(df, roles)
-    summary_col = summary.select(_finite_struct(summary).alias("s")).scalar()
-    top = metrics.top_products(df, roles, top_n)
-    trend = trends.monthly_trend(df, roles).withColumn("_ord", F.col("month"))
+    segs = [s for s in dict.fromkeys(segment_cols) if s in df.columns]
+    totals = materialize(report_totals(df, roles, segs), "report_totals")
+    none = F.lit(0).cast("bigint")
+    figures = totals.where("section = 'all'").agg(  # a table without rows has no totals
+        F.coalesce(F.max("total_revenue"), F.lit(0.0)).alias("total_revenue"), F.coalesce(F.max("total_units"), none).alias("total_units"),
+        F.coalesce(F.max("num_transactions"), none).alias("num_transactions"),
+        *[F.max(c).alias(c) for c in ("avg_order_value", "revenue_std", "period_start", "period_end")])
+    summary = metrics.summary(df, roles, figures)
+    measures = ["total_revenue", F.col("num_transactions").alias("num_orders"), F.col("avg_order_value").alias("avg_revenue")]
+    by_month = totals.where("section = 'month'").select(F.col("key_month").alias("_m"), *measures)
+    trend = trends.gap_free(by_month, []).withColumn("_ord", F.col("month"))
+    if roles.product:
+        top = metrics.best_products(totals.where("section = 'product'").select(F.col("key_product").alias(roles.product), *measures), roles.product, top_n)
+    else:
+        top = metrics.top_products(df, roles, top_n)
     cols = [
-        summary_col.alias("summary"),
+        summary.select(_finite_struct(summary).alias("s")).scalar().alias("summary"),
         _section(top, "rank", drop=("rank",)).alias("top_products"),
         _section(trend, "_ord", drop=("_ord",), rename={"month": month_text(F.col("month"))}).alias("monthly_trend"),
     ]
-    for s in dict.fromkeys(segment_cols):
-        if s in df.columns:
-            seg = segments.segment_analysis(df, s, roles)
-            cols.append(_section(seg, "rank", drop=("rank",)).alias(f"segment_{s}"))
+    ranked_segments = _segment_sections(totals, segs)
+    cols += [_section(ranked_segments[s], "rank", drop=("rank",)).alias(f"segment_{s}") for s in segs]
     return spark.range(1).select(*cols)
-

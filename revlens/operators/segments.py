@@ -24,7 +24,7 @@ def _measures():
     return revenue_measures(F.col("_rev"), mean_name="avg_order_value", with_std=True)
 
 
-def _share_and_rank(per: DataFrame, value_col: str, within: list[str]) -> DataFrame:
+def share_and_rank(per: DataFrame, value_col: str, within: list[str]) -> DataFrame:
     """Share of the breakdown total and rank by revenue (ties by value), per ``within`` group."""
     # Ranking stores the breakdown, so the shares do not aggregate the source again.
     return share_of_total(ranked(per, [F.desc("total_revenue"), F.asc(value_col)], within), "total_revenue", within)
@@ -40,7 +40,7 @@ def _segment_totals(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFra
 
 def segment_analysis(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:
     """Sum, count, mean, sample deviation, share and rank per value of ``segment``."""
-    return _share_and_rank(_segment_totals(df, segment, roles), segment, []).select("rank", segment, *SEGMENT_MEASURES)
+    return share_and_rank(_segment_totals(df, segment, roles), segment, []).select("rank", segment, *SEGMENT_MEASURES)
 
 
 def breakdown_totals(df: DataFrame, segments: list[str], roles: RevenueRoles) -> DataFrame:
@@ -76,7 +76,7 @@ def multi_segment(df: DataFrame, segments: list[str], roles: RevenueRoles) -> Da
     the measures of :func:`segment_analysis`.
     """
     per = breakdown_totals(df, segments, roles)
-    return _share_and_rank(per, "value", ["segment"]).select("segment", "value", "rank", *SEGMENT_MEASURES)
+    return share_and_rank(per, "value", ["segment"]).select("segment", "value", "rank", *SEGMENT_MEASURES)
 
 
 def revenue_share(df: DataFrame, segment: str, roles: RevenueRoles) -> DataFrame:

@@ -37,6 +37,16 @@ def test_multi_segment_scans_once(spark, data_dir):
     assert p.count("FileScan parquet") == 1
 
 
+def test_report_sections_share_one_scan(spark, data_dir):
+    """All sections come from one aggregate; the finished report reads stored tables only."""
+    from revlens.operators import report
+    from revlens.operators.roles import TRANSACTION_ROLES
+    tx = revenue.transactions(spark, f"{data_dir}/sf0.001")
+    assert _plan(report.report_totals(tx, TRANSACTION_ROLES, ["region", "channel"])).count("FileScan parquet") == 1
+    p = _plan(report.analysis_report(tx, TRANSACTION_ROLES, ["region", "channel"]))
+    assert "FileScan parquet" in p and "transactions.parquet" not in p
+
+
 def test_no_python_in_revenue_and_csv_plans(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for df in [revenue.mom_growth(spark, folder), revenue.segment_analysis(spark, folder),
