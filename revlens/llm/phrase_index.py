@@ -101,7 +101,8 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
     starts = both.groupBy("doc").agg(F.collect_set(F.struct("window", "start", "n")).alias("starts"))
     starts = materialize(starts, "phrase-starts")  # at most a few for each word of the text
 
-    words = _with_key(docs).join(starts, "doc").select("doc", "starts", plain_words(F.col("text")).alias("words"))
+    # The documents with a start grow with the table, so both sides are always dealt out by document.
+    words = _with_key(docs).join(starts.hint("merge"), "doc").select("doc", "starts", plain_words(F.col("text")).alias("words"))
     low = lambda s: F.greatest(s["start"] - slop, F.lit(0))
     spans = F.transform("starts", lambda s: F.struct(
         s["window"].alias("window"), s["start"].alias("start"),
