@@ -93,6 +93,28 @@ def _gathered(batches: Iterator[pa.RecordBatch], limit: int = 8 << 20) -> Iterat
         yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 
 
+def _summed(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows that are equal but for ``f`` as one with the sum, as far as ``limit`` rows of a task meet."""
+    waiting, rows = [], 0
+
+    def merged() -> pa.Table:
+        table = pa.Table.from_batches(waiting)
+        keys = [c for c in table.column_names if c != "f"]
+        return table.group_by(keys, use_threads=False).aggregate([("f", "sum")]).rename_columns([*keys, "f"]).select(table.column_names)
+
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= limit:
+            waiting = merged().combine_chunks().to_batches()
+            rows = sum(map(len, waiting))
+            if rows >= limit // 2:
+                yield from waiting
+                waiting, rows = [], 0
+    if rows:
+        yield from merged().to_batches()
+
+
 class _Counted:
     """The words of many chunks, with what counting phrases in them needs."""
 
@@ -148,6 +170,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     empty; a null ``lang`` is ``und``.
     """
     context = docs.sparkSession.sparkContext
+    count = lambda table, each, schema: table.mapInArrow(lambda batches: _summed(each(batches)), schema)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     chunks = texts.mapInArrow(_parse, "lang string, chunk string, own bigint").groupBy("lang", "chunk", "own").agg(F.count("*").alias("times"))
     chunks = materialize(chunks, "phrase-chunks")
@@ -158,7 +181,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
             at, f = c.sums(np.flatnonzero(c.times), c.key)
             yield pa.RecordBatch.from_arrays([c.of(at), c.text(at, 1), pa.array(c.key[at].view(np.int64)), pa.array(f)], ["lang", "phrase", "key", "f"])
 
-    counts = materialize(chunks.mapInArrow(words, "lang string, phrase string, key bigint, f bigint")
+    counts = materialize(count(chunks, words, "lang string, phrase string, key bigint, f bigint")
                          .groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f")), "words")
     single = counts.where(F.col("f") >= min_count)
     known = context.broadcast(_bits(single, "key"))
@@ -170,7 +193,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
             at, f = c.sums(np.flatnonzero(_follows(c.piece, 2) & frequent & np.r_[frequent[1:], False] & (c.times > 0)), c.pairs())
             yield pa.RecordBatch.from_arrays([pa.array(c.key[at].view(np.int64)), pa.array(c.key[at + 1].view(np.int64)), pa.array(f)], ["a", "b", "f"])
 
-    double = chunks.mapInArrow(pairs, "a bigint, b bigint, f bigint").groupBy("a", "b").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+    double = count(chunks, pairs, "a bigint, b bigint, f bigint").groupBy("a", "b").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
     names = single.select("key", "lang", "phrase")
     double = materialize(double.join(names.withColumnRenamed("key", "a"), "a").join(
         names.select(F.col("key").alias("b"), F.col("phrase").alias("next")), "b").select(
@@ -195,7 +218,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
                 at, f = c.sums(np.flatnonzero(run), key)
                 yield pa.RecordBatch.from_arrays([c.of(at), c.text(at, n), pa.array(np.full(len(at), n, np.int32)), pa.array(f)], ["lang", "phrase", "size", "f"])
 
-    many = chunks.mapInArrow(longer, "lang string, phrase string, size int, f bigint").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    many = count(chunks, longer, "lang string, phrase string, size int, f bigint").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
     size = lambda table, n: table.select("lang", "phrase", F.lit(n).alias("size"), "f")
     found = size(single, 1).unionByName(size(double, 2)).unionByName(many.where(F.col("f") >= min_count))
     return materialize(found, "frequent-phrases"), counts.groupBy("lang").agg(F.sum("f").alias("n"))
