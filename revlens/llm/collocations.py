@@ -5,8 +5,8 @@
    occurrences are the dictionary. A chunk also holds the next four words of the sentence piece:
    every phrase of up to five words lies whole in the chunk in which it starts, and only counts there.
 2. *Counting.* Phrases are counted inside distinct chunks, times the chunk's number. A phrase can only be
-   frequent if all its parts are: pairs are counted where both words are frequent, and longer
-   phrases where all their pairs are. The frequent ones are sent to the tasks as a bitmap of fixed size.
+   frequent if all its parts are: pairs are counted where both words are frequent, three words where both
+   pairs are, and longer phrases where all threes are. The frequent ones are sent to the tasks as a bitmap of fixed size.
    A bit set by chance costs a row that is counted and dropped, never a phrase.
 3. *Scoring.* Each cut of a phrase in two compares its count with what the counts of its parts
    would give by chance, in whole decimal numbers.
@@ -130,9 +130,12 @@ class _Counted:
         own = np.arange(len(self.start)) - first[self.chunk] < batch.column("own").to_numpy()[self.chunk]
         self.times = np.where(own, batch.column("times").to_numpy()[self.chunk], 0)  # overlaps count in the next chunk
 
-    def pairs(self) -> np.ndarray:
-        """A key for each word with the next one."""
-        return mix(self.key * _PAIR + np.r_[self.key[1:], self.key[:1]])
+    def keys(self, n: int) -> np.ndarray:
+        """A key for each word with the ``n - 1`` words after it."""
+        key = self.key
+        for i in range(1, n):
+            key = mix(key * _PAIR + np.roll(self.key, -i))
+        return key
 
     def sums(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One place for each distinct key among the words ``at``, and how often it occurs."""
@@ -190,7 +193,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
         for batch in _gathered(batches):
             c = _Counted(batch)
             frequent = _may_hold(known.value, c.key)
-            at, f = c.sums(np.flatnonzero(_follows(c.piece, 2) & frequent & np.r_[frequent[1:], False] & (c.times > 0)), c.pairs())
+            at, f = c.sums(np.flatnonzero(_follows(c.piece, 2) & frequent & np.r_[frequent[1:], False] & (c.times > 0)), c.keys(2))
             yield pa.RecordBatch.from_arrays([pa.array(c.key[at].view(np.int64)), pa.array(c.key[at + 1].view(np.int64)), pa.array(f)], ["a", "b", "f"])
 
     double = count(chunks, pairs, "a bigint, b bigint, f bigint").groupBy("a", "b").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
@@ -204,23 +207,31 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
             a, b = (batch.column(k).to_numpy().view(U) for k in ("a", "b"))
             yield pa.RecordBatch.from_arrays([pa.array(mix(a * _PAIR + b).view(np.int64))], ["key"])
 
-    joined = context.broadcast(_bits(double.select("a", "b").mapInArrow(keys, "key bigint"), "key"))
-
-    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            c = _Counted(batch)
-            pair = c.pairs()
-            holds = _follows(c.piece, 2) & _may_hold(joined.value, pair)
-            run, key = holds & (c.times > 0), pair
-            for n in range(3, LONGEST + 1):
-                run = run & np.r_[holds[n - 2:], np.zeros(n - 2, bool)][:len(run)]
-                key = mix(key * _PAIR + np.r_[c.key[n - 1:], c.key[:n - 1]][:len(key)])
-                at, f = c.sums(np.flatnonzero(run), key)
-                yield pa.RecordBatch.from_arrays([c.of(at), c.text(at, n), pa.array(np.full(len(at), n, np.int32)), pa.array(f)], ["lang", "phrase", "size", "f"])
-
-    many = count(chunks, longer, "lang string, phrase string, size int, f bigint").groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
+    def longer(parts: DataFrame, n_parts: int, sizes: tuple[int, ...]) -> DataFrame:
+        """Phrases of ``sizes`` words of which all parts of ``n_parts`` words are in ``parts``, by their ``key``."""
+        frequent = context.broadcast(_bits(parts, "key"))
+
+        def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _gathered(batches):
+                c = _Counted(batch)
+                part = _follows(c.piece, n_parts) & _may_hold(frequent.value, c.keys(n_parts))
+                for n in sizes:
+                    whole = part & (c.times > 0)
+                    for i in range(1, n - n_parts + 1):
+                        whole &= np.r_[part[i:], np.zeros(i, bool)][:len(part)]
+                    key = c.keys(n)
+                    at, f = c.sums(np.flatnonzero(whole), key)
+                    yield pa.RecordBatch.from_arrays([c.of(at), c.text(at, n), pa.array(np.full(len(at), n, np.int32)), pa.array(key[at].view(np.int64)), pa.array(f)],
+                                                     ["lang", "phrase", "size", "key", "f"])
+
+        found = count(chunks, phrases, "lang string, phrase string, size int, key bigint, f bigint")
+        found = found.groupBy("lang", "phrase", "size", "key").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+        return materialize(found, "longer-phrases")
+
+    triple = longer(double.select("a", "b").mapInArrow(keys, "key bigint"), 2, (3,))
+    many = longer(triple, 3, (4, 5)).unionByName(triple).drop("key")
     size = lambda table, n: table.select("lang", "phrase", F.lit(n).alias("size"), "f")
-    found = size(single, 1).unionByName(size(double, 2)).unionByName(many.where(F.col("f") >= min_count))
+    found = size(single, 1).unionByName(size(double, 2)).unionByName(many)
     return materialize(found, "frequent-phrases"), counts.groupBy("lang").agg(F.sum("f").alias("n"))
 
 
