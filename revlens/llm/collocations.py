@@ -80,8 +80,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[first] + i)), chunks, pa.array(after - first)], ["lang", "chunk", "own"])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Batches joined to about ``limit`` bytes, so that equal phrases meet before they are sent."""
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches joined to about ``limit`` bytes; the arrays to count a text take some fifty times its size."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
