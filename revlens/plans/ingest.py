@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_name
-from revlens.sources import csv_tables, csv_text, dispatch, workbooks
+from revlens.sources import column_roles, csv_tables, csv_text, dispatch, workbooks
 from revlens.sources.files import ReadOptions
 from revlens.sources.staging import materialize, scratch_folder
 from revlens.tables import read_table
@@ -208,10 +208,21 @@ def csv_load_with_schema(spark: SparkSession, folder: str, options: ReadOptions
     return csv_tables.declared_columns(u.data, u.loaded_names, options.column_types, options.null_tokens, options.thousands)
 
 
-def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loadable CSV record as one typed revenue row, bound by header name."""
+def match_column_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the loadable CSV uploads with the role that its values suggest, whatever its header says."""
     u = Uploads(spark, folder)
-    return csv_tables.revenue_table(u.data, u.loaded_names)
+    return column_roles.match_roles(u.loaded_names, column_roles.profile(u.long))
+
+
+def csv_typed_rows(spark: SparkSession, folder: str, unknown_headers: bool = False) -> DataFrame:
+    """Every loadable CSV record as one typed revenue row, bound by header name.
+
+    With ``unknown_headers``, a file whose headers name no revenue, quantity, date or product column
+    gets the one that its values suggest.
+    """
+    u = Uploads(spark, folder)
+    matched = column_roles.match_roles(u.loaded_names, column_roles.profile(u.long)) if unknown_headers else None
+    return csv_tables.revenue_table(u.data, u.loaded_names, matched=matched)
 
 
 def csv_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import money_label, month_short, month_text, percent_label
-from revlens.operators import cube, metrics, segments, trends
+from revlens.operators import cube, drivers, forecast, metrics, segments, trends
 from revlens.operators.roles import TRANSACTION_ROLES as ROLES
 from revlens.sources.staging import scratch_folder
 from revlens.tables import read_table
@@ -231,3 +231,13 @@ def revenue_cube(spark: SparkSession, folder: str, output: str | None = None) ->
     target = output or scratch_folder(spark, "revenue_cube")
     cube.revenue_cube(transactions(spark, folder), ROLES, ["region", "channel", "product"]).write.parquet(target)
     return spark.read.parquet(target)
+
+
+def growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue change by product, split into units sold and price."""
+    return drivers.growth_drivers(transactions(spark, folder), ROLES)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per region for the coming year, and what the same rule gave for the last one."""
+    return forecast.revenue_forecast(transactions(spark, folder), ROLES, REGION)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators.roles import TRANSACTION_ROLES as ROLES
 from revlens.plans.revenue import CHANNEL, LATE_GRACE_DAYS, REGION, TOP_N
 from revlens.sources.staging import scratch_folder
-from revlens.streaming import ingest, revenue
+from revlens.streaming import heavy_products, ingest, revenue
 from revlens.streaming.revenue import StreamTarget
 from revlens.streaming.tables import VersionedTable, stream_table
 from revlens.tables import read_table
@@ -75,3 +75,10 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = _target(spark, "stream_csv_ingest")
     ingest.run_csv_ingest(spark, folder, stream_table(spark, folder, "source_files"), t).awaitTermination()
     return ingest.read_csv_ingest(spark, t)
+
+
+def stream_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with at least one percent of gross revenue, from a summary of fixed size over the sale-row stream."""
+    t = _target(spark, "stream_heavy_products")
+    heavy_products.run_heavy_products(_sale_rows(spark, folder), ROLES, t).awaitTermination()
+    return heavy_products.read_heavy_products(spark, t)

@@ -41,6 +41,9 @@ ROLE_NAMES = {
     "revenue": ("revenue", "amount", "total"),
 }
 
+# Columns of the typed table that can be found by their values, with their role's name.
+MATCHED_ROLES = {"txn_date": "date", "product": "product", "quantity": "quantity", "revenue": "revenue"}
+
 
 def null_token(value: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """The value, or null when it is missing or exactly one of ``tokens``."""
@@ -192,15 +195,27 @@ def declared_columns(data: DataFrame, names: DataFrame, types: Mapping[str, str]
     return texts.select("file_id", "record_no", *columns, bad.alias("bad_values"))
 
 
-def revenue_table(data: DataFrame, names: DataFrame, roles: dict[str, tuple[str, ...]] = ROLE_NAMES) -> DataFrame:
+def with_matched_positions(positions: DataFrame, matched: DataFrame) -> DataFrame:
+    """Fill roles that no header names from ``matched`` (file, position, role), unless the column already has another role."""
+    found = matched.groupBy("file_id").agg(*(F.min(F.when(F.col("role") == role, F.col("position"))).alias(f"_{column}")
+                                             for column, role in MATCHED_ROLES.items()))
+    taken = F.array(*ROLE_NAMES)
+    free = {c: F.coalesce(c, F.when(~F.coalesce(F.array_contains(F.array_compact(taken), F.col(f"_{c}")), F.lit(False)), F.col(f"_{c}"))) for c in MATCHED_ROLES}
+    return positions.join(found, "file_id", "left").withColumns(free).select("file_id", *ROLE_NAMES)
+
+
+def revenue_table(data: DataFrame, names: DataFrame, roles: dict[str, tuple[str, ...]] = ROLE_NAMES,
+                  matched: DataFrame | None = None) -> DataFrame:
     """All CSV data records as one typed revenue table.
 
     Each record keeps its ``file_id`` and ``record_no``; role columns are picked
     by header name, missing-value tokens become nulls, dates are parsed with the
     accepted formats and money text loses currency signs and separators. A file
-    that lacks a role has nulls there.
+    that lacks a role has nulls there, unless ``matched`` finds a column for it by its values.
     """
     pos = role_positions(names, roles)
+    if matched is not None:
+        pos = with_matched_positions(pos, matched)
     joined = data.join(pos, "file_id", "left")
 
     def field(r: str) -> Column:

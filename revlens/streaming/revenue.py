@@ -37,7 +37,7 @@ class StreamTarget:
         return cls(checkpoint=f"{base}/checkpoint", table=f"{base}/table")
 
 
-def _start(agg: DataFrame, target: StreamTarget, mode: str,
+def start_stream(agg: DataFrame, target: StreamTarget, mode: str,
            write: Callable[[DataFrame, int, VersionedTable], None], once: bool) -> StreamingQuery:
     table = VersionedTable(target.table)
     writer = agg.writeStream.outputMode(mode).option("checkpointLocation", target.checkpoint) \
@@ -63,7 +63,7 @@ def monthly_totals(stream: DataFrame, roles: RevenueRoles) -> DataFrame:
 
 def run_monthly_trend(stream: DataFrame, roles: RevenueRoles, target: StreamTarget, once: bool = True) -> StreamingQuery:
     """Keep the monthly totals table current; complete output rewrites the small table."""
-    return _start(monthly_totals(stream, roles), target, "complete", _replace, once)
+    return start_stream(monthly_totals(stream, roles), target, "complete", _replace, once)
 
 
 def read_monthly_trend(spark: SparkSession, target: StreamTarget) -> DataFrame:
@@ -90,7 +90,7 @@ def summary_totals(stream: DataFrame, roles: RevenueRoles) -> DataFrame:
 
 
 def run_summary_totals(stream: DataFrame, roles: RevenueRoles, target: StreamTarget, once: bool = True) -> StreamingQuery:
-    return _start(summary_totals(stream, roles), target, "complete", _replace, once)
+    return start_stream(summary_totals(stream, roles), target, "complete", _replace, once)
 
 
 def segment_totals(stream: DataFrame, roles: RevenueRoles, segments: list[str]) -> DataFrame:
@@ -106,7 +106,7 @@ def segment_totals(stream: DataFrame, roles: RevenueRoles, segments: list[str])
 
 def run_segment_totals(stream: DataFrame, roles: RevenueRoles, segments: list[str], target: StreamTarget,
                        once: bool = True) -> StreamingQuery:
-    return _start(segment_totals(stream, roles, segments), target, "complete", _replace, once)
+    return start_stream(segment_totals(stream, roles, segments), target, "complete", _replace, once)
 
 
 def product_totals(stream: DataFrame, roles: RevenueRoles) -> DataFrame:
@@ -129,7 +129,7 @@ def run_top_products(stream: DataFrame, roles: RevenueRoles, target: StreamTarge
     def write(batch: DataFrame, batch_id: int, table: VersionedTable) -> None:
         top = batch.orderBy(F.desc("total_revenue"), F.asc(product)).limit(top_n)
         table.replace(top, batch_id)
-    return _start(product_totals(stream, roles), target, "complete", write, once)
+    return start_stream(product_totals(stream, roles), target, "complete", write, once)
 
 
 def read_top_products(spark: SparkSession, target: StreamTarget, product: str = "product") -> DataFrame:
@@ -155,7 +155,7 @@ def late_totals(stream: DataFrame, roles: RevenueRoles, loaded_col: str, grace_d
 
 def run_late_rows(stream: DataFrame, roles: RevenueRoles, loaded_col: str, grace_days: int, target: StreamTarget,
                   once: bool = True) -> StreamingQuery:
-    return _start(late_totals(stream, roles, loaded_col, grace_days), target, "complete", _replace, once)
+    return start_stream(late_totals(stream, roles, loaded_col, grace_days), target, "complete", _replace, once)
 
 
 def read_late_rows(spark: SparkSession, target: StreamTarget) -> DataFrame:
@@ -180,7 +180,7 @@ def run_run_status(events: DataFrame, target: StreamTarget, once: bool = True) -
     """Merge each micro-batch's changed attempts into the attempts table (update mode)."""
     def write(batch: DataFrame, batch_id: int, table: VersionedTable) -> None:
         table.merge(batch, ["run_id", "attempt"], batch_id)
-    return _start(attempt_updates(events), target, "update", write, once)
+    return start_stream(attempt_updates(events), target, "update", write, once)
 
 
 def read_run_status(spark: SparkSession, target: StreamTarget, run_table: DataFrame) -> DataFrame:
