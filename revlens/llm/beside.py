@@ -19,15 +19,27 @@ from pyspark.sql import types as T
 
 from revlens.llm.arrays import from_byte_planes, pieces
 
+#: Text whose records one task holds at a time. They take up to about 30 times as much memory in Python.
+PART_BYTES = 12 << 20
+
 
 def partitions(spark: SparkSession) -> int:
-    """How many partitions the cluster's settings ask for; parts of packed arrays follow it."""
+    """How many partitions the cluster's settings ask for."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def block_count(spark: SparkSession) -> int:
-    """A prime at or above the partition count, so that ids in steps still spread evenly."""
-    n = partitions(spark) | 1
+def part_count(docs: DataFrame) -> int:
+    """Into how many parts to deal what a step finds in the texts of ``docs``, so that each stays equally large at any size.
+
+    There is a part for every ``PART_BYTES`` of text, and at least one for every core. Only the lengths are read, in one pass.
+    """
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // PART_BYTES))
+
+
+def block_count(parts: int) -> int:
+    """A prime at or above the number of parts, so that ids in steps still spread evenly."""
+    n = parts | 1
     while any(n % k == 0 for k in range(3, int(n ** 0.5) + 1, 2)):
         n += 2
     return n
@@ -35,16 +47,15 @@ def block_count(spark: SparkSession) -> int:
 
 def texts_beside_notes(docs: DataFrame, notes: DataFrame, dtypes: dict[str, str],
                        each: Callable[[dict[str, np.ndarray], pa.RecordBatch], Iterator[pa.RecordBatch]],
-                       schema: str, carry: bool = True) -> DataFrame:
+                       schema: str, parts: int, carry: bool = True) -> DataFrame:
     """Call ``each(notes of the block, batch of documents)`` for all documents.
 
     ``docs`` has ``doc_id`` and ``text``. With ``carry``, its other columns come as the struct
     ``carried``, which each returned batch must hold first. ``notes`` has ``block`` (``doc_id`` modulo
-    ``block_count``) and one packed binary column for each entry of ``dtypes``, of
+    ``block_count(parts)``) and one packed binary column for each entry of ``dtypes``, of
     which the first is ``doc``. The notes come sorted by ``doc``.
     """
-    spark = docs.sparkSession
-    blocks = block_count(spark)
+    blocks = block_count(parts)
     others = [c for c in docs.columns if c != "text"] if carry else ["doc_id"]
     texts = docs.select(F.coalesce(F.pmod("doc_id", F.lit(blocks)), F.lit(0)).cast("int").alias("block"),
                         F.lit(True).alias("is_text"), "doc_id",
@@ -70,7 +81,7 @@ def texts_beside_notes(docs: DataFrame, notes: DataFrame, dtypes: dict[str, str]
             for piece in pieces(iter([batch.slice(n_notes).select(["doc_id", "text", "carried"])])):
                 yield from each(joined, piece)
 
-    dealt = both.repartition(partitions(spark), "block").sortWithinPartitions("is_text")
+    dealt = both.repartition(parts, "block").sortWithinPartitions("is_text")
     if not carry:
         return dealt.mapInArrow(run, schema)
     carried = T.StructType([T.StructField("carried", texts.schema["carried"].dataType)])

@@ -1,0 +1,31 @@
+"""Sets of hashes as bitmaps of fixed size, small enough to send to every task.
+
+Every hash of the set is found. Others may be found too, the more the fuller the bitmap is, so a
+bitmap only serves where such a hash costs time but never a result.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revlens.llm.arrays import U
+
+BITMAP_BITS = 1 << 26
+_BUCKET = 1 << 15  # bits in one of Spark's bitmaps
+
+
+def hash_bitmap(table: DataFrame, key: str) -> np.ndarray:
+    """A bitmap of the hashes in a column: at most ``BITMAP_BITS`` bits come to the driver, whatever the table's size."""
+    bit = F.pmod(F.col(key), F.lit(BITMAP_BITS))
+    parts = table.groupBy(F.floor(bit / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg((bit % _BUCKET).cast("bigint")).alias("bits"))
+    found = np.zeros((BITMAP_BITS // _BUCKET, _BUCKET // 8), np.uint8)
+    for row in parts.collect():
+        found[row["bucket"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return found.ravel()
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = (keys & U(BITMAP_BITS - 1)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)

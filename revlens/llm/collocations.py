@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import RollingHash, U, lower_ascii, mix, slices, text_bytes
+from revlens.llm.bitmaps import hash_bitmap, may_hold
 from revlens.sources.staging import materialize
 
 MIN_COUNT = 100
 LONGEST = 5
 #: One word in so many starts a chunk.
 CHUNK_WORDS = 32
-BITMAP_BITS = 1 << 26
-_BUCKET = 1 << 15  # bits in one of Spark's bitmaps
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _GAPS = _BREAKS | np.isin(np.arange(256), [0x20, 0x09])
 _PAIR = U(0x9E3779B97F4A7C15)
@@ -151,21 +150,6 @@ class _Counted:
         return self.langs.take(pa.array(self.lang[at]))
 
 
-def _bits(table: DataFrame, key: str) -> np.ndarray:
-    """A bitmap of the hashes in a column: at most ``BITMAP_BITS`` bits come to the driver, whatever the table's size."""
-    bit = F.pmod(F.col(key), F.lit(BITMAP_BITS))
-    parts = table.groupBy(F.floor(bit / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg((bit % _BUCKET).cast("bigint")).alias("bits"))
-    found = np.zeros((BITMAP_BITS // _BUCKET, _BUCKET // 8), np.uint8)
-    for row in parts.collect():
-        found[row["bucket"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return found.ravel()
-
-
-def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = (keys & U(BITMAP_BITS - 1)).astype(np.int64)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``phrase``, ``size`` (1 to 5 words) and ``f`` of all phrases with at least ``min_count`` occurrences; words in all by ``lang``.
 
@@ -187,12 +171,12 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     counts = materialize(count(chunks, words, "lang string, phrase string, key bigint, f bigint")
                          .groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f")), "words")
     single = counts.where(F.col("f") >= min_count)
-    known = context.broadcast(_bits(single, "key"))
+    known = context.broadcast(hash_bitmap(single, "key"))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches):
             c = _Counted(batch)
-            frequent = _may_hold(known.value, c.key)
+            frequent = may_hold(known.value, c.key)
             at, f = c.sums(np.flatnonzero(_follows(c.piece, 2) & frequent & np.r_[frequent[1:], False] & (c.times > 0)), c.keys(2))
             yield pa.RecordBatch.from_arrays([pa.array(c.key[at].view(np.int64)), pa.array(c.key[at + 1].view(np.int64)), pa.array(f)], ["a", "b", "f"])
 
@@ -209,12 +193,12 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
 
     def longer(parts: DataFrame, n_parts: int, sizes: tuple[int, ...]) -> DataFrame:
         """Phrases of ``sizes`` words of which all parts of ``n_parts`` words are in ``parts``, by their ``key``."""
-        frequent = context.broadcast(_bits(parts, "key"))
+        frequent = context.broadcast(hash_bitmap(parts, "key"))
 
         def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _gathered(batches):
                 c = _Counted(batch)
-                part = _follows(c.piece, n_parts) & _may_hold(frequent.value, c.keys(n_parts))
+                part = _follows(c.piece, n_parts) & may_hold(frequent.value, c.keys(n_parts))
                 for n in sizes:
                     whole = part & (c.times > 0)
                     for i in range(1, n - n_parts + 1):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import RollingHash, U, deal, gather, mix, pieces, slices, text_bytes, words
-from revlens.llm.beside import block_count, partitions, texts_beside_notes
+from revlens.llm.beside import block_count, part_count, texts_beside_notes
 
 _RUNS = {"rank": "u8", "doc": "i8", "line": "i4", "lines": "i4"}
 _COPIES = {"doc": "i8", "line": "i4", "lines": "i4", "rank": "u8"}
@@ -99,8 +99,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     nothing. Fully repeated rows are one document and leave each other alone. Columns of ``docs``
     named like the new ones are replaced; all others are carried through.
     """
-    spark = docs.sparkSession
-    parts, blocks = partitions(spark), block_count(spark)
+    parts = part_count(docs)
+    blocks = block_count(parts)
     docs = docs.drop("n_lines", "n_removed", "n_runs").withColumn("doc_id", F.col("doc_id").cast("bigint"))
     kinds = [f"copy_{n}" for n in _COPIES]
 
@@ -173,7 +173,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
         columns = [pa.array(texts, pa.string()), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3))]
         yield pa.RecordBatch.from_arrays([batch.column("carried"), *columns], ["carried", "text", "n_lines", "n_removed", "n_runs"])
 
-    out = texts_beside_notes(docs, notes, _COPIES, cut, "text string, n_lines bigint, n_removed bigint, n_runs bigint")
+    out = texts_beside_notes(docs, notes, _COPIES, cut, "text string, n_lines bigint, n_removed bigint, n_runs bigint", parts)
     carried = [F.col("text") if c == "text" else F.col(f"carried.`{c}`") for c in docs.columns]
     return out.select(*carried, "n_lines", "n_removed", "n_runs")
 

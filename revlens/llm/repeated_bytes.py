@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import RollingHash, U, deal, gather, pieces, slices, text_bytes
-from revlens.llm.beside import block_count, partitions, texts_beside_notes
+from revlens.llm.beside import block_count, part_count, texts_beside_notes
 from revlens.sources.staging import materialize
 
 GRAM = 20
@@ -299,15 +299,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     Rows that share a ``doc_id`` never cause deletion in each other. Texts shorter than ``length``
     stay. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    parts, blocks = partitions(spark), block_count(spark)
+    parts = part_count(docs)
+    blocks = block_count(parts)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.mapInArrow(_find_runs(length, parts, blocks),
                             f"part int, {_packed(_RUNS)}, {_packed(f'span_{n}' for n in _SPANS)}")
     notes = materialize(found.repartition(parts, "part").mapInArrow(
         _settle_runs(blocks), f"block int, {_packed(_SPANS)}, {_packed(_ASKS)}"), "repeated-bytes-runs")
     strings = texts_beside_notes(docs, notes.where("ask_doc is not null"), _ASKS, _fetch_strings(length, parts * ROUNDS),
-                                 "part int, doc binary, at binary, bytes_in binary, data binary", carry=False)
+                                 "part int, doc binary, at binary, bytes_in binary, data binary", parts, carry=False)
     refined = materialize(strings.repartition(parts, "part").mapInArrow(
         _refine(length, blocks), f"block int, {_packed(_SPANS)}"), "repeated-bytes-refined")
     spans = notes.where("doc is not null").select("block", *_SPANS).unionByName(refined)
@@ -333,7 +333,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 [batch.column("carried").slice(i, j - i), pa.array(sizes), pa.array(removed), pa.array(total(opens)), kept],
                 ["carried", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    out = texts_beside_notes(docs, spans, _SPANS, cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    out = texts_beside_notes(docs, spans, _SPANS, cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", parts)
     return out.select("carried.doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 

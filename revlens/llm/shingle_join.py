@@ -4,7 +4,8 @@ Two similar sets share a token within the first fifth of both, in any one order
 all tokens (the prefix filter). The order used here is rare tokens first:
 
 1. *Token classes.* All tokens are counted. Those of more than ``FREQUENT`` texts
-   (passages and boilerplate) form the frequent class and come last in the order.
+   (passages and boilerplate) form the frequent class and come last in the order. Tasks know the
+   class by a bitmap of fixed size; a rare token that it takes for a frequent one only costs time.
 2. *Single tokens.* Prefixes of rare tokens are indexed token by token. Texts that
    meet at their first common token, and whose sizes and places still allow the
    similarity, are pairs to verify.
@@ -16,8 +17,9 @@ all tokens (the prefix filter). The order used here is rare tokens first:
    differ in d tokens differ in d bits at most, so no similar pair is lost. It then counts
    the common tokens of the pairs that are left, and of families in blocks.
 
-Shingles are 64-bit hashes. Equal sets within a batch are linked at once and go on
-as one, so copies in their thousands send a few records.
+Shingles are 64-bit hashes. Equal sets within a batch are linked at once and go on as one.
+Those of different batches are linked by a hash of the whole set, and only the one with the
+smallest id is compared with other sets. So copies in their thousands cost little more than one text.
 """
 
 from __future__ import annotations
@@ -30,14 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import RollingHash, U, deal, gather, lower_ascii, mix, pieces, slices, text_bytes, words
-from revlens.llm.beside import block_count, partitions, texts_beside_notes
+from revlens.llm.beside import block_count, part_count, texts_beside_notes
+from revlens.llm.bitmaps import hash_bitmap, may_hold
 from revlens.llm.components import connected_components
 from revlens.sources.staging import materialize
 
 WORDS = 5
 FREQUENT = 64
-#: At most so many tokens form the frequent class; they are sent to all tasks (8 bytes each).
-MOST_FREQUENT = 1 << 18
 FAMILY_BLOCK = 1024
 _ENTRIES = {"token": "u8", "doc": "i8", "n": "i4", "place": "i4", "before": "u4", "combined": "u1"}
 _SIZES = {"size_doc": "i8", "size_n": "i8", "size_known": "i1"}
@@ -84,11 +85,16 @@ def _batch_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return ids, known, np.bincount(doc, minlength=len(ids)), doc, token
 
 
-def _first_of_equal(ids: np.ndarray, known: np.ndarray, n: np.ndarray, doc: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """For each row, the row of the smallest id in the batch with the same set (itself if none, -1 if empty or unnamed)."""
+def _set_names(n: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """A hash of each whole set."""
     total = np.r_[U(0), np.cumsum(mix(token), dtype=U)]
     first = np.cumsum(n) - n
-    name = mix(total[first + n] - total[first] + n.astype(U))
+    return mix(total[first + n] - total[first] + n.astype(U))
+
+
+def _first_of_equal(ids: np.ndarray, known: np.ndarray, n: np.ndarray, doc: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """For each row, the row of the smallest id in the batch with the same set (itself if none, -1 if empty or unnamed)."""
+    name = _set_names(n, token)
     rows = np.flatnonzero(known & (n > 0))
     order = rows[np.lexsort((ids[rows], name[rows]))]
     opens = np.r_[np.ones(min(1, len(order)), bool), name[order][1:] != name[order][:-1]]
@@ -99,19 +105,19 @@ def _first_of_equal(ids: np.ndarray, known: np.ndarray, n: np.ndarray, doc: np.n
 
 
 def _sketches(ids: np.ndarray, n: np.ndarray, doc: np.ndarray, token: np.ndarray) -> list[bytes]:
-    """For each set: id, size, and for every bit whether an odd number of tokens fall on it."""
+    """For each set: id, size, hash of the whole, and for every bit whether an odd number of tokens fall on it."""
     bits = np.where(n > 0, 1 << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64), 0)
     first = np.cumsum(bits) - bits
     odd = np.bincount(first[doc] + (mix(token) & (bits[doc] - 1).astype(U)).astype(np.int64), minlength=int(bits.sum())) & 1
     packed = np.packbits(odd.astype(np.uint8)).tobytes()
-    head = np.stack([ids, n], 1).astype("<i8")
+    head = np.stack([ids.astype("<i8"), n.astype("<i8"), _set_names(n, token).view(np.int64)], 1)
     return [head[i].tobytes() + packed[first[i] // 8:(first[i] + bits[i]) // 8] for i in np.flatnonzero(n > 0)]
 
 
 def may_be_similar(a: bytes, b: bytes) -> bool:
     """Whether two sketches allow the similarity: the sets differ in a ninth of their sizes' sum at most."""
     n = int(np.frombuffer(a, "<i8", 1, 8)[0] + np.frombuffer(b, "<i8", 1, 8)[0])
-    x, y = np.frombuffer(a, np.uint8, offset=16), np.frombuffer(b, np.uint8, offset=16)
+    x, y = np.frombuffer(a, np.uint8, offset=24), np.frombuffer(b, np.uint8, offset=24)
     while len(x) != len(y):  # a sketch folds to half its length
         if len(x) < len(y):
             x, y = y, x
@@ -123,7 +129,7 @@ def _entries(ids, n, doc, token, frequent: np.ndarray) -> dict[str, np.ndarray]:
     """Index entries of the sets: prefixes of rare tokens, and combinations where a prefix reaches frequent ones."""
     if not len(doc):
         return {k: np.zeros(0, t) for k, t in _ENTRIES.items()}
-    common = np.isin(token, frequent)
+    common = may_hold(frequent, token)
     order = np.lexsort((token, common, doc))
     doc, token, common = doc[order], token[order], common[order]
     first = np.cumsum(n) - n
@@ -250,8 +256,8 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Every two similar documents are connected by the links, directly or over others that are
     similar in turn; links between all members of a large group are not written out.
     """
-    spark = docs.sparkSession
-    parts, blocks = partitions(spark), block_count(spark)
+    parts = part_count(docs)
+    blocks = block_count(parts)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,12 +275,11 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             opens = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
             total = np.add.reduceat(times, opens)
             keep = total > FREQUENT
-            yield pa.RecordBatch.from_arrays([pa.array(token[opens][keep].view(np.int64)), pa.array(total[keep].astype(np.int64))], ["token", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array(token[opens][keep].view(np.int64))], ["token"])
 
     counts = docs.mapInArrow(count, f"part int, {_packed(['token', 'times'])}").repartition(parts, "part")
-    counts = materialize(counts.mapInArrow(most, "token bigint, times bigint"), "frequent-shingles")
-    frequent = np.array([r["token"] for r in counts.orderBy(F.desc("times"), "token").limit(MOST_FREQUENT).collect()], np.int64).view(U)
-    frequent = spark.sparkContext.broadcast(np.sort(frequent))
+    counts = materialize(counts.mapInArrow(most, "token bigint"), "frequent-shingles")
+    frequent = docs.sparkSession.sparkContext.broadcast(hash_bitmap(counts, "token"))
     names = [*_ENTRIES, *_SIZES, *_LINKS, "sketch"]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,15 +320,21 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc = [int.from_bytes(x[:8], "little", signed=True) for x in batch.column("sketch").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), batch.column("sketch")], ["doc", "sketch"])
+            head = np.frombuffer(b"".join(x[:24] for x in batch.column("sketch").to_pylist()), "<i8").reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(head[:, 0]), pa.array(head[:, 2]), batch.column("sketch")], ["doc", "set", "sketch"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
             yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(x, y) for x, y in both], pa.bool_()))
 
-    sketches = materialize(found.where("sketch is not null").select("sketch").mapInArrow(name, "doc bigint, sketch binary"), "shingle-sketches")
+    # Of equal sets only the one with the smallest id goes on. It stands wherever the others do, so no link is lost.
+    sketches = materialize(found.where("sketch is not null").select("sketch").mapInArrow(name, "doc bigint, set bigint, sketch binary"), "shingle-sketches")
+    first = materialize(sketches.groupBy("set").agg(F.min("doc").alias("first")), "distinct-sets")
+    named = sketches.join(first, "set")
+    copies = copies.unionByName(named.where("doc != first").select(F.col("first").alias("a"), F.col("doc").alias("b")))
+    sketches = materialize(named.where("doc = first").select("doc", "sketch").dropDuplicates(["doc", "sketch"]), "shingle-sketches")
+    ties = ties.join(sketches.select(F.col("doc").alias("b")), "b", "left_semi").select("a", "b")
     pairs = materialize(pairs, "shingle-pairs").join(sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("sketch_a")), "a").join(
         sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("sketch_b")), "b")
     pairs = materialize(pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint").distinct(), "shingle-pairs")
@@ -364,7 +375,7 @@ def similar_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("group", pa.int64()), ("role", pa.int32()), ("doc", pa.int64()), ("tokens", pa.binary())]))
                 rows = []
 
-    sets = texts_beside_notes(docs, notes, {"doc": "i8", "group": "i8", "role": "u1"}, send, "group bigint, role int, doc bigint, tokens binary", carry=False)
+    sets = texts_beside_notes(docs, notes, {"doc": "i8", "group": "i8", "role": "u1"}, send, "group bigint, role int, doc bigint, tokens binary", parts, carry=False)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, waiting = None, []

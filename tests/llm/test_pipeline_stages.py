@@ -40,7 +40,7 @@ def test_toxicity_keeps_what_no_label_speaks_against(spark, docs, folder):
 
 def test_line_dedup_shortens_later_texts(spark, docs, folder):
     found = dict(kept(spark, "line dedup", docs, folder))
-    assert found[6] == "first line\n" + text + "\nlast line"[:0] + "\nlast line" or found[6] == "first line\nlast line"
+    assert found[6] == "first line\nlast line"
     assert found[7] == "another end" and found[3] is None and found[4] == "" and found[None] == "no id here"
 
 
