@@ -5,25 +5,27 @@
    occurrences are the dictionary. A chunk also holds the next four words of the sentence piece:
    every phrase of up to five words lies whole in the chunk in which it starts, and only counts there.
 2. *Counting.* Phrases are counted inside distinct chunks, times the chunk's number. A phrase can only be
-   frequent if all its parts are: pairs are counted where both words are frequent, three words where both
-   pairs are, and longer phrases where all threes are. The frequent ones are sent to the tasks as a bitmap of fixed size.
+   frequent if all its parts are: pairs are counted where both words are frequent, and each longer phrase where
+   both phrases one word shorter are. The frequent ones are sent to the tasks as a bitmap of fixed size.
    A bit set by chance costs a row that is counted and dropped, never a phrase.
 3. *Scoring.* Each cut of a phrase in two compares its count with what the counts of its parts
    would give by chance, in whole decimal numbers.
 
-Words and pairs are 64-bit hashes while they are counted.
+Phrases are 64-bit hashes while they are counted: of all words but the last, and of the last. Only frequent ones get their text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.arrays import RollingHash, U, lower_ascii, mix, slices, text_bytes
+from revlens.llm.arrays import SLICE_BYTES, RollingHash, U, lower_ascii, mix, sliced, slices, text_bytes
 from revlens.sources.staging import materialize
 
 MIN_COUNT = 100
@@ -80,19 +82,6 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[first] + i)), chunks, pa.array(after - first)], ["lang", "chunk", "own"])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], limit: int = 3 << 20) -> Iterator[pa.RecordBatch]:
-    """Batches joined to about ``limit`` bytes; the arrays to count a text take some fifty times its size."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= limit:
-            yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-            waiting, size = [], 0
-    if size:
-        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
-
-
 def _summed(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Rows that are equal but for ``f`` as one with the sum, as far as ``limit`` rows of a task meet."""
     waiting, rows = [], 0
@@ -113,6 +102,8 @@ def _summed(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator
                 waiting, rows = [], 0
     if rows:
         yield from merged().to_batches()
+    waiting.clear()
+    pa.default_memory_pool().release_unused()  # the process waits for its next task with what it holds
 
 
 class _Counted:
@@ -142,15 +133,43 @@ class _Counted:
         keys, where, which = np.unique(keys[at], return_index=True, return_inverse=True)
         return at[where], np.bincount(which, self.times[at], len(keys)).astype(np.int64)
 
-    def text(self, at: np.ndarray, n: int) -> pa.Array:
-        """The ``n`` words from each place on, joined by one space."""
-        columns = [[self.data[a:b].tobytes() for a, b in zip(self.start[at + i].tolist(), self.end[at + i].tolist())] for i in range(n)]
-        return pa.array([b" ".join(words) for words in zip(*columns)], pa.binary()).cast(pa.string())
+    def words(self, at: np.ndarray) -> pa.Array:
+        flat = self.data.tobytes()
+        return pa.array([flat[a:b] for a, b in zip(self.start[at].tolist(), self.end[at].tolist())], pa.binary()).cast(pa.string())
 
     def of(self, at: np.ndarray) -> pa.Array:
         return self.langs.take(pa.array(self.lang[at]))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counted]:
+    """Chunks of about ``SLICE_BYTES`` at a time: the arrays to count a text take some sixty times its size."""
+    for batch in batches:
+        for part in sliced(batch, pc.binary_length(batch.column("chunk")).to_numpy(), SLICE_BYTES):
+            yield _Counted(part)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for c in _counted(batches):
+        at, f = c.sums(np.flatnonzero(c.times), c.key)
+        yield pa.RecordBatch.from_arrays([c.of(at), c.words(at), pa.array(c.key[at].view(np.int64)), pa.array(f)], ["lang", "phrase", "key", "f"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], n: int, shorter: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Phrases of ``n`` words where the bitmap ``shorter`` may hold both phrases of one word less; ``a`` is the key of the first of these, ``b`` of the last word."""
+    for c in _counted(batches):
+        heads = c.keys(n - 1)
+        frequent = _may_hold(shorter, heads)
+        at, f = c.sums(np.flatnonzero(_follows(c.piece, n) & frequent & np.r_[frequent[1:], False] & (c.times > 0)), c.keys(n))
+        yield pa.RecordBatch.from_arrays([pa.array(heads[at].view(np.int64)), pa.array(c.key[at + n - 1].view(np.int64)), pa.array(f)], ["a", "b", "f"])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each phrase's own key, as ``_Counted.keys`` has it."""
+    for batch in batches:
+        a, b = (batch.column(k).to_numpy().view(U) for k in ("a", "b"))
+        yield batch.append_column("key", pa.array(mix(a * _PAIR + b).view(np.int64)))
+
+
 def _bits(table: DataFrame, key: str) -> np.ndarray:
     """A bitmap of the hashes in a column: at most ``BITMAP_BITS`` bits come to the driver, whatever the table's size."""
     bit = F.pmod(F.col(key), F.lit(BITMAP_BITS))
@@ -173,65 +192,27 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     empty; a null ``lang`` is ``und``.
     """
     context = docs.sparkSession.sparkContext
-    count = lambda table, each, schema: table.mapInArrow(lambda batches: _summed(each(batches)), schema)
+    count = lambda each, schema: chunks.mapInArrow(lambda batches: _summed(each(batches)), schema)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     chunks = texts.mapInArrow(_parse, "lang string, chunk string, own bigint").groupBy("lang", "chunk", "own").agg(F.count("*").alias("times"))
     chunks = materialize(chunks, "phrase-chunks")
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            c = _Counted(batch)
-            at, f = c.sums(np.flatnonzero(c.times), c.key)
-            yield pa.RecordBatch.from_arrays([c.of(at), c.text(at, 1), pa.array(c.key[at].view(np.int64)), pa.array(f)], ["lang", "phrase", "key", "f"])
-
-    counts = materialize(count(chunks, words, "lang string, phrase string, key bigint, f bigint")
+    counts = materialize(count(_count_words, "lang string, phrase string, key bigint, f bigint")
                          .groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f")), "words")
     single = counts.where(F.col("f") >= min_count)
-    known = context.broadcast(_bits(single, "key"))
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            c = _Counted(batch)
-            frequent = _may_hold(known.value, c.key)
-            at, f = c.sums(np.flatnonzero(_follows(c.piece, 2) & frequent & np.r_[frequent[1:], False] & (c.times > 0)), c.keys(2))
-            yield pa.RecordBatch.from_arrays([pa.array(c.key[at].view(np.int64)), pa.array(c.key[at + 1].view(np.int64)), pa.array(f)], ["a", "b", "f"])
-
-    double = count(chunks, pairs, "a bigint, b bigint, f bigint").groupBy("a", "b").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-    names = single.select("key", "lang", "phrase")
-    double = materialize(double.join(names.withColumnRenamed("key", "a"), "a").join(
-        names.select(F.col("key").alias("b"), F.col("phrase").alias("next")), "b").select(
-        "a", "b", "lang", F.concat_ws(" ", "phrase", "next").alias("phrase"), "f"), "word-pairs")
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(k).to_numpy().view(U) for k in ("a", "b"))
-            yield pa.RecordBatch.from_arrays([pa.array(mix(a * _PAIR + b).view(np.int64))], ["key"])
-
-    def longer(parts: DataFrame, n_parts: int, sizes: tuple[int, ...]) -> DataFrame:
-        """Phrases of ``sizes`` words of which all parts of ``n_parts`` words are in ``parts``, by their ``key``."""
-        frequent = context.broadcast(_bits(parts, "key"))
-
-        def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _gathered(batches):
-                c = _Counted(batch)
-                part = _follows(c.piece, n_parts) & _may_hold(frequent.value, c.keys(n_parts))
-                for n in sizes:
-                    whole = part & (c.times > 0)
-                    for i in range(1, n - n_parts + 1):
-                        whole &= np.r_[part[i:], np.zeros(i, bool)][:len(part)]
-                    key = c.keys(n)
-                    at, f = c.sums(np.flatnonzero(whole), key)
-                    yield pa.RecordBatch.from_arrays([c.of(at), c.text(at, n), pa.array(np.full(len(at), n, np.int32)), pa.array(key[at].view(np.int64)), pa.array(f)],
-                                                     ["lang", "phrase", "size", "key", "f"])
-
-        found = count(chunks, phrases, "lang string, phrase string, size int, key bigint, f bigint")
-        found = found.groupBy("lang", "phrase", "size", "key").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-        return materialize(found, "longer-phrases")
-
-    triple = longer(double.select("a", "b").mapInArrow(keys, "key bigint"), 2, (3,))
-    many = longer(triple, 3, (4, 5)).unionByName(triple).drop("key")
-    size = lambda table, n: table.select("lang", "phrase", F.lit(n).alias("size"), "f")
-    found = size(single, 1).unionByName(size(double, 2)).unionByName(many)
+    last = single.select(F.col("key").alias("b"), F.col("phrase").alias("last"))
+
+    def longer(shorter: DataFrame, n: int) -> DataFrame:
+        """The frequent phrases of ``n`` words, from those of one word less."""
+        bits = context.broadcast(_bits(shorter, "key"))
+        found = count(lambda batches: _count_phrases(batches, n, bits.value), "a bigint, b bigint, f bigint")
+        found = found.groupBy("a", "b").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count).mapInArrow(_keyed, "a bigint, b bigint, f bigint, key bigint")
+        first = shorter.select(F.col("key").alias("a"), "lang", F.col("phrase").alias("first"))
+        return materialize(found.join(first, "a").join(last, "b").select("lang", F.concat_ws(" ", "first", "last").alias("phrase"), "key", "f"), "longer-phrases")
+
+    levels = [single]
+    for n in range(2, LONGEST + 1):
+        levels.append(longer(levels[-1], n))
+    found = reduce(DataFrame.unionByName, [level.select("lang", "phrase", F.lit(n).alias("size"), "f") for n, level in enumerate(levels, 1)])
     return materialize(found, "frequent-phrases"), counts.groupBy("lang").agg(F.sum("f").alias("n"))
 
 

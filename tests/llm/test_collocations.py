@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from revlens.llm.collocations import collocations
+from revlens.llm.collocations import _count_phrases, _count_words, collocations
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -54,3 +57,21 @@ def test_tables_match_plain_counts(spark, data_dir, scale, least):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    chunk = " ".join(f"word{i}" for i in range(36))
+    every = np.full(1 << 23, 255, np.uint8)  # a bitmap that holds all phrases
+
+    def peak(n_chunks, count):
+        batch = pa.RecordBatch.from_pydict({"lang": ["en"] * n_chunks, "chunk": [chunk] * n_chunks, "own": [32] * n_chunks, "times": [1] * n_chunks})
+        tracemalloc.start()
+        found = sum(sum(b.column("f").to_pylist()) for b in count(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == 32 * n_chunks
+        return most
+
+    for count in (_count_words, lambda batches: _count_phrases(batches, 3, every)):
+        peak(5_000, count)  # tables that are kept for later batches
+        assert peak(40_000, count) < 1.5 * peak(5_000, count)
